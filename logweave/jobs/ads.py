@@ -20,3 +20,27 @@ def billable_ad_clicks_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.distinct_ad_clicks(read_table(spark, tables_dir, "ad_clicks"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+
+AD_CLICKS_WITH_FLAG_SQL = """
+SELECT c.ts, c.date, c.username, c.ad_id, b.blocked
+FROM ad_clicks c LEFT JOIN blacklist b ON c.username = b.username
+"""
+
+BILLABLE_AD_CLICKS_DAILY_SQL = """
+WITH bl AS (SELECT DISTINCT username FROM blacklist WHERE blocked)
+SELECT c.date, c.ad_id,
+       count(*) FILTER (WHERE bl.username IS NULL) AS billable,
+       count(*) FILTER (WHERE bl.username IS NOT NULL) AS blocked
+FROM ad_clicks c LEFT JOIN bl ON c.username = bl.username
+GROUP BY c.date, c.ad_id
+"""
+
+DISTINCT_AD_CLICKS_SQL = "SELECT DISTINCT ts, date, username, ad_id FROM ad_clicks"
+
+BLACKLIST_FILTER_SQL = """
+SELECT ts, date, username, ad_id FROM ad_clicks c
+WHERE NOT EXISTS (SELECT 1 FROM blacklist b WHERE b.username = c.username AND b.blocked)
+"""

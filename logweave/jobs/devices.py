@@ -95,3 +95,72 @@ def top_k_upload(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
 
 def first_n_lines(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     return plan.first_n_lines(_parsed(spark, tables_dir), n)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+
+VALID_DEVICE_LINES_SQL = """
+WITH pieces AS (SELECT line, list_filter(string_split(line, chr(9)), lambda x: x <> '') AS p FROM device_log),
+     checked AS (SELECT line, p, len(p) = 4
+                   AND coalesce(regexp_full_match(p[1], '[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL, false)
+                   AND coalesce(regexp_full_match(p[3], '[0-9]+') AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL, false)
+                   AND coalesce(regexp_full_match(p[4], '[0-9]+') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL, false)
+                   AS valid FROM pieces),
+     v AS (SELECT TRY_CAST(p[1] AS BIGINT) AS ts, p[2] AS device_id, TRY_CAST(p[3] AS BIGINT) AS up_traffic,
+                  TRY_CAST(p[4] AS BIGINT) AS down_traffic FROM checked WHERE valid)
+"""
+
+DEVICE_LOG_PARSE_SQL = VALID_DEVICE_LINES_SQL + "SELECT ts, device_id, up_traffic, down_traffic FROM v"
+
+PARSE_SIDE_TOTALS_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT count(*) AS total_lines, count(*) FILTER (WHERE valid) AS valid_lines,
+       count(*) FILTER (WHERE NOT valid) AS invalid_lines,
+       count(*) FILTER (WHERE NOT valid AND regexp_full_match(line, '[ \t]*')) AS blank_lines
+FROM checked
+"""
+
+DEVICE_TRAFFIC_TOP_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY up DESC, down DESC, first_ts DESC, device_id) AS INTEGER) AS position,
+       device_id, up, down, first_ts
+FROM (SELECT device_id, CAST(sum(up_traffic) AS BIGINT) AS up, CAST(sum(down_traffic) AS BIGINT) AS down,
+             min(ts) AS first_ts FROM v GROUP BY device_id) t
+ORDER BY position LIMIT 10
+"""
+
+DEVICE_TRAFFIC_TOTALS_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT device_id, count(*) AS lines, CAST(sum(up_traffic) AS BIGINT) AS up, CAST(sum(down_traffic) AS BIGINT) AS down,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM v GROUP BY device_id
+"""
+
+DEVICE_DAILY_TRAFFIC_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT day, device_id, lines, up, down,
+       CAST(row_number() OVER (PARTITION BY day ORDER BY up DESC, down DESC, device_id) AS INTEGER) AS position
+FROM (SELECT CAST(epoch_ms(ts) AS DATE) AS day, device_id, count(*) AS lines,
+             CAST(sum(up_traffic) AS BIGINT) AS up, CAST(sum(down_traffic) AS BIGINT) AS down
+      FROM v GROUP BY 1, 2) d
+"""
+
+TRAFFIC_TOTAL_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT CAST(sum(up_traffic) AS BIGINT) AS up, CAST(sum(down_traffic) AS BIGINT) AS down, count(*) AS lines FROM v
+"""
+
+TRAFFIC_BY_PARAMETER_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT ts, device_id, up_traffic * 3 AS up, down_traffic * 3 AS down FROM v
+"""
+
+SECONDARY_SORT_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT row_number() OVER (ORDER BY up_traffic, down_traffic, ts, device_id) AS position,
+       ts, device_id, up_traffic, down_traffic FROM v
+"""
+
+TOP_K_UPLOAD_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY up_traffic DESC) AS INTEGER) AS position, up_traffic
+FROM v ORDER BY up_traffic DESC LIMIT 3
+"""
+
+FIRST_N_LINES_SQL = VALID_DEVICE_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY ts, device_id, up_traffic, down_traffic) AS INTEGER) AS position,
+       ts, device_id, up_traffic, down_traffic
+FROM v ORDER BY ts, device_id, up_traffic, down_traffic LIMIT 3
+"""

@@ -43,3 +43,10 @@ def apply_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = read_table(spark, tables_dir, "news_access")
     views = hits.where(F.col("action") == "view").select("section", F.lit(1).cast("bigint").alias("views"))
     return custom.reduce_groups(views, ["section"], "views", operator.add, "bigint")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+
+APPLY_USER_FUNCTION_SQL = """
+SELECT section, count(*) AS views FROM news_access WHERE action = 'view' GROUP BY section
+"""

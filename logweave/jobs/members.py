@@ -38,3 +38,17 @@ def members_partitioned_layout(
     write_parquet(members, out, partition_by=["gender", "country"])
     leaf = read_leaf(spark, out, {"gender": leaf_gender, "country": leaf_country})
     return leaf.select("name", "favorite_color", "favorite_numbers", "gender", "country")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+
+MEMBERS_IN_COUNTRIES_SQL = "SELECT * FROM members WHERE country IN ('CN', 'US')"
+
+MEMBERS_JSON_APPEND_SQL = """
+SELECT name, favorite_color FROM members UNION ALL SELECT name, favorite_color FROM members
+"""
+
+MEMBERS_PARTITIONED_LAYOUT_SQL = """
+SELECT name, favorite_color, favorite_numbers, gender, country FROM members
+WHERE gender = 'male' AND country = 'US'
+"""

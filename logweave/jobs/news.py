@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.plans import news as plan
-from logweave.sources.catalog import replace_partitions
+from logweave.sources.catalog import replace_partition
 from logweave.sources.tables import read_table
 from logweave.workspace import fresh_dir, replace_table
 
@@ -33,6 +33,10 @@ def latest_date(hits: DataFrame) -> dt.date | None:
     return hits.agg(F.max("date")).first()[0]
 
 
+def _as_date(day: str | dt.date) -> dt.date:
+    return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
+
+
 def _day(report_date, hits: DataFrame, nightly: bool):
     if report_date is not None:
         return report_date
@@ -109,7 +113,7 @@ def news_offline_report(
         section_pv = viewed.groupBy("date", "section").agg(F.sum("_views").cast("bigint").alias("pv"))
         for name, df in (("page_pv", page_pv), ("page_uv", page_uv), ("section_pv", section_pv)):
             table = f"{table_prefix}_{name}"
-            replace_partitions(df, table, fresh_dir(spark, table), ["date"])
+            replace_partition(df, table, fresh_dir(spark, table), "date", _as_date(day))
         per_user = base.groupBy("userid").agg(F.sum("_views").alias("_views"), F.sum("_regs").alias("_regs"))
         summary = plan.day_summary_from_users(per_user, day)
         return spark.createDataFrame(summary.collect(), summary.schema)
@@ -136,7 +140,7 @@ def daily_report_rerun(
     name = table or f"page_pv_report_{fresh_dir(spark, 'x').rsplit('-', 1)[-1]}"
     location = fresh_dir(spark, name)
     for day in report_dates:
-        replace_partitions(plan.page_pv(plan.one_day(hits, day)), name, location, ["date"])
+        replace_partition(plan.page_pv(plan.one_day(hits, day)), name, location, "date", _as_date(day))
     return spark.table(name).select("date", "pageid", "pv")
 
 
@@ -149,3 +153,94 @@ def news_log_table_load(
     replace_table(hits, table, fresh_dir(spark, table), ["date"])
     back = spark.table(table).where(F.col("date") == F.lit(day).cast("date"))
     return back.select("date", "ts", "userid", "pageid", "section", "action")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+# Rates use exact integer arithmetic for half-up rounding to two decimals.
+
+LATEST_DAY_SQL = "(SELECT max(date) FROM news_access)"
+
+DAILY_PAGE_PV_SQL = """
+SELECT date, pageid, count(*) AS pv FROM news_access
+WHERE date = current_date - 1 AND action = 'view' AND pageid IS NOT NULL GROUP BY date, pageid
+"""
+
+DAILY_PAGE_UV_SQL = f"""
+SELECT date, pageid,
+       count(DISTINCT userid) + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END) AS uv
+FROM news_access WHERE date = {LATEST_DAY_SQL} AND action = 'view' AND pageid IS NOT NULL
+GROUP BY date, pageid
+"""
+
+DAILY_SECTION_PV_SQL = f"""
+SELECT date, section, count(*) AS pv FROM news_access
+WHERE date = {LATEST_DAY_SQL} AND action = 'view' GROUP BY date, section
+"""
+
+DAILY_REGISTER_RATE_SQL = f"""
+SELECT {LATEST_DAY_SQL} AS date, anonymous_views, registrations,
+       ((200 * registrations + anonymous_views) // nullif(2 * anonymous_views, 0)) / 100 AS rate
+FROM (SELECT count(*) FILTER (WHERE action = 'view' AND userid IS NULL) AS anonymous_views,
+             count(*) FILTER (WHERE action = 'register') AS registrations
+      FROM news_access WHERE date = {LATEST_DAY_SQL}) c
+"""
+
+DAILY_BOUNCE_RATE_SQL = f"""
+SELECT {LATEST_DAY_SQL} AS date, registered_views, bounced_users,
+       ((200 * bounced_users + registered_views) // nullif(2 * registered_views, 0)) / 100 AS rate
+FROM (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS registered_views, count(*) FILTER (WHERE n = 1) AS bounced_users
+      FROM (SELECT userid, count(*) AS n FROM news_access
+            WHERE date = {LATEST_DAY_SQL} AND action = 'view' AND userid IS NOT NULL GROUP BY userid) u) c
+"""
+
+NEWS_OFFLINE_REPORT_SQL = """
+SELECT current_date - 1 AS date, anonymous_views, registrations,
+       ((200 * registrations + anonymous_views) // nullif(2 * anonymous_views, 0)) / 100 AS register_rate,
+       registered_views, bounced_users,
+       ((200 * bounced_users + registered_views) // nullif(2 * registered_views, 0)) / 100 AS bounce_rate
+FROM (SELECT CAST(coalesce(sum(v) FILTER (WHERE userid IS NULL), 0) AS BIGINT) AS anonymous_views,
+             CAST(coalesce(sum(r), 0) AS BIGINT) AS registrations,
+             CAST(coalesce(sum(v) FILTER (WHERE userid IS NOT NULL), 0) AS BIGINT) AS registered_views,
+             count(*) FILTER (WHERE userid IS NOT NULL AND v = 1) AS bounced_users
+      FROM (SELECT userid, count(*) FILTER (WHERE action = 'view') AS v,
+                   count(*) FILTER (WHERE action = 'register') AS r
+            FROM news_access WHERE date = current_date - 1 GROUP BY userid) u) c
+"""
+
+NEWS_DAILY_METRICS_SQL = """
+WITH u AS (SELECT date, userid, count(*) FILTER (WHERE action = 'view') AS v,
+                  count(*) FILTER (WHERE action = 'register') AS r
+           FROM news_access GROUP BY date, userid),
+     d AS (SELECT date, CAST(sum(v) AS BIGINT) AS pv, count(*) FILTER (WHERE v > 0) AS uv,
+                  CAST(coalesce(sum(v) FILTER (WHERE userid IS NULL), 0) AS BIGINT) AS anonymous_views,
+                  CAST(sum(r) AS BIGINT) AS registrations,
+                  CAST(coalesce(sum(v) FILTER (WHERE userid IS NOT NULL), 0) AS BIGINT) AS registered_views,
+                  count(*) FILTER (WHERE userid IS NOT NULL AND v = 1) AS bounced_users
+           FROM u GROUP BY date),
+     p AS (SELECT date, count(DISTINCT pageid) AS pages FROM news_access WHERE action = 'view' GROUP BY date)
+SELECT d.date, pv, uv, coalesce(pages, 0) AS pages, anonymous_views, registrations,
+       ((200 * registrations + anonymous_views) // nullif(2 * anonymous_views, 0)) / 100 AS register_rate,
+       registered_views, bounced_users,
+       ((200 * bounced_users + registered_views) // nullif(2 * registered_views, 0)) / 100 AS bounce_rate
+FROM d LEFT JOIN p ON d.date = p.date
+"""
+
+DAILY_REPORT_RERUN_SQL = f"""
+SELECT date, pageid, count(*) AS pv FROM news_access
+WHERE date IN ({LATEST_DAY_SQL}, {LATEST_DAY_SQL} - 1) AND action = 'view' AND pageid IS NOT NULL
+GROUP BY date, pageid
+"""
+
+TOP_PAGES_PER_SECTION_SQL = """
+SELECT date, section, position, pageid, pv FROM (
+  SELECT date, section, pageid, pv,
+         CAST(row_number() OVER (PARTITION BY date, section ORDER BY pv DESC, pageid) AS INTEGER) AS position
+  FROM (SELECT date, section, pageid, count(*) AS pv FROM news_access
+        WHERE action = 'view' AND pageid IS NOT NULL AND section IS NOT NULL
+        GROUP BY date, section, pageid) c) r
+WHERE position <= 3
+"""
+
+NEWS_LOG_TABLE_LOAD_SQL = f"""
+SELECT date, ts, userid, pageid, section, action FROM news_access WHERE date = {LATEST_DAY_SQL}
+"""

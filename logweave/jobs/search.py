@@ -43,3 +43,35 @@ def daily_top_keywords(
 
 def top_keywords_overall(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return plan.top_keywords_overall(_searches(spark, tables_dir), n)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+
+SEARCH_FILTER_BY_PARAMS_SQL = """
+SELECT * FROM search_log
+WHERE city IN ('beijing') AND platform IN ('android') AND version IN ('1.0', '1.2', '1.5', '2.0')
+"""
+
+KEYWORD_DAILY_UV_SQL = """
+SELECT date, keyword, count(*) AS searches, count(DISTINCT username) AS uv
+FROM search_log WHERE keyword IS NOT NULL GROUP BY date, keyword
+"""
+
+DAILY_TOP_KEYWORDS_SQL = """
+WITH uv AS (SELECT date, keyword, count(DISTINCT username) AS uv FROM search_log
+            WHERE city IN ('beijing') AND platform IN ('android') AND version IN ('1.0', '1.2', '1.5', '2.0')
+              AND keyword IS NOT NULL
+            GROUP BY date, keyword),
+     kept AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY uv DESC, keyword) AS INTEGER)
+                                       AS position FROM uv) r WHERE position <= 3),
+     days AS (SELECT date, CAST(sum(uv) AS BIGINT) AS day_total FROM kept GROUP BY date),
+     ranked AS (SELECT date, day_total,
+                       CAST(row_number() OVER (ORDER BY day_total DESC, date) AS INTEGER) AS day_rank FROM days)
+SELECT k.date, k.keyword, k.uv, k.position, r.day_total, r.day_rank FROM kept k JOIN ranked r ON k.date = r.date
+"""
+
+TOP_KEYWORDS_OVERALL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY searches DESC, keyword) AS INTEGER) AS position, keyword, searches
+FROM (SELECT keyword, count(*) AS searches FROM search_log WHERE keyword IS NOT NULL GROUP BY keyword) c
+ORDER BY searches DESC, keyword LIMIT 10
+"""

@@ -73,3 +73,83 @@ def users_intersect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_section_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.category_section_pairs(_hits(spark, tables_dir), read_table(spark, tables_dir, "news_access"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+
+SITE_UV_SQL = "SELECT count(DISTINCT username) AS uv FROM product_hits"
+
+CATEGORY_CLICKS_SQL = """
+SELECT category, count(*) AS clicks, count(DISTINCT product) AS products, count(DISTINCT username) AS users
+FROM product_hits GROUP BY category
+"""
+
+PRODUCTS_BY_CATEGORY_TOTAL_SQL = """
+WITH c AS (SELECT category, product, count(*) AS clicks FROM product_hits
+           WHERE category IS NOT NULL GROUP BY category, product),
+     t AS (SELECT category, CAST(sum(clicks) AS BIGINT) AS category_total FROM c GROUP BY category),
+     r AS (SELECT category, category_total,
+                  CAST(row_number() OVER (ORDER BY category_total DESC, category) AS INTEGER) AS category_rank FROM t)
+SELECT r.category_rank, c.category, r.category_total,
+       CAST(row_number() OVER (PARTITION BY c.category ORDER BY c.clicks DESC, c.product) AS INTEGER) AS position,
+       c.product, c.clicks
+FROM c JOIN r ON c.category = r.category
+"""
+
+SINGLE_CLICK_USERS_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, username, min(product) AS product
+FROM product_hits GROUP BY 1, 2 HAVING count(*) = 1
+"""
+
+TOP_VALUES_PER_CATEGORY_SQL = """
+SELECT category,
+       coalesce(list_slice(list(revenue ORDER BY revenue DESC) FILTER (WHERE revenue IS NOT NULL), 1, 3),
+                CAST([] AS BIGINT[])) AS best
+FROM shop_revenue GROUP BY category
+"""
+
+NUMBER_SALES_ROWS_SQL = """
+SELECT category,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product) AS INTEGER) AS row_no,
+       product, revenue
+FROM shop_revenue
+"""
+
+PRODUCT_REVENUE_TOTALS_SQL = """
+SELECT category, product, count(*) AS sales, CAST(sum(revenue) AS BIGINT) AS revenue, max(revenue) AS largest
+FROM shop_revenue GROUP BY category, product
+"""
+
+TOP_SALES_BY_CATEGORY_SQL = """
+SELECT category, position, product, revenue FROM (
+  SELECT category, product, revenue,
+         CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product) AS INTEGER) AS position
+  FROM shop_revenue) ranked
+WHERE position <= 3
+"""
+
+USER_ACTIVITY_COGROUP_SQL = """
+WITH p AS (SELECT username, list(product ORDER BY product) AS products FROM product_hits
+           WHERE username IS NOT NULL GROUP BY username),
+     a AS (SELECT username, list(ad_id ORDER BY ad_id) AS ad_ids FROM ad_clicks
+           WHERE username IS NOT NULL GROUP BY username)
+SELECT coalesce(p.username, a.username) AS username,
+       coalesce(p.products, CAST([] AS VARCHAR[])) AS products,
+       coalesce(a.ad_ids, CAST([] AS BIGINT[])) AS ad_ids
+FROM p FULL OUTER JOIN a ON p.username = a.username
+"""
+
+SEARCHER_PRODUCT_HITS_SQL = """
+SELECT ts, username, product, category FROM product_hits
+WHERE username IN (SELECT username FROM search_log)
+"""
+
+USERS_UNION_ALL_SQL = "SELECT username FROM product_hits UNION ALL SELECT username FROM search_log"
+
+USERS_INTERSECT_SQL = "SELECT username FROM product_hits INTERSECT SELECT username FROM search_log"
+
+CATEGORY_SECTION_PAIRS_SQL = """
+SELECT c.category, s.section
+FROM (SELECT DISTINCT category FROM product_hits WHERE category IS NOT NULL) c
+CROSS JOIN (SELECT DISTINCT section FROM news_access WHERE section IS NOT NULL) s
+"""

@@ -7,7 +7,9 @@
 * ``number_rows`` numbers whole groups (or the whole table) without putting a
   group in one task: it range-partitions on the full sort key, so a hot group
   is spread over many tasks, and adds to each task's local positions the
-  count of the group's rows held by earlier tasks.
+  count of the group's rows held by earlier tasks.  The ranged data is
+  checkpointed once so that the counting pass and the numbering pass see the
+  very same partitions, even when a task is retried after an executor loss.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.workspace import checkpoint
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -67,13 +71,11 @@ def number_rows(
     """Number every row from 1 within its group (null keys form a group) in ``order_by`` order.
 
     Rows that tie on the whole order take consecutive numbers in any order.
-    The partition count is fixed explicitly so both reads of the ranged data
-    see the same partitions.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(g).asc_nulls_first() for g in group_by] + _cols(order_by)
-    ranged = df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
+    ranged = checkpoint(df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key))
     seq = ranged.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_rid", 33)
     )

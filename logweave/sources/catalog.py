@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,37 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def replace_partitions(df: DataFrame, name: str, location: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` into a partitioned table, replacing only the partitions ``df`` holds.
+def replace_partition(df: DataFrame, name: str, location: str, column: str, value) -> None:
+    """Make partition ``column = value`` of table ``name`` hold exactly the rows of ``df``.
 
-    The table is created (at ``location``) on first use; afterwards a write
-    overwrites exactly the partitions present in ``df`` and leaves the rest,
-    so rerunning a day is idempotent.
+    The table is created (at ``location``, partitioned by ``column``) on first
+    use.  Afterwards ``INSERT OVERWRITE ... PARTITION`` replaces that one
+    partition and leaves every other one untouched, whatever the session's
+    overwrite mode, so rerunning a day is idempotent.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
-        replace_table(df, name, location, list(partition_by))
-        return
-    cols = spark.table(name).columns
-    df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        spark.sql(f"CREATE TABLE {name} ({_ddl(df)}) USING parquet PARTITIONED BY ({column}) LOCATION '{location}'")
+    view = f"_rows_for_{name}"
+    data_cols = [c for c in spark.table(name).columns if c != column]
+    df.select(*data_cols).createOrReplaceTempView(view)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {_literal(value)}) "
+        f"SELECT {', '.join(data_cols)} FROM {view}"
+    )
+    spark.catalog.dropTempView(view)
+
+
+def _literal(value) -> str:
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
 def load_table(spark: SparkSession, name: str, df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:

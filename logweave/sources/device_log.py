@@ -25,7 +25,7 @@ ACCESS_LOG_SCHEMA = StructType(
     ]
 )
 
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def _count(piece: Column) -> Column:
@@ -61,4 +61,4 @@ def quarantined_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
 def is_blank(line: Column | str) -> Column:
     """True for an empty line or one of only spaces and tabs."""
     c = F.col(line) if isinstance(line, str) else line
-    return c.rlike("^[ \t]*$")
+    return c.rlike(r"\A[ \t]*\z")

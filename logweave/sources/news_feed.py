@@ -39,8 +39,8 @@ BUS_RECORD_SCHEMA = StructType(
 #: Columns of one landed, valid news hit.
 NEWS_HIT_COLUMNS = ["topic", "partition", "offset", "date", "ts", "userid", "pageid", "section", "action"]
 
-_INT = "^-?[0-9]+$"
-_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT = r"\A-?[0-9]+\z"
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _is_null_word(c: Column) -> Column:
