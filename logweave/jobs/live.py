@@ -123,3 +123,140 @@ def blacklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks = stream_table(spark, tables_dir, "ad_clicks")
     blacklist = read_table(spark, tables_dir, "blacklist")
     return live_ads.filter_clicks_stream(spark, clicks, blacklist, fresh_dir(spark, "billable-clicks"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+# Windows are epoch-aligned and half-open; a sliding window of 60 s every 10 s holds a row in 6 windows.
+
+VALID_HITS_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM news_feed),
+     texts AS (SELECT topic, "partition", "offset", try(decode(value)) AS s FROM msgs),
+     f AS (SELECT topic, "partition", "offset", string_split(s, ' ') AS p FROM texts WHERE s IS NOT NULL),
+     checked AS (
+       SELECT topic, "partition", "offset", p[1] AS d, p[2] AS t, p[3] AS u, p[4] AS g, p[5] AS sec, p[6] AS act,
+              len(p) = 6
+              AND coalesce(regexp_full_match(p[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           AND try_strptime(p[1], '%Y-%m-%d') IS NOT NULL, false)
+              AND coalesce(regexp_full_match(p[2], '-?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL, false)
+              AND coalesce(lower(p[3]) = 'null'
+                           OR (regexp_full_match(p[3], '-?[0-9]+') AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL), false)
+              AND coalesce(lower(p[4]) = 'null'
+                           OR (regexp_full_match(p[4], '-?[0-9]+') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL), false)
+              AND coalesce(p[5] <> '', false) AND coalesce(p[6] <> '', false) AS valid
+       FROM f),
+     hits AS (
+       SELECT topic, "partition", "offset", CAST(d AS DATE) AS date, epoch_ms(CAST(t AS BIGINT)) AS ts,
+              CASE WHEN lower(u) <> 'null' THEN CAST(u AS BIGINT) END AS userid,
+              CASE WHEN lower(g) <> 'null' THEN CAST(g AS BIGINT) END AS pageid,
+              CASE WHEN lower(sec) <> 'null' THEN sec END AS section, act AS action
+       FROM checked WHERE valid),
+     w AS (SELECT *, time_bucket(INTERVAL '5 seconds', ts) AS window_start FROM hits)
+"""
+
+NEWS_FEED_INGEST_SQL = VALID_HITS_SQL + """
+SELECT topic, "partition", "offset", date, ts, userid, pageid, section, action FROM hits
+"""
+
+LIVE_PAGE_PV_SQL = VALID_HITS_SQL + """
+SELECT window_start, window_start + INTERVAL '5 seconds' AS window_end, pageid, count(*) AS pv
+FROM w WHERE action = 'view' AND pageid IS NOT NULL GROUP BY window_start, pageid
+"""
+
+LIVE_PAGE_UV_SQL = VALID_HITS_SQL + """
+SELECT window_start, window_start + INTERVAL '5 seconds' AS window_end, pageid,
+       count(DISTINCT userid) + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END) AS uv
+FROM w WHERE action = 'view' AND pageid IS NOT NULL GROUP BY window_start, pageid
+"""
+
+LIVE_REGISTRATIONS_SQL = VALID_HITS_SQL + """
+SELECT window_start, window_start + INTERVAL '5 seconds' AS window_end, count(*) AS registrations
+FROM w WHERE action = 'register' GROUP BY window_start
+"""
+
+LIVE_BOUNCES_SQL = VALID_HITS_SQL + """
+SELECT window_start, window_start + INTERVAL '5 seconds' AS window_end, count(*) FILTER (WHERE n = 1) AS bounced
+FROM (SELECT window_start, userid, count(*) AS n FROM w WHERE action = 'view' GROUP BY window_start, userid) u
+GROUP BY window_start
+"""
+
+LIVE_SECTION_PV_SQL = VALID_HITS_SQL + """
+SELECT window_start, window_start + INTERVAL '5 seconds' AS window_end, section, count(*) AS pv
+FROM w WHERE action = 'view' GROUP BY window_start, section
+"""
+
+LIVE_HITS_COUNT_SQL = VALID_HITS_SQL + """
+SELECT window_start, window_start + INTERVAL '5 seconds' AS window_end, count(*) AS hits,
+       count(DISTINCT action) AS distinct_actions
+FROM w GROUP BY window_start
+"""
+
+NEWS_LIVE_REPORT_SQL = VALID_HITS_SQL + """
+SELECT 'page_pv' AS metric, window_start, window_start + INTERVAL '5 seconds' AS window_end,
+       CAST(pageid AS VARCHAR) AS item, count(*) AS value
+FROM w WHERE action = 'view' AND pageid IS NOT NULL GROUP BY window_start, pageid
+UNION ALL
+SELECT 'page_uv', window_start, window_start + INTERVAL '5 seconds', CAST(pageid AS VARCHAR),
+       count(DISTINCT userid) + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END)
+FROM w WHERE action = 'view' AND pageid IS NOT NULL GROUP BY window_start, pageid
+UNION ALL
+SELECT 'registrations', window_start, window_start + INTERVAL '5 seconds', NULL, count(*)
+FROM w WHERE action = 'register' GROUP BY window_start
+UNION ALL
+SELECT 'bounces', window_start, window_start + INTERVAL '5 seconds', NULL, count(*) FILTER (WHERE n = 1)
+FROM (SELECT window_start, userid, count(*) AS n FROM w WHERE action = 'view' GROUP BY window_start, userid) u
+GROUP BY window_start
+UNION ALL
+SELECT 'section_pv', window_start, window_start + INTERVAL '5 seconds', section, count(*)
+FROM w WHERE action = 'view' GROUP BY window_start, section
+"""
+
+FEED_WORD_COUNT_SQL = """
+WITH texts AS (SELECT time_bucket(INTERVAL '2 seconds', timezone('UTC', "timestamp")) AS window_start,
+                      try(decode(value)) AS s
+               FROM news_feed WHERE value IS NOT NULL),
+     words AS (SELECT window_start, unnest(string_split(rtrim(s, ' '), ' ')) AS word
+               FROM texts WHERE s IS NOT NULL AND rtrim(s, ' ') <> '')
+SELECT window_start, window_start + INTERVAL '2 seconds' AS window_end, word, count(*) AS count
+FROM words GROUP BY window_start, word
+"""
+
+LIVE_WORD_COUNT_SQL = """
+WITH words AS (SELECT time_bucket(INTERVAL '1 second', timezone('UTC', ts)) AS window_start,
+                      unnest(list_filter(string_split(keyword, ' '), lambda x: x <> '')) AS word
+               FROM search_log WHERE keyword IS NOT NULL)
+SELECT window_start, window_start + INTERVAL '1 second' AS window_end, word, count(*) AS count
+FROM words GROUP BY window_start, word
+"""
+
+HOT_SEARCH_WORDS_SQL = """
+WITH rows_ AS (SELECT timezone('UTC', ts) AS t, keyword AS word FROM search_log WHERE keyword IS NOT NULL),
+     windows AS (SELECT time_bucket(INTERVAL '10 seconds', t) - k * INTERVAL '10 seconds' AS window_start, word
+                 FROM rows_, range(0, 6) r(k)),
+     counted AS (SELECT window_start, word, count(*) AS count FROM windows GROUP BY window_start, word),
+     ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS INTEGER)
+                          AS position FROM counted)
+SELECT window_start, window_start + INTERVAL '60 seconds' AS window_end, position, word, count
+FROM ranked WHERE position <= 3
+"""
+
+HOT_PRODUCTS_SQL = """
+WITH rows_ AS (SELECT timezone('UTC', ts) AS t, category, product FROM product_hits WHERE category IS NOT NULL),
+     windows AS (SELECT time_bucket(INTERVAL '10 seconds', t) - k * INTERVAL '10 seconds' AS window_start,
+                        category, product
+                 FROM rows_, range(0, 6) r(k)),
+     counted AS (SELECT window_start, category, product, count(*) AS clicks FROM windows
+                 GROUP BY window_start, category, product),
+     ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY window_start, category ORDER BY clicks DESC, product)
+                               AS INTEGER) AS position FROM counted)
+SELECT window_start, window_start + INTERVAL '60 seconds' AS window_end, category, position, product, clicks
+FROM ranked WHERE position <= 3
+"""
+
+RUNNING_WORD_COUNT_SQL = """
+WITH parts AS (SELECT string_split(text, chr(10)) AS p, ends_with(text, chr(10)) AS ends_in_newline
+               FROM documents WHERE text IS NOT NULL),
+     lines AS (SELECT unnest(CASE WHEN ends_in_newline THEN list_slice(p, 1, len(p) - 1) ELSE p END) AS line
+               FROM parts),
+     words AS (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM lines WHERE rtrim(line, ' ') <> '')
+SELECT word, count(*) AS count FROM words GROUP BY word
+"""

@@ -15,21 +15,32 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages
 from logweave.streaming.partials import read_partials, run_partials
 from logweave.streaming.runner import run_available_now
 
 _HIT_TYPES = {
-    "topic": "string", "partition": "int", "offset": "bigint", "date": "date", "ts": "timestamp",
-    "userid": "bigint", "pageid": "bigint", "section": "string", "action": "string",
+    "topic": StringType(), "partition": IntegerType(), "offset": LongType(), "date": DateType(),
+    "ts": TimestampType(), "userid": LongType(), "pageid": LongType(), "section": StringType(),
+    "action": StringType(),
 }
 
 #: Schema of the landing written by ``land_news_feed``.
-LANDED_SCHEMA = StructType.fromDDL(", ".join(f"`{c}` {_HIT_TYPES[c]}" for c in NEWS_HIT_COLUMNS)).add(
-    StructField("value", BinaryType())
-).add(StructField("status", StringType()))
+LANDED_SCHEMA = StructType(
+    [StructField(c, _HIT_TYPES[c]) for c in NEWS_HIT_COLUMNS]
+    + [StructField("value", BinaryType()), StructField("status", StringType())]
+)
 
 METRIC_NAMES = ("page_pv", "page_uv", "registrations", "bounces", "section_pv")
 
