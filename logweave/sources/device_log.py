@@ -33,18 +33,28 @@ def _count(piece: Column) -> Column:
 
 
 def classify_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add typed columns and a ``valid`` flag to every raw line (one row per input row)."""
-    pieces = tokens(F.col(line_col), "\t")
-    p = [F.get(pieces, i) for i in range(4)]
-    ts, up, down = _count(p[0]), _count(p[2]), _count(p[3])
-    valid = (F.size(pieces) == 4) & ts.isNotNull() & up.isNotNull() & down.isNotNull()
-    return raw.select(
-        F.col(line_col).alias("line"),
-        F.when(valid, ts).alias("ts"),
-        F.when(valid, p[1]).alias("device_id"),
-        F.when(valid, up).alias("up_traffic"),
-        F.when(valid, down).alias("down_traffic"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+    """Add typed columns and a ``valid`` flag to every raw line (one row per input row).
+
+    The split is computed once and the checks read its pieces, in stacked
+    projections that Spark keeps separate because the split is not cheap.
+    """
+    split = raw.select(F.col(line_col).alias("line"), tokens(F.col(line_col), "\t").alias("_p"))
+    pieces = split.select(
+        "line", F.size("_p").alias("_n"), *[F.get("_p", i).alias(f"_p{i}") for i in range(4)]
+    )
+    typed = pieces.select(
+        "line", "_n", _count(F.col("_p0")).alias("_ts"), F.col("_p1").alias("_dev"),
+        _count(F.col("_p2")).alias("_up"), _count(F.col("_p3")).alias("_down"),
+    )
+    valid = (F.col("_n") == 4) & F.col("_ts").isNotNull() & F.col("_up").isNotNull() & F.col("_down").isNotNull()
+    flagged = typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return flagged.select(
+        "line",
+        F.when(F.col("valid"), F.col("_ts")).alias("ts"),
+        F.when(F.col("valid"), F.col("_dev")).alias("device_id"),
+        F.when(F.col("valid"), F.col("_up")).alias("up_traffic"),
+        F.when(F.col("valid"), F.col("_down")).alias("down_traffic"),
+        "valid",
     )
 
 

@@ -48,47 +48,51 @@ def _is_null_word(c: Column) -> Column:
 
 
 def classify_messages(records: DataFrame) -> DataFrame:
-    """Decode and validate every record; adds typed hit columns and a ``valid`` flag."""
-    text = decode_utf8(F.col("value"))
-    parts = F.split(text, " ", -1)
-    f = [F.get(parts, i) for i in range(6)]
+    """Decode and validate every record; adds typed hit columns and a ``valid`` flag.
+
+    Decoding and splitting happen once, in their own projection; the field
+    checks read the split pieces.
+    """
+    keep = ["topic", "partition", "offset", "timestamp", "value"]
+    decoded = records.select(*keep, decode_utf8(F.col("value")).alias("_text"))
+    split = decoded.select(*keep, "_text", F.split("_text", " ", -1).alias("_parts"))
+    fields = split.select(
+        *keep, "_text", F.size("_parts").alias("_n"), *[F.get("_parts", i).alias(f"_f{i}") for i in range(6)]
+    )
+    f = [F.col(f"_f{i}") for i in range(6)]
     date = F.when(f[0].rlike(_DATE), F.try_to_date(f[0], "yyyy-MM-dd"))
     ts = F.when(f[1].rlike(_INT), f[1].try_cast("bigint"))
 
     def id_field(c: Column) -> tuple[Column, Column]:
         number = F.when(c.rlike(_INT), c.try_cast("bigint"))
-        ok = _is_null_word(c) | number.isNotNull()
-        return F.when(~_is_null_word(c), number), ok
+        return F.when(~_is_null_word(c), number), _is_null_word(c) | number.isNotNull()
 
     userid, user_ok = id_field(f[2])
     pageid, page_ok = id_field(f[3])
-    section_ok = f[4] != ""
-    section = F.when(~_is_null_word(f[4]), f[4])
-    action_ok = f[5] != ""
-    valid = (
-        text.isNotNull()
-        & (F.size(parts) == 6)
-        & date.isNotNull()
-        & ts.isNotNull()
-        & user_ok
-        & page_ok
-        & section_ok
-        & action_ok
+    typed = fields.select(
+        *keep,
+        date.alias("_date"), ts.alias("_ts"), userid.alias("_user"), user_ok.alias("_user_ok"),
+        pageid.alias("_page"), page_ok.alias("_page_ok"),
+        F.when(~_is_null_word(f[4]), f[4]).alias("_section"), (f[4] != "").alias("_section_ok"),
+        f[5].alias("_action"), (f[5] != "").alias("_action_ok"),
+        (F.col("_text").isNotNull() & (F.col("_n") == 6)).alias("_shape_ok"),
+    )
+    valid = F.coalesce(
+        F.col("_shape_ok") & F.col("_date").isNotNull() & F.col("_ts").isNotNull() & F.col("_user_ok")
+        & F.col("_page_ok") & F.col("_section_ok") & F.col("_action_ok"),
+        F.lit(False),
     )
-    valid = F.coalesce(valid, F.lit(False))
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "value",
-        F.when(valid, date).alias("date"),
-        F.when(valid, F.timestamp_millis(ts)).alias("ts"),
-        F.when(valid, userid).alias("userid"),
-        F.when(valid, pageid).alias("pageid"),
-        F.when(valid, section).alias("section"),
-        F.when(valid, f[5]).alias("action"),
-        valid.alias("valid"),
+    flagged = typed.withColumn("valid", valid)
+    v = F.col("valid")
+    return flagged.select(
+        *keep,
+        F.when(v, F.col("_date")).alias("date"),
+        F.when(v, F.timestamp_millis(F.col("_ts"))).alias("ts"),
+        F.when(v, F.col("_user")).alias("userid"),
+        F.when(v, F.col("_page")).alias("pageid"),
+        F.when(v, F.col("_section")).alias("section"),
+        F.when(v, F.col("_action")).alias("action"),
+        "valid",
     )
 
 

@@ -24,8 +24,6 @@ def partial_writer(path: str, reduce_batch: Reducer) -> Callable[[DataFrame, int
     """A ``foreachBatch`` function writing ``reduce_batch(batch)`` to the batch's own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         reduce_batch(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
