@@ -78,10 +78,8 @@ def news_live_report(
     """One bus read feeding five live metrics, each with its own checkpoint, in long form."""
     out = out_dir or fresh_dir(spark, "news-live")
     landing = _landing(spark, tables_dir, out)
-    parts = [
-        live_news.long_form(m, live_news.run_metric(spark, landing, m, f"{out}/{m}", window))
-        for m in live_news.METRIC_NAMES
-    ]
+    results = live_news.run_metrics(spark, landing, list(live_news.METRIC_NAMES), out, window)
+    parts = [live_news.long_form(m, df) for m, df in results.items()]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -27,8 +27,8 @@ from pyspark.sql.types import (
 )
 
 from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages
-from logweave.streaming.partials import read_partials, run_partials
-from logweave.streaming.runner import run_available_now
+from logweave.streaming.partials import partials_writer, read_partials, run_partials
+from logweave.streaming.runner import run_all_available_now, run_available_now
 
 _HIT_TYPES = {
     "topic": StringType(), "partition": IntegerType(), "offset": LongType(), "date": DateType(),
@@ -166,6 +166,22 @@ def run_metric(
     return merge(read_partials(spark, partials, empty))
 
 
+def run_metrics(
+    spark: SparkSession, landing: str, metrics: list[str], out: str, size: str = "5 seconds"
+) -> dict[str, DataFrame]:
+    """Run several metrics over the landed hits at once, each query with its own checkpoint."""
+    plans = {m: METRICS[m](size, None) for m in metrics}
+    writers = [
+        (partials_writer(landed_hits(spark, landing), part, f"{out}/{m}/partials"), f"{out}/{m}/checkpoint")
+        for m, (part, _) in plans.items()
+    ]
+    run_all_available_now(writers)
+    empty_hits = spark.createDataFrame([], LANDED_SCHEMA).select(*NEWS_HIT_COLUMNS)
+    return {
+        m: merge(read_partials(spark, f"{out}/{m}/partials", part(empty_hits))) for m, (part, merge) in plans.items()
+    }
+
+
 def long_form(metric: str, df: DataFrame) -> DataFrame:
     """One metric's rows as ``(metric, window_start, window_end, item, value)``."""
     item, value = {

@@ -29,6 +29,11 @@ def partial_writer(path: str, reduce_batch: Reducer) -> Callable[[DataFrame, int
     return write
 
 
+def partials_writer(stream: DataFrame, reduce_batch: Reducer, path: str):
+    """The ``writeStream`` of a partials query, ready to start with a checkpoint."""
+    return stream.writeStream.foreachBatch(partial_writer(path, reduce_batch))
+
+
 def run_partials(stream: DataFrame, reduce_batch: Reducer, path: str, checkpoint: str, name: str | None = None) -> None:
     """Run ``stream`` to the end of its available input, writing partials below ``path``."""
     run_available_now(stream.writeStream.foreachBatch(partial_writer(path, reduce_batch)), checkpoint, name)

@@ -23,6 +23,16 @@ def run_available_now(writer: DataStreamWriter, checkpoint: str, name: str | Non
         raise error
 
 
+def run_all_available_now(writers: list[tuple[DataStreamWriter, str]]) -> None:
+    """Start several available-now queries together (each with its own checkpoint) and wait for all."""
+    queries = [w.option("checkpointLocation", c).trigger(availableNow=True).start() for w, c in writers]
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def start_continuous(writer: DataStreamWriter, checkpoint: str, interval: str, name: str | None = None) -> StreamingQuery:
     """Start a long-running query with a micro-batch every ``interval``."""
     w = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
