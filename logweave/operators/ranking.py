@@ -112,3 +112,9 @@ def _null_safe_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
     return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[Column | str], ascending: bool = True) -> DataFrame:
+    """A total order over the whole frame (range-partitioned by Spark, not gathered in one task)."""
+    cols = [c if isinstance(c, Column) else (F.col(c).asc() if ascending else F.col(c).desc()) for c in keys]
+    return df.orderBy(*cols)

@@ -69,3 +69,35 @@ def land_with_quarantine(classified: DataFrame, path: str, flag: str, keep: Sequ
 def read_landed(spark: SparkSession, path: str, status: str, columns: Sequence[str]) -> DataFrame:
     """One side of a ``land_with_quarantine`` output (pruned to its status folder)."""
     return spark.read.parquet(path).where(F.col("status") == status).select(*columns)
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema, sep: str, null_value: str = "null", strict: bool = True
+) -> DataFrame:
+    """A separated text log as a typed table.
+
+    No quoting is applied (a quote is data).  ``strict`` fails on a line
+    that does not fit the schema; otherwise such fields become null.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("quote", "")
+        .option("nullValue", null_value)
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+        .csv(path)
+    )
+
+
+def parse_delimited(df: DataFrame, line: str, schema: str, sep: str, null_value: str = "null") -> DataFrame:
+    """Parse a column of separated lines with ``from_csv`` (lenient: bad fields become null)."""
+    parsed = F.from_csv(F.col(line), schema, {"sep": sep, "quote": "", "nullValue": null_value})
+    return df.select(parsed.alias("_r")).select("_r.*")
+
+
+def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """JSON lines; missing members read as null.  Pass a schema to skip inference."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

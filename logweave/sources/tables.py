@@ -34,3 +34,8 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def from_rows(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
+    """Distribute a small local collection (test fixtures, parameter tables) as a DataFrame."""
+    return spark.createDataFrame(rows, schema)

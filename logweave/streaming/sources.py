@@ -69,3 +69,11 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
         .load()
         .withColumnRenamed("value", "line")
     )
+
+
+def stream_event_bodies(spark: SparkSession, folder: str, body: str = "body") -> DataFrame:
+    """Log-agent events landed as Parquet files with a binary body, decoded to text lines."""
+    from logweave.functions.values import decode_utf8
+
+    events = spark.readStream.schema(f"`{body}` binary").parquet(folder)
+    return events.select(decode_utf8(body).alias("line"))
