@@ -42,8 +42,15 @@ def _live_metric(spark, tables_dir, metric, size, slide=None, out_dir=None) -> D
     return live_news.run_metric(spark, landing, metric, f"{out}/{metric}", size, slide)
 
 
-def live_page_pv(spark: SparkSession, tables_dir: str, window: str = "5 seconds") -> DataFrame:
-    return _live_metric(spark, tables_dir, "page_pv", window)
+def live_page_pv(
+    spark: SparkSession, tables_dir: str, window: str = "5 seconds", lateness: str | None = None
+) -> DataFrame:
+    """Views per page per window; with ``lateness``, windows close on a watermark and late views drop."""
+    if lateness is None:
+        return _live_metric(spark, tables_dir, "page_pv", window)
+    out = fresh_dir(spark, "live-page-pv-closed")
+    landing = _landing(spark, tables_dir, out)
+    return live_news.run_closed_page_pv(spark, landing, f"{out}/page_pv", window, lateness)
 
 
 def live_page_uv(spark: SparkSession, tables_dir: str, window: str = "5 seconds") -> DataFrame:
@@ -112,9 +119,9 @@ def hot_search_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live_shop.hot_search_words(spark, searches, fresh_dir(spark, "hot-words"))
 
 
-def hot_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_products(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
     hits = stream_table(spark, tables_dir, "product_hits")
-    return live_shop.hot_products(spark, hits, fresh_dir(spark, "hot-products"))
+    return live_shop.hot_products(spark, hits, fresh_dir(spark, "hot-products"), lateness=lateness)
 
 
 def blacklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,6 +166,20 @@ def run_metric(
     return merge(read_partials(spark, partials, empty))
 
 
+def run_closed_page_pv(
+    spark: SparkSession, landing: str, out: str, size: str = "5 seconds", lateness: str = "1 minute"
+) -> DataFrame:
+    """Page views per window kept in the state store; each window is written once it closes.
+
+    Views later than ``lateness`` behind the newest event are dropped.
+    """
+    from logweave.streaming.windows import closed_window_counts, run_closed_windows
+
+    views = landed_hits(spark, landing).where(_views() & F.col("pageid").isNotNull())
+    windows = closed_window_counts(views, "ts", ["pageid"], size, None, lateness, "pv")
+    return run_closed_windows(spark, windows, out)
+
+
 def run_metrics(
     spark: SparkSession, landing: str, metrics: list[str], out: str, size: str = "5 seconds"
 ) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.ranking import top_n_per_group
 from logweave.streaming.partials import read_partials, run_partials
+from logweave.streaming.windows import closed_window_counts, run_closed_windows
 
 
 def _sliding_counts(
@@ -35,15 +36,31 @@ def hot_search_words(
 
 
 def hot_products(
-    spark: SparkSession, hits: DataFrame, out: str, size: str = "60 seconds", slide: str = "10 seconds", n: int = 3
+    spark: SparkSession,
+    hits: DataFrame,
+    out: str,
+    size: str = "60 seconds",
+    slide: str = "10 seconds",
+    n: int = 3,
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Per sliding window and category, the ``n`` most clicked products (ties by product)."""
+    """Per sliding window and category, the ``n`` most clicked products (ties by product).
+
+    By default every click counts however late (merged partials).  With
+    ``lateness`` the windows live in the state store, each closed window
+    arrives whole in one micro-batch and is ranked there; later clicks are dropped.
+    """
     clicks = hits.where(F.col("category").isNotNull()).select("ts", "category", "product")
-    counts = _sliding_counts(spark, clicks, ["category", "product"], size, slide, out)
-    top = top_n_per_group(
-        counts, ["window_start", "category"], [F.col("count").desc(), F.col("product").asc()], n
-    )
-    return top.select(
-        "window_start", "window_end", "category", F.col("position").cast("int"), "product",
-        F.col("count").alias("clicks"),
-    )
+    order = [F.col("count").desc(), F.col("product").asc()]
+
+    def rank(counts: DataFrame) -> DataFrame:
+        top = top_n_per_group(counts, ["window_start", "category"], order, n)
+        return top.select(
+            "window_start", "window_end", "category", F.col("position").cast("int"), "product",
+            F.col("count").alias("clicks"),
+        )
+
+    if lateness is not None:
+        windows = closed_window_counts(clicks, "ts", ["category", "product"], size, slide, lateness)
+        return run_closed_windows(spark, windows, out, rank)
+    return rank(_sliding_counts(spark, clicks, ["category", "product"], size, slide, out))

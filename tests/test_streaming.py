@@ -106,3 +106,20 @@ def test_stream_blacklist_filter_passes_unlisted_and_unflagged(spark):
     out = tempfile.mkdtemp(prefix="billable-")
     passed = live_ads.filter_clicks_stream(spark, stream_table(spark, tables, "ad_clicks"), listing, out)
     assert sorted(r.username or "" for r in passed.collect()) == ["", "u2", "u3", "u3"]
+
+
+def test_closed_windows_drop_rows_behind_the_watermark(spark):
+    schema = "ts timestamp, username string, product string, category string"
+    tables = tempfile.mkdtemp(prefix="closed-")
+    folder = os.path.join(tables, "product_hits.parquet")
+    out = tempfile.mkdtemp(prefix="closed-out-")
+    late = T0 - dt.timedelta(hours=1)
+    _append(spark, [(T0, "u", "p1", "c"), (T0 + dt.timedelta(seconds=5), "u", "p2", "c")], schema, folder)
+    first = live_shop.hot_products(spark, stream_table(spark, tables, "product_hits"), out, lateness="10 seconds")
+    assert first.count() == 0  # windows are still open
+    _append(spark, [(T0 + dt.timedelta(minutes=10), "u", "p3", "c"), (late, "u", "p9", "c")], schema, folder)
+    second = live_shop.hot_products(spark, stream_table(spark, tables, "product_hits"), out, lateness="10 seconds")
+    rows = second.collect()
+    assert {r.product for r in rows} == {"p1", "p2"}  # the late click is dropped, the newest window still open
+    w0 = sorted((r.position, r.product) for r in rows if r.window_start == T0)
+    assert w0 == [(1, "p1"), (2, "p2")]
