@@ -22,6 +22,10 @@ def distinct_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.distinct_ad_clicks(read_table(spark, tables_dir, "ad_clicks"))
 
 
+def frequent_ad_clickers(spark: SparkSession, tables_dir: str, min_clicks: int = 3) -> DataFrame:
+    return plan.frequent_ad_clickers(read_table(spark, tables_dir, "ad_clicks"), min_clicks)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
 
 AD_CLICKS_WITH_FLAG_SQL = """
@@ -44,3 +48,8 @@ BLACKLIST_FILTER_SQL = """
 SELECT ts, date, username, ad_id FROM ad_clicks c
 WHERE NOT EXISTS (SELECT 1 FROM blacklist b WHERE b.username = c.username AND b.blocked)
 """
+
+FREQUENT_AD_CLICKERS_SQL = """
+SELECT date, username, ad_id, count(*) AS clicks FROM ad_clicks
+WHERE username IS NOT NULL GROUP BY date, username, ad_id HAVING count(*) >= 3
+"""

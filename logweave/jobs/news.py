@@ -85,6 +85,21 @@ def approx_daily_page_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.approx_page_uv(_hits(spark, tables_dir))
 
 
+def section_daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.section_daily_uv(_hits(spark, tables_dir))
+
+
+def hourly_views_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.hourly_views_profile(_hits(spark, tables_dir))
+
+
+def page_uv_rollup(spark: SparkSession, tables_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Store daily per-page visitor sketches, then roll them up over every stored day."""
+    out = sketch_dir or fresh_dir(spark, "page-sketches")
+    plan.daily_page_sketches(_hits(spark, tables_dir)).write.mode("errorifexists").partitionBy("date").parquet(out)
+    return plan.page_uv_rollup(spark.read.parquet(out))
+
+
 def news_offline_report(
     spark: SparkSession,
     tables_dir: str,
@@ -241,6 +256,17 @@ SELECT date, section, position, pageid, pv FROM (
 WHERE position <= 3
 """
 
+SECTION_DAILY_UV_SQL = """
+SELECT date, section, count(*) AS pv,
+       count(DISTINCT userid) + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END) AS uv
+FROM news_access WHERE action = 'view' GROUP BY date, section
+"""
+
+HOURLY_VIEWS_PROFILE_SQL = """
+SELECT CAST((ts // 3600000) % 24 AS INTEGER) AS hour, section, count(*) AS pv
+FROM news_access WHERE action = 'view' GROUP BY 1, 2
+"""
+
 NEWS_LOG_TABLE_LOAD_SQL = f"""
 SELECT date, ts, userid, pageid, section, action FROM news_access WHERE date = {LATEST_DAY_SQL}
 """

@@ -42,3 +42,11 @@ def billable_ad_clicks_daily(clicks: DataFrame, blacklist: DataFrame) -> DataFra
 
 def distinct_ad_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.select("ts", "date", "username", "ad_id").distinct()
+
+
+def frequent_ad_clickers(clicks: DataFrame, min_clicks: int = 3) -> DataFrame:
+    """(date, user, advert) with at least ``min_clicks`` clicks that day: candidates for the blacklist."""
+    counted = clicks.where(F.col("username").isNotNull()).groupBy("date", "username", "ad_id").agg(
+        F.count(F.lit(1)).alias("clicks")
+    )
+    return counted.where(F.col("clicks") >= min_clicks)

@@ -170,3 +170,41 @@ def approx_page_uv(hits: DataFrame, lg_config_k: int = 12) -> DataFrame:
         F.max(F.when(F.col("userid").isNull(), 1).otherwise(0)).alias("_anon"),
     )
     return out.select("date", "pageid", (F.hll_sketch_estimate("_sketch") + F.col("_anon")).alias("uv_estimate"))
+
+
+def section_daily_uv(hits: DataFrame) -> DataFrame:
+    """Per (date, section): views and distinct viewers, anonymous viewers counting as one."""
+    views = hits.where(is_view())
+    return views.groupBy("date", "section").agg(
+        F.count(F.lit(1)).alias("pv"), visitors("userid").alias("uv")
+    )
+
+
+def hourly_views_profile(hits: DataFrame) -> DataFrame:
+    """Views per UTC hour of day (0-23, from the event time) and section, over the whole log."""
+    hour = (F.floor(F.col("ts") / 3_600_000) % 24).cast("int")
+    return hits.where(is_view()).groupBy(hour.alias("hour"), "section").agg(F.count(F.lit(1)).alias("pv"))
+
+
+def daily_page_sketches(hits: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per (date, page): views, an HLL sketch of known viewers and an anonymous flag.
+
+    Stored once, these roll up to any range of days without rereading the log.
+    """
+    views = hits.where(is_view() & F.col("pageid").isNotNull())
+    return views.groupBy("date", "pageid").agg(
+        F.count(F.lit(1)).alias("pv"),
+        F.hll_sketch_agg("userid", lg_config_k).alias("sketch"),
+        F.max(F.when(F.col("userid").isNull(), 1).otherwise(0)).alias("anonymous"),
+    )
+
+
+def page_uv_rollup(sketches: DataFrame) -> DataFrame:
+    """Per page over all stored days: days seen, views and estimated distinct viewers."""
+    rolled = sketches.groupBy("pageid").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("pv").cast("bigint").alias("pv"),
+        F.hll_union_agg("sketch").alias("_s"),
+        F.max("anonymous").alias("_a"),
+    )
+    return rolled.select("pageid", "days", "pv", (F.hll_sketch_estimate("_s") + F.col("_a")).alias("uv_estimate"))

@@ -53,3 +53,14 @@ def test_live_page_uv_estimates_over_sliding_hours(spark):
     joined = exact.join(approx, ["window_start", "pageid"], "full").collect()
     assert all(r.uv is not None and r.uv_estimate is not None for r in joined)
     _check([(r.uv, r.uv_estimate) for r in joined])
+
+
+def test_page_uv_rollup_from_daily_sketches(spark):
+    folder = data_dir("sf0.01")
+    views = read_table(spark, folder, "news_access").where("action = 'view' AND pageid IS NOT NULL")
+    exact = views.groupBy("pageid").agg(
+        F.countDistinct("date").alias("d"), F.count("*").alias("n"),
+        (F.count_distinct("userid") + F.max(F.col("userid").isNull().cast("int"))).alias("uv"))
+    rows = exact.join(news.page_uv_rollup(spark, folder), "pageid", "full").collect()
+    assert all(r.d == r.days and r.n == r.pv for r in rows)
+    _check([(r.uv, r.uv_estimate) for r in rows], small_limit=100)

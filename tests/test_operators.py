@@ -119,3 +119,20 @@ def test_lookup_join_drops_misses_and_null_values(spark):
     df = spark.createDataFrame([("a",), ("b",), ("c",)], "name string")
     lookup = spark.createDataFrame([("a", 1.5), ("b", None)], "name string, score double")
     assert [(r.name, r.score) for r in joins.lookup_join(df, lookup, "name").collect()] == [("a", 1.5)]
+
+
+def test_user_functions_per_row_one_to_many_and_per_partition(spark):
+    df = spark.createDataFrame([(1, "a b"), (2, ""), (3, None)], "id int, s string")
+    doubled = custom.map_values(df, lambda s: s * 2, "id", "int", "twice")
+    assert sorted(r.twice for r in doubled.collect()) == [2, 4, 6]
+    words = custom.flat_map_rows(df, lambda s: (s or "").split(), "s", "word", "string")
+    assert sorted((r.id, r.word) for r in words.collect()) == [(1, "a"), (1, "b")]
+
+    def count_rows(batches):
+        import pandas as pd
+
+        total = sum(len(b) for b in batches)
+        yield pd.DataFrame({"rows": [total]})
+
+    counted = custom.map_partitions(df.repartition(2), count_rows, "rows long")
+    assert sum(r.rows for r in counted.collect()) == 3
