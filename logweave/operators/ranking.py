@@ -43,16 +43,14 @@ def top_values_per_group(
 ) -> DataFrame:
     """One row per group with its ``n`` largest non-null values, descending, duplicates kept.
 
-    Groups with no non-null value get an empty list.
+    A single group limit over all rows, nulls ordered last, keeps at most
+    ``n`` rows per group (partially, before the shuffle); the nulls among
+    them are dropped, so a group with no value gets an empty list.
     """
-    groups = df.select(*group_by).distinct()
-    kept = top_n_per_group(df.where(F.col(value).isNotNull()), group_by, [F.col(value).desc()], n, "_pos")
-    listed = kept.groupBy(*group_by).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_pos", value))), lambda s: s[value]).alias(alias)
-    )
-    joined = _null_safe_left(groups, listed, group_by)
-    empty = F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")
-    return joined.withColumn(alias, F.coalesce(F.col(alias), empty))
+    kept = top_n_per_group(df, group_by, [F.col(value).desc_nulls_last()], n, "_pos")
+    pairs = F.sort_array(F.collect_list(F.struct("_pos", value)))
+    values = F.filter(F.transform(pairs, lambda s: s[value]), lambda v: v.isNotNull())
+    return kept.groupBy(*group_by).agg(values.alias(alias))
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int, position: str = "position") -> DataFrame:
