@@ -113,9 +113,10 @@ def day_summary_from_users(per_user: DataFrame, report_date: str | dt.date) -> D
 def daily_metrics(hits: DataFrame) -> DataFrame:
     """All five daily metrics for every logged date.
 
-    One aggregate per (date, user) feeds visitors, bounces and the two
-    rates; pages come from a (date, page) aggregate.  Both start from the
-    same (date, user, page) partial aggregate, whose shuffle Spark reuses.
+    A (date, user, page) aggregate of view and registration counts feeds
+    two branches: per (date, user) for visitors, bounces and the two rates,
+    and per date for distinct pages.  Each branch reads only the four columns
+    it needs, and the page branch's filter is pushed into its scan.
     """
     base = hits.groupBy("date", "userid", "pageid").agg(
         F.count_if(is_view()).alias("_views"), F.count_if(is_registration()).alias("_regs")
