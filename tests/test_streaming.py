@@ -123,3 +123,21 @@ def test_closed_windows_drop_rows_behind_the_watermark(spark):
     assert {r.product for r in rows} == {"p1", "p2"}  # the late click is dropped, the newest window still open
     w0 = sorted((r.position, r.product) for r in rows if r.window_start == T0)
     assert w0 == [(1, "p1"), (2, "p2")]
+
+
+def test_persisted_snapshots_survive_a_restart(spark):
+    from logweave.streaming.words import persisted_word_count
+
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    tables = tempfile.mkdtemp(prefix="snap-")
+    folder = os.path.join(tables, "documents.parquet")
+    out = tempfile.mkdtemp(prefix="snap-out-")
+    url = "jdbc:derby:memory:snapshot_test;create=true"  # an embedded database private to this process
+    _append(spark, [(1, "a b", "en", "s", 3)], schema, folder)
+    persisted_word_count(spark, stream_table(spark, tables, "documents"), out, url)
+    _append(spark, [(2, "a", "en", "s", 1)], schema, folder)
+    table = persisted_word_count(spark, stream_table(spark, tables, "documents"), out, url)
+    snapshots = {}
+    for r in table.collect():
+        snapshots.setdefault(r.batch_id, {})[r.word] = r["count"]
+    assert [snapshots[b] for b in sorted(snapshots)] == [{"a": 1, "b": 1}, {"a": 2, "b": 1}]
