@@ -141,3 +141,24 @@ def test_persisted_snapshots_survive_a_restart(spark):
     for r in table.collect():
         snapshots.setdefault(r.batch_id, {})[r.word] = r["count"]
     assert [snapshots[b] for b in sorted(snapshots)] == [{"a": 1, "b": 1}, {"a": 2, "b": 1}]
+
+
+def test_custom_running_fold_matches_the_builtin_count(spark):
+    from logweave.streaming.state import running_fold
+    from logweave.streaming.words import stream_words
+
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    tables = tempfile.mkdtemp(prefix="fold-")
+    folder = os.path.join(tables, "documents.parquet")
+    out = tempfile.mkdtemp(prefix="fold-out-")
+
+    def count(acc, values):
+        return (acc or 0) + len(values)
+
+    _append(spark, [(1, "a b a", "en", "s", 5)], schema, folder)
+    words = stream_words(stream_table(spark, tables, "documents")).withColumn("one", F.lit(1))
+    running_fold(spark, words, "word", "one", count, "bigint", out)
+    _append(spark, [(2, "b c\nc", "en", "s", 5)], schema, folder)
+    words = stream_words(stream_table(spark, tables, "documents")).withColumn("one", F.lit(1))
+    got = {r.word: r.one for r in running_fold(spark, words, "word", "one", count, "bigint", out).collect()}
+    assert got == {"a": 2, "b": 2, "c": 2}
