@@ -162,3 +162,23 @@ def test_custom_running_fold_matches_the_builtin_count(spark):
     words = stream_words(stream_table(spark, tables, "documents")).withColumn("one", F.lit(1))
     got = {r.word: r.one for r in running_fold(spark, words, "word", "one", count, "bigint", out).collect()}
     assert got == {"a": 2, "b": 2, "c": 2}
+
+
+def test_a_retried_batch_replaces_its_own_output(spark):
+    from logweave.sources import jdbc
+    from logweave.streaming.partials import partial_writer, read_partials
+    from logweave.streaming.words import snapshot_writer
+
+    batch = spark.createDataFrame([("a", 2), ("b", 1)], "word string, count bigint")
+    path = os.path.join(tempfile.mkdtemp(), "partials")
+    write = partial_writer(path, lambda b: b)
+    write(batch, 0)
+    write(batch, 0)  # the same micro-batch run again after a failure
+    write(batch.limit(1), 1)
+    assert read_partials(spark, path, batch).count() == 3
+
+    url = "jdbc:derby:memory:retry_test;create=true"  # an embedded database private to this process
+    snap = snapshot_writer(spark, url, "SNAPSHOTS")
+    snap(batch, 0)
+    snap(batch, 0)
+    assert jdbc.read_table(spark, url, "SNAPSHOTS").count() == 2
