@@ -43,40 +43,54 @@ def _live_metric(spark, tables_dir, metric, size, slide=None, out_dir=None) -> D
 
 
 def live_page_pv(
-    spark: SparkSession, tables_dir: str, window: str = "5 seconds", lateness: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    window: str = "5 seconds",
+    lateness: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Views per page per window; with ``lateness``, windows close on a watermark and late views drop."""
     if lateness is None:
-        return _live_metric(spark, tables_dir, "page_pv", window)
-    out = fresh_dir(spark, "live-page-pv-closed")
+        return _live_metric(spark, tables_dir, "page_pv", window, out_dir=out_dir)
+    out = out_dir or fresh_dir(spark, "live-page-pv-closed")
     landing = _landing(spark, tables_dir, out)
     return live_news.run_closed_page_pv(spark, landing, f"{out}/page_pv", window, lateness)
 
 
-def live_page_uv(spark: SparkSession, tables_dir: str, window: str = "5 seconds") -> DataFrame:
-    return _live_metric(spark, tables_dir, "page_uv", window)
+def live_page_uv(
+    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
+) -> DataFrame:
+    return _live_metric(spark, tables_dir, "page_uv", window, out_dir=out_dir)
 
 
-def live_registrations(spark: SparkSession, tables_dir: str, window: str = "5 seconds") -> DataFrame:
-    return _live_metric(spark, tables_dir, "registrations", window)
+def live_registrations(
+    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
+) -> DataFrame:
+    return _live_metric(spark, tables_dir, "registrations", window, out_dir=out_dir)
 
 
-def live_bounces(spark: SparkSession, tables_dir: str, window: str = "5 seconds") -> DataFrame:
-    return _live_metric(spark, tables_dir, "bounces", window)
+def live_bounces(
+    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
+) -> DataFrame:
+    return _live_metric(spark, tables_dir, "bounces", window, out_dir=out_dir)
 
 
-def live_section_pv(spark: SparkSession, tables_dir: str, window: str = "5 seconds") -> DataFrame:
-    return _live_metric(spark, tables_dir, "section_pv", window)
+def live_section_pv(
+    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
+) -> DataFrame:
+    return _live_metric(spark, tables_dir, "section_pv", window, out_dir=out_dir)
 
 
-def live_hits_count(spark: SparkSession, tables_dir: str, window: str = "5 seconds") -> DataFrame:
-    return _live_metric(spark, tables_dir, "hits_count", window)
+def live_hits_count(
+    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
+) -> DataFrame:
+    return _live_metric(spark, tables_dir, "hits_count", window, out_dir=out_dir)
 
 
 def approx_live_page_uv(
-    spark: SparkSession, tables_dir: str, size: str = "1 hour", slide: str = "10 minutes"
+    spark: SparkSession, tables_dir: str, size: str = "1 hour", slide: str = "10 minutes", out_dir: str | None = None
 ) -> DataFrame:
-    return _live_metric(spark, tables_dir, "approx_page_uv", size, slide)
+    return _live_metric(spark, tables_dir, "approx_page_uv", size, slide, out_dir)
 
 
 def news_live_report(
@@ -93,13 +107,18 @@ def news_live_report(
     return result
 
 
-def feed_word_count(spark: SparkSession, tables_dir: str, window: str = "2 seconds") -> DataFrame:
-    return live_words.feed_word_count(spark, _bus(spark, tables_dir), fresh_dir(spark, "feed-words"), window)
+def feed_word_count(
+    spark: SparkSession, tables_dir: str, window: str = "2 seconds", out_dir: str | None = None
+) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "feed-words")
+    return live_words.feed_word_count(spark, _bus(spark, tables_dir), out, window)
 
 
-def live_word_count(spark: SparkSession, tables_dir: str, window: str = "1 second") -> DataFrame:
+def live_word_count(
+    spark: SparkSession, tables_dir: str, window: str = "1 second", out_dir: str | None = None
+) -> DataFrame:
     searches = stream_table(spark, tables_dir, "search_log")
-    return live_words.search_word_count(spark, searches, fresh_dir(spark, "search-words"), window)
+    return live_words.search_word_count(spark, searches, out_dir or fresh_dir(spark, "search-words"), window)
 
 
 def running_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,27 +126,31 @@ def running_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
     return live_words.running_word_count(spark, docs, out_dir or fresh_dir(spark, "running-words"))
 
 
-def persisted_word_count(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+def persisted_word_count(
+    spark: SparkSession, tables_dir: str, url: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Snapshots of running word counts appended to a database table (default: an embedded in-memory one)."""
     docs = stream_table(spark, tables_dir, "documents")
     db = url or f"jdbc:derby:memory:wordcount_{uuid.uuid4().hex[:8]};create=true"
-    return live_words.persisted_word_count(spark, docs, fresh_dir(spark, "persisted-words"), db)
+    return live_words.persisted_word_count(spark, docs, out_dir or fresh_dir(spark, "persisted-words"), db)
 
 
-def hot_search_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_search_words(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     searches = stream_table(spark, tables_dir, "search_log")
-    return live_shop.hot_search_words(spark, searches, fresh_dir(spark, "hot-words"))
+    return live_shop.hot_search_words(spark, searches, out_dir or fresh_dir(spark, "hot-words"))
 
 
-def hot_products(spark: SparkSession, tables_dir: str, lateness: str | None = None) -> DataFrame:
+def hot_products(
+    spark: SparkSession, tables_dir: str, lateness: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     hits = stream_table(spark, tables_dir, "product_hits")
-    return live_shop.hot_products(spark, hits, fresh_dir(spark, "hot-products"), lateness=lateness)
+    return live_shop.hot_products(spark, hits, out_dir or fresh_dir(spark, "hot-products"), lateness=lateness)
 
 
-def blacklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def blacklist_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     clicks = stream_table(spark, tables_dir, "ad_clicks")
     blacklist = read_table(spark, tables_dir, "blacklist")
-    return live_ads.filter_clicks_stream(spark, clicks, blacklist, fresh_dir(spark, "billable-clicks"))
+    return live_ads.filter_clicks_stream(spark, clicks, blacklist, out_dir or fresh_dir(spark, "billable-clicks"))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.

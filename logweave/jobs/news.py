@@ -20,7 +20,10 @@ from logweave.sources.tables import read_table
 from logweave.workspace import fresh_dir, replace_table
 
 
-def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _hits(spark: SparkSession, tables_dir: str, source_table: str | None = None) -> DataFrame:
+    """The news log: the raw table, or a date-partitioned catalog copy when ``source_table`` is given."""
+    if source_table:
+        return spark.table(source_table).select("date", "ts", "userid", "pageid", "section", "action")
     return read_table(spark, tables_dir, "news_access")
 
 
@@ -43,32 +46,42 @@ def _day(report_date, hits: DataFrame, nightly: bool):
     return yesterday() if nightly else latest_date(hits)
 
 
-def daily_page_pv(spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None) -> DataFrame:
-    hits = _hits(spark, tables_dir)
+def daily_page_pv(
+    spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
+) -> DataFrame:
+    hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=True)
     return plan.page_pv(plan.one_day(hits, day))
 
 
-def daily_page_uv(spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None) -> DataFrame:
-    hits = _hits(spark, tables_dir)
+def daily_page_uv(
+    spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
+) -> DataFrame:
+    hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=False)
     return plan.page_uv(plan.one_day(hits, day))
 
 
-def daily_section_pv(spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None) -> DataFrame:
-    hits = _hits(spark, tables_dir)
+def daily_section_pv(
+    spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
+) -> DataFrame:
+    hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=False)
     return plan.section_pv(plan.one_day(hits, day))
 
 
-def daily_register_rate(spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None) -> DataFrame:
-    hits = _hits(spark, tables_dir)
+def daily_register_rate(
+    spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
+) -> DataFrame:
+    hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=False)
     return plan.register_rate(plan.one_day(hits, day), day)
 
 
-def daily_bounce_rate(spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None) -> DataFrame:
-    hits = _hits(spark, tables_dir)
+def daily_bounce_rate(
+    spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
+) -> DataFrame:
+    hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=False)
     return plan.bounce_rate(plan.one_day(hits, day), day)
 
@@ -105,14 +118,16 @@ def news_offline_report(
     tables_dir: str,
     report_date: str | dt.date | None = None,
     table_prefix: str = "news",
+    source_table: str | None = None,
 ) -> DataFrame:
     """The nightly job: save page PV, page UV and section PV for the day; return the rate summary.
 
     Only the report day is read.  It is reduced once to per (user, page,
     section) counts, which are kept for the five derivations instead of
-    rescanning the log.
+    rescanning the log.  With ``source_table`` (a date-partitioned copy of
+    the log) only the report day's partition is listed and read.
     """
-    hits = _hits(spark, tables_dir)
+    hits = _hits(spark, tables_dir, source_table)
     day = report_date if report_date is not None else yesterday()
     day_hits = plan.one_day(hits, day)
     base = day_hits.groupBy("date", "userid", "pageid", "section").agg(

@@ -66,3 +66,12 @@ def test_jobs_write_and_read_back(spark):
     day = news.latest_date(spark.read.parquet(os.path.join(folder, "news_access.parquet")))
     loaded = news.news_log_table_load(spark, folder, day)
     assert "PartitionFilters: [isnotnull(date" in loaded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_day_reports_can_read_a_date_partitioned_copy(spark):
+    folder = data_dir("sf0.001")
+    day = news.latest_date(spark.read.parquet(os.path.join(folder, "news_access.parquet")))
+    news.news_log_table_load(spark, folder, day, table="news_copy_for_test")
+    from_copy = news.daily_page_uv(spark, folder, day, source_table="news_copy_for_test")
+    assert "PartitionFilters: [isnotnull(date" in from_copy._jdf.queryExecution().executedPlan().toString()
+    assert sorted(from_copy.collect()) == sorted(news.daily_page_uv(spark, folder, day).collect())
