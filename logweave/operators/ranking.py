@@ -69,11 +69,12 @@ def number_rows(
     """Number every row from 1 within its group (null keys form a group) in ``order_by`` order.
 
     Rows that tie on the whole order take consecutive numbers in any order.
+    The ranged data is materialised once, so adaptive execution may size its
+    partitions freely unless ``num_partitions`` fixes the count.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(g).asc_nulls_first() for g in group_by] + _cols(order_by)
-    ranged = checkpoint(df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key))
+    ranged = df.repartitionByRange(num_partitions, *sort_key) if num_partitions else df.repartitionByRange(*sort_key)
+    ranged = checkpoint(ranged.sortWithinPartitions(*sort_key))
     seq = ranged.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_rid", 33)
     )

@@ -51,3 +51,21 @@ def test_json_lines_missing_members_are_null(spark):
         f.write('{"name":"a","age":3}\n{"name":"b"}\n')
     rows = read_json_lines(spark, folder, "name string, age bigint").orderBy("name").collect()
     assert [(r.name, r.age) for r in rows] == [("a", 3), ("b", None)]
+
+
+def test_socket_reader_is_built_without_connecting(spark):
+    from logweave.streaming.sources import stream_socket
+
+    lines = stream_socket(spark, "localhost", 9)  # never started here: only the reader is built
+    assert lines.isStreaming and lines.columns == ["line", "timestamp"]
+
+
+def test_bus_reader_needs_the_connector(spark):
+    from logweave.streaming.sources import stream_bus
+
+    try:
+        records = stream_bus(spark, "localhost:9092", ["site-hits"])
+    except Exception as error:  # the Kafka connector is not installed in this environment
+        assert "kafka" in str(error).lower()
+    else:
+        assert records.isStreaming and "value" in records.columns
