@@ -62,3 +62,8 @@ def sql_query(df: DataFrame, view: str, query: str, **args) -> DataFrame:
     """Name a frame and query it with SQL; named parameters are bound, not spliced."""
     df.createOrReplaceTempView(view)
     return df.sparkSession.sql(query, args=args or None)
+
+
+def key_by(df: DataFrame, keys: Sequence[str | Column], values: Sequence[str | Column] = ()) -> DataFrame:
+    """Key columns first, then value columns (a simple or composite key, or key and value swapped)."""
+    return df.select(*keys, *values)
