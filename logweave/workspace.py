@@ -38,10 +38,15 @@ def replace_table(df: DataFrame, name: str, location: str, partition_by: list[st
     """Drop catalog table ``name`` and recreate it from ``df`` at ``location``.
 
     Tables get an explicit location so that they do not depend on a managed
-    warehouse layout and a rerun never collides with an old folder.
+    warehouse layout and a rerun never collides with an old folder.  Only
+    such external tables are dropped (which deletes no files); a managed
+    table of the same name is left alone and reported as an error.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"table {name} is a managed table; not dropping it")
+        spark.sql(f"DROP TABLE {name}")
     writer = df.write.format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -75,3 +75,12 @@ def test_day_reports_can_read_a_date_partitioned_copy(spark):
     from_copy = news.daily_page_uv(spark, folder, day, source_table="news_copy_for_test")
     assert "PartitionFilters: [isnotnull(date" in from_copy._jdf.queryExecution().executedPlan().toString()
     assert sorted(from_copy.collect()) == sorted(news.daily_page_uv(spark, folder, day).collect())
+
+
+def test_replacing_never_drops_a_managed_table(spark):
+    from logweave.workspace import replace_table
+
+    spark.range(3).write.saveAsTable("someone_elses_table")
+    with pytest.raises(ValueError):
+        replace_table(spark.range(1), "someone_elses_table", os.path.join(tempfile.mkdtemp(), "t"))
+    assert spark.table("someone_elses_table").count() == 3
