@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 
 from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages
 from logweave.streaming.partials import partials_writer, read_partials, run_partials
-from logweave.streaming.runner import run_all_available_now, run_available_now
+from logweave.streaming.runner import run_all_available_now, run_available_now, start_continuous
 
 _HIT_TYPES = {
     "topic": StringType(), "partition": IntegerType(), "offset": LongType(), "date": DateType(),
@@ -155,6 +155,44 @@ METRICS: dict[str, Callable] = {
 }
 
 
+def batch_metric(hits: DataFrame, metric: str, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
+    """The same metric over a batch frame of valid hits (one partial, merged)."""
+    part, merge = METRICS[metric](size, slide)
+    return merge(part(hits))
+
+
+def start_live_news(
+    spark: SparkSession,
+    records: DataFrame,
+    out: str,
+    interval: str = "5 seconds",
+    size: str = "5 seconds",
+    delay: str = "1 hour",
+    metrics: tuple[str, ...] = METRIC_NAMES,
+) -> list:
+    """Start the long-running live news job: the bus ingest plus one query per metric.
+
+    Every query runs on a ``interval`` processing-time trigger with its own
+    checkpoint below ``out``; read a metric at any time with
+    ``read_metric(spark, out, metric, size)``.  Returns the running queries.
+    """
+    rows = landing_rows(once_only_stream(records, delay))
+    ingest = rows.writeStream.format("parquet").option("path", f"{out}/landing").partitionBy("status")
+    queries = [start_continuous(ingest.outputMode("append"), f"{out}/ingest-checkpoint", interval)]
+    for m in metrics:
+        part, _ = METRICS[m](size, None)
+        writer = partials_writer(landed_hits(spark, f"{out}/landing"), part, f"{out}/{m}/partials")
+        queries.append(start_continuous(writer, f"{out}/{m}/checkpoint", interval))
+    return queries
+
+
+def read_metric(spark: SparkSession, out: str, metric: str, size: str = "5 seconds") -> DataFrame:
+    """The current result of a metric started by ``start_live_news``."""
+    part, merge = METRICS[metric](size, None)
+    empty = part(spark.createDataFrame([], LANDED_SCHEMA).select(*NEWS_HIT_COLUMNS))
+    return merge(read_partials(spark, f"{out}/{metric}/partials", empty))
+
+
 def run_metric(
     spark: SparkSession, landing: str, metric: str, out: str, size: str = "5 seconds", slide: str | None = None
 ) -> DataFrame:

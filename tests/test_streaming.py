@@ -182,3 +182,29 @@ def test_a_retried_batch_replaces_its_own_output(spark):
     snap(batch, 0)
     snap(batch, 0)
     assert jdbc.read_table(spark, url, "SNAPSHOTS").count() == 2
+
+
+def test_long_running_news_job_and_batch_form_agree(spark):
+    from logweave.streaming import news as live_news
+
+    base = 1772366400000  # 2026-03-01 12:00:00 UTC in epoch ms
+    rows = _bus_rows(0, [(base, 1, 10, "view"), (base + 1000, 2, 10, "view"), (base + 7000, "null", 11, "view"),
+                         (base + 100, "null", "null", "register")])
+    tables = tempfile.mkdtemp(prefix="bus-live-")
+    folder = os.path.join(tables, "news_feed.parquet")
+    _append(spark, rows, BUS_RECORD_SCHEMA, folder)
+    out = tempfile.mkdtemp(prefix="live-run-")
+    queries = live_news.start_live_news(spark, stream_table(spark, tables, "news_feed", BUS_RECORD_SCHEMA), out,
+                                        interval="1 second", metrics=("page_pv", "registrations"))
+    try:
+        queries[0].processAllAvailable()
+        for q in queries[1:]:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    hits = parse_messages(spark.read.parquet(folder))
+    for metric in ("page_pv", "registrations"):
+        live_rows = sorted(live_news.read_metric(spark, out, metric).collect())
+        assert live_rows == sorted(live_news.batch_metric(hits, metric).collect())
+        assert live_rows
