@@ -104,3 +104,22 @@ def lookup_join(df: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows:
     """Replace keys by values from a lookup table, dropping misses and null values."""
     clean = lookup.dropna()
     return df.join(bounded_broadcast(clean, max_broadcast_rows), key, "inner")
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", buckets: int = 16
+) -> DataFrame:
+    """Equi-join that spreads each hot key of ``big`` over ``buckets`` tasks.
+
+    ``big`` rows get a salt from a hash of the whole row (deterministic, so
+    a retried task sees the same salt); ``small`` is repeated once per salt.
+    Use it when one key may hold a large share of ``big`` and adaptive skew
+    handling is not available.  ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``; the result equals the plain join.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)).cast("int"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt")
+    salted_small = small.select("*", salts)
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -136,3 +136,13 @@ def test_user_functions_per_row_one_to_many_and_per_partition(spark):
 
     counted = custom.map_partitions(df.repartition(2), count_rows, "rows long")
     assert sum(r.rows for r in counted.collect()) == 3
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    rows = [("hot", i % 5) for i in range(500)] + [("cold", 1), ("x", 2), (None, 3)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    small = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("cold", "C"), (None, "N")], "k string, label string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = joins.salted_join(big, small, ["k"], how, buckets=7)
+        plain = big.join(small, ["k"], how)
+        assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
