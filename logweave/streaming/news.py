@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -78,7 +78,7 @@ def _views() -> Column:
     return F.col("action") == F.lit("view")
 
 
-def _windowed(df: DataFrame, size: str, slide: str | None, *keys: str | Column) -> "F.GroupedData":
+def _windowed(df: DataFrame, size: str, slide: str | None, *keys: str | Column) -> GroupedData:
     w = F.window("ts", size, slide) if slide else F.window("ts", size)
     return df.groupBy(w.alias("w"), *keys)
 
@@ -91,56 +91,89 @@ def _key(*cols: str) -> list[str]:
     return ["window_start", "window_end", *cols]
 
 
-# Each metric: (reduce one micro-batch to partials, merge all partials into the result).
+def _anonymous() -> Column:
+    return F.max(F.when(F.col("userid").isNull(), 1).otherwise(0))
+
+
+# Each metric returns (reduce one micro-batch to partial rows, merge all partial rows into the result).
+
 def _page_pv(size: str, slide: str | None = None):
-    part = lambda b: _flat(_windowed(b.where(_views() & F.col("pageid").isNotNull()), size, slide, "pageid").agg(
-        F.count(F.lit(1)).alias("pv")))
-    merge = lambda p: p.groupBy(*_key("pageid")).agg(F.sum("pv").cast("bigint").alias("pv"))
+    def part(batch: DataFrame) -> DataFrame:
+        views = batch.where(_views() & F.col("pageid").isNotNull())
+        return _flat(_windowed(views, size, slide, "pageid").agg(F.count(F.lit(1)).alias("pv")))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_key("pageid")).agg(F.sum("pv").cast("bigint").alias("pv"))
+
     return part, merge
 
 
 def _page_uv(size: str, slide: str | None = None):
-    part = lambda b: _flat(_windowed(b.where(_views() & F.col("pageid").isNotNull()), size, slide, "pageid", "userid")
-                           .agg(F.count(F.lit(1)).alias("_n"))).drop("_n")
-    merge = lambda p: p.groupBy(*_key("pageid")).agg(
-        (F.count_distinct("userid") + F.max(F.when(F.col("userid").isNull(), 1).otherwise(0))).alias("uv"))
+    def part(batch: DataFrame) -> DataFrame:
+        views = batch.where(_views() & F.col("pageid").isNotNull())
+        return _flat(_windowed(views, size, slide, "pageid", "userid").agg(F.count(F.lit(1)).alias("_n"))).drop("_n")
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_key("pageid")).agg((F.count_distinct("userid") + _anonymous()).alias("uv"))
+
     return part, merge
 
 
 def _registrations(size: str, slide: str | None = None):
-    part = lambda b: _flat(_windowed(b.where(F.col("action") == "register"), size, slide).agg(
-        F.count(F.lit(1)).alias("registrations")))
-    merge = lambda p: p.groupBy(*_key()).agg(F.sum("registrations").cast("bigint").alias("registrations"))
+    def part(batch: DataFrame) -> DataFrame:
+        regs = batch.where(F.col("action") == "register")
+        return _flat(_windowed(regs, size, slide).agg(F.count(F.lit(1)).alias("registrations")))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_key()).agg(F.sum("registrations").cast("bigint").alias("registrations"))
+
     return part, merge
 
 
 def _bounces(size: str, slide: str | None = None):
-    part = lambda b: _flat(_windowed(b.where(_views()), size, slide, "userid").agg(F.count(F.lit(1)).alias("views")))
-    merge = lambda p: p.groupBy(*_key("userid")).agg(F.sum("views").alias("views")).groupBy(*_key()).agg(
-        F.count_if(F.col("views") == 1).alias("bounced"))
+    def part(batch: DataFrame) -> DataFrame:
+        return _flat(_windowed(batch.where(_views()), size, slide, "userid").agg(F.count(F.lit(1)).alias("views")))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        per_user = parts.groupBy(*_key("userid")).agg(F.sum("views").alias("views"))
+        return per_user.groupBy(*_key()).agg(F.count_if(F.col("views") == 1).alias("bounced"))
+
     return part, merge
 
 
 def _section_pv(size: str, slide: str | None = None):
-    part = lambda b: _flat(_windowed(b.where(_views()), size, slide, "section").agg(F.count(F.lit(1)).alias("pv")))
-    merge = lambda p: p.groupBy(*_key("section")).agg(F.sum("pv").cast("bigint").alias("pv"))
+    def part(batch: DataFrame) -> DataFrame:
+        return _flat(_windowed(batch.where(_views()), size, slide, "section").agg(F.count(F.lit(1)).alias("pv")))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_key("section")).agg(F.sum("pv").cast("bigint").alias("pv"))
+
     return part, merge
 
 
 def _hits_count(size: str, slide: str | None = None):
-    part = lambda b: _flat(_windowed(b, size, slide, "action").agg(F.count(F.lit(1)).alias("hits")))
-    merge = lambda p: p.groupBy(*_key()).agg(
-        F.sum("hits").cast("bigint").alias("hits"), F.count_distinct("action").alias("distinct_actions"))
+    def part(batch: DataFrame) -> DataFrame:
+        return _flat(_windowed(batch, size, slide, "action").agg(F.count(F.lit(1)).alias("hits")))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_key()).agg(
+            F.sum("hits").cast("bigint").alias("hits"), F.count_distinct("action").alias("distinct_actions")
+        )
+
     return part, merge
 
 
 def _approx_page_uv(size: str, slide: str | None = None, lg_config_k: int = 12):
-    part = lambda b: _flat(_windowed(b.where(_views() & F.col("pageid").isNotNull()), size, slide, "pageid").agg(
-        F.hll_sketch_agg("userid", lg_config_k).alias("sketch"),
-        F.max(F.when(F.col("userid").isNull(), 1).otherwise(0)).alias("anon")))
-    merge = lambda p: p.groupBy(*_key("pageid")).agg(
-        F.hll_union_agg("sketch").alias("_s"), F.max("anon").alias("_a")).select(
-        *_key("pageid"), (F.hll_sketch_estimate("_s") + F.col("_a")).alias("uv_estimate"))
+    def part(batch: DataFrame) -> DataFrame:
+        views = batch.where(_views() & F.col("pageid").isNotNull())
+        return _flat(_windowed(views, size, slide, "pageid").agg(
+            F.hll_sketch_agg("userid", lg_config_k).alias("sketch"), _anonymous().alias("anon")
+        ))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        merged = parts.groupBy(*_key("pageid")).agg(F.hll_union_agg("sketch").alias("_s"), F.max("anon").alias("_a"))
+        return merged.select(*_key("pageid"), (F.hll_sketch_estimate("_s") + F.col("_a")).alias("uv_estimate"))
+
     return part, merge
 
 
