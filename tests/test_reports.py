@@ -94,3 +94,33 @@ def test_word_statistics_on_made_up_text(spark):
     assert (c.characters, c.lines) == (9, 4)
     by_lang = {r.lang: (r.documents, r.lines, r.words, r.distinct_words) for r in text.lines_by_language(docs).collect()}
     assert by_lang == {"en": (2, 3, 4, 3), None: (1, 1, 1, 1)}
+
+
+def test_live_bounces_count_anonymous_as_one_visitor(spark):
+    from logweave.streaming.news import batch_metric
+
+    t = dt.datetime(2026, 3, 1, 12, 0, 1)
+    rows = [(u, 1, "x", "view") for u in (1, 2, 2, 2, None)]
+    hits = spark.createDataFrame([(D, t, u, p, s, a) for u, p, s, a in rows],
+                                 "date date, ts timestamp, userid bigint, pageid bigint, section string, action string")
+    assert [r.bounced for r in batch_metric(hits, "bounces").collect()] == [2]
+
+
+def test_window_end_belongs_to_the_next_window(spark):
+    from logweave.streaming.news import batch_metric
+
+    start = dt.datetime(2026, 3, 1, 12, 0, 0)
+    times = [start, start + dt.timedelta(seconds=4, milliseconds=999), start + dt.timedelta(seconds=5)]
+    hits = spark.createDataFrame([(D, t, 1, 7, "x", "view") for t in times],
+                                 "date date, ts timestamp, userid bigint, pageid bigint, section string, action string")
+    got = sorted((r.window_start, r.window_end, r.pv) for r in batch_metric(hits, "page_pv").collect())
+    assert got == [(start, start + dt.timedelta(seconds=5), 2),
+                   (start + dt.timedelta(seconds=5), start + dt.timedelta(seconds=10), 1)]
+
+
+def test_traffic_beyond_32_bits_ranks_as_a_number(spark):
+    from logweave.plans.devices import device_traffic_top
+
+    parsed = spark.createDataFrame([(1, "small", 0, 5), (2, "big", 2 ** 32, 0), (3, "mid", 2 ** 31 - 1, 9)],
+                                   "ts bigint, device_id string, up_traffic bigint, down_traffic bigint")
+    assert [r.device_id for r in device_traffic_top(parsed).orderBy("position").collect()] == ["big", "mid", "small"]
