@@ -135,9 +135,11 @@ def persisted_word_count(
     return live_words.persisted_word_count(spark, docs, out_dir or fresh_dir(spark, "persisted-words"), db)
 
 
-def hot_search_words(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def hot_search_words(
+    spark: SparkSession, tables_dir: str, lateness: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     searches = stream_table(spark, tables_dir, "search_log")
-    return live_shop.hot_search_words(spark, searches, out_dir or fresh_dir(spark, "hot-words"))
+    return live_shop.hot_search_words(spark, searches, out_dir or fresh_dir(spark, "hot-words"), lateness=lateness)
 
 
 def hot_products(

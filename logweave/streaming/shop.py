@@ -26,13 +26,27 @@ def _sliding_counts(
 
 
 def hot_search_words(
-    spark: SparkSession, searches: DataFrame, out: str, size: str = "60 seconds", slide: str = "10 seconds", n: int = 3
+    spark: SparkSession,
+    searches: DataFrame,
+    out: str,
+    size: str = "60 seconds",
+    slide: str = "10 seconds",
+    n: int = 3,
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Per sliding window, the ``n`` most searched keywords (ties by keyword)."""
+    """Per sliding window, the ``n`` most searched keywords (ties by keyword).
+
+    ``lateness`` switches to closed windows in the state store, as in ``hot_products``.
+    """
     words = searches.where(F.col("keyword").isNotNull()).select("ts", F.col("keyword").alias("word"))
-    counts = _sliding_counts(spark, words, ["word"], size, slide, out)
-    top = top_n_per_group(counts, ["window_start"], [F.col("count").desc(), F.col("word").asc()], n)
-    return top.select("window_start", "window_end", F.col("position").cast("int"), "word", "count")
+
+    def rank(counts: DataFrame) -> DataFrame:
+        top = top_n_per_group(counts, ["window_start"], [F.col("count").desc(), F.col("word").asc()], n)
+        return top.select("window_start", "window_end", F.col("position").cast("int"), "word", "count")
+
+    if lateness is not None:
+        return run_closed_windows(spark, closed_window_counts(words, "ts", ["word"], size, slide, lateness), out, rank)
+    return rank(_sliding_counts(spark, words, ["word"], size, slide, out))
 
 
 def hot_products(

@@ -208,3 +208,15 @@ def test_long_running_news_job_and_batch_form_agree(spark):
         live_rows = sorted(live_news.read_metric(spark, out, metric).collect())
         assert live_rows == sorted(live_news.batch_metric(hits, metric).collect())
         assert live_rows
+
+
+def test_hot_search_words_closed_windows(spark):
+    schema = "date string, ts timestamp, username string, keyword string, city string, platform string, version string"
+    rows = [("2026-03-01", T0, "u", w, "c", "p", "v") for w in ["b", "a", "a", "c", "d"]]
+    rows.append(("2026-03-01", T0 + dt.timedelta(minutes=5), "u", "z", "c", "p", "v"))
+    tables = tempfile.mkdtemp(prefix="words-closed-")
+    _append(spark, rows, schema, os.path.join(tables, "search_log.parquet"))
+    out = tempfile.mkdtemp(prefix="words-closed-out-")
+    top = live_shop.hot_search_words(spark, stream_table(spark, tables, "search_log"), out, lateness="0 seconds")
+    first = sorted((r.position, r.word, r["count"]) for r in top.collect() if r.window_start == T0)
+    assert first == [(1, "a", 2), (2, "b", 1), (3, "c", 1)]
