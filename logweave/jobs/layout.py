@@ -27,10 +27,17 @@ def tag_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
     """Merge the register's partitions into half as many (at least one) without a shuffle."""
     infos = read_table(spark, tables_dir, "student_infos")
-    target = n or max(1, infos.rdd.getNumPartitions() // 2)
+    target = n or max(1, _partitions(infos) // 2)
     return layout.compact(infos, target)
 
 
+def _partitions(df: DataFrame) -> int:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return 1
+
+
 def rebalance_partitions(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
     """Spread the news log evenly over more partitions (round robin) before heavy work."""
     hits = read_table(spark, tables_dir, "news_access")

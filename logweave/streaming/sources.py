@@ -12,9 +12,15 @@ from logweave.sources.tables import table_path
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        # No local JVM (a remote session): a directory lists files below it, a file lists itself.
+        listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+        return any(not r.path.rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]) for r in listed)
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = hpath.getFileSystem(conf)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 

@@ -27,9 +27,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    With a local Spark context whose checkpoint folder is unset, the work
+    root is used; a remote (Connect) session checkpoints where its server is
+    configured to.
+    """
+    try:
+        sc = df.sparkSession.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(work_root(df.sparkSession) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)
 
