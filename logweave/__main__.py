@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files logweave.zip -m logweave news.daily_page_uv /data/raw report_date=2026-03-29 --out /data/out/uv
+    spark-submit --py-files logweave.zip logweave/__main__.py news.daily_page_uv /data/raw report_date=2026-03-29 --out /data/out/uv
 
 The job is ``module.function`` from ``logweave.jobs``; ``key=value`` pairs
 become keyword arguments (numbers are parsed, lists are comma-separated
