@@ -52,14 +52,25 @@ def live_page_pv(
     """Views per page per window; with ``lateness``, windows close on a watermark and late views drop."""
     if lateness is None:
         return _live_metric(spark, tables_dir, "page_pv", window, out_dir=out_dir)
-    out = out_dir or fresh_dir(spark, "live-page-pv-closed")
+    return _closed_metric(spark, tables_dir, "page_pv", window, lateness, out_dir)
+
+
+def _closed_metric(spark, tables_dir, metric, window, lateness, out_dir) -> DataFrame:
+    out = out_dir or fresh_dir(spark, f"live-{metric}-closed")
     landing = _landing(spark, tables_dir, out)
-    return live_news.run_closed_page_pv(spark, landing, f"{out}/page_pv", window, lateness)
+    return live_news.run_closed_metric(spark, landing, metric, f"{out}/{metric}", window, lateness)
 
 
 def live_page_uv(
-    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    window: str = "5 seconds",
+    lateness: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
+    """Distinct viewers per page per window; with ``lateness``, two chained aggregates close on a watermark."""
+    if lateness is not None:
+        return _closed_metric(spark, tables_dir, "page_uv", window, lateness, out_dir)
     return _live_metric(spark, tables_dir, "page_uv", window, out_dir=out_dir)
 
 
@@ -70,8 +81,15 @@ def live_registrations(
 
 
 def live_bounces(
-    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    window: str = "5 seconds",
+    lateness: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
+    """Single-view visitors per window; with ``lateness``, two chained aggregates close on a watermark."""
+    if lateness is not None:
+        return _closed_metric(spark, tables_dir, "bounces", window, lateness, out_dir)
     return _live_metric(spark, tables_dir, "bounces", window, out_dir=out_dir)
 
 

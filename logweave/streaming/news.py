@@ -29,7 +29,12 @@ from pyspark.sql.types import (
 from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages
 from logweave.streaming.partials import partials_writer, read_partials, run_partials
 from logweave.streaming.runner import run_all_available_now, run_available_now, start_continuous
-from logweave.streaming.windows import closed_window_counts, run_closed_windows
+from logweave.streaming.windows import (
+    closed_window_bounces,
+    closed_window_counts,
+    closed_window_visitors,
+    run_closed_windows,
+)
 
 _HIT_TYPES = {
     "topic": StringType(), "partition": IntegerType(), "offset": LongType(), "date": DateType(),
@@ -238,15 +243,25 @@ def run_metric(
     return merge(read_partials(spark, partials, empty))
 
 
-def run_closed_page_pv(
-    spark: SparkSession, landing: str, out: str, size: str = "5 seconds", lateness: str = "1 minute"
+def run_closed_metric(
+    spark: SparkSession, landing: str, metric: str, out: str, size: str = "5 seconds", lateness: str = "1 minute"
 ) -> DataFrame:
-    """Page views per window kept in the state store; each window is written once it closes.
+    """Page PV, page UV or bounces with windows kept in the state store and closed on a watermark.
 
-    Views later than ``lateness`` behind the newest event are dropped.
+    Each closed window is written once; views later than ``lateness`` behind
+    the newest event are dropped.
     """
-    views = landed_hits(spark, landing).where(_views() & F.col("pageid").isNotNull())
-    windows = closed_window_counts(views, "ts", ["pageid"], size, None, lateness, "pv")
+    views = landed_hits(spark, landing).where(_views())
+    if metric == "page_pv":
+        windows = closed_window_counts(views.where(F.col("pageid").isNotNull()), "ts", ["pageid"], size, None,
+                                       lateness, "pv")
+    elif metric == "page_uv":
+        windows = closed_window_visitors(views.where(F.col("pageid").isNotNull()), "ts", "userid", ["pageid"], size,
+                                         lateness)
+    elif metric == "bounces":
+        windows = closed_window_bounces(views, "ts", "userid", size, lateness)
+    else:
+        raise ValueError(f"no closed-window form for {metric}")
     return run_closed_windows(spark, windows, out)
 
 

@@ -43,3 +43,27 @@ def run_closed_windows(
     except Exception:
         return spark.createDataFrame([], windows.schema)
     return back.drop("batch_id") if "batch_id" in back.columns else back
+
+
+def closed_window_visitors(
+    stream: DataFrame, time: str, user: str, keys: list[str], size: str, lateness: str, name: str = "uv"
+) -> DataFrame:
+    """Distinct users per (window, keys), anonymous (null) users counting as one, in append mode.
+
+    Two chained stateful aggregates: one row per (window, keys, user), then
+    a count per (window, keys); both close on the same watermark.
+    """
+    per_user = stream.withWatermark(time, lateness).groupBy(F.window(time, size).alias("w"), *keys, user).agg(
+        F.count(F.lit(1)).alias("_views")
+    )
+    counted = per_user.groupBy("w", *keys).agg(F.count(F.lit(1)).alias(name))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, name)
+
+
+def closed_window_bounces(stream: DataFrame, time: str, user: str, size: str, lateness: str) -> DataFrame:
+    """Users (anonymous as one) with exactly one row per window, in append mode."""
+    per_user = stream.withWatermark(time, lateness).groupBy(F.window(time, size).alias("w"), user).agg(
+        F.count(F.lit(1)).alias("_views")
+    )
+    counted = per_user.groupBy("w").agg(F.count_if(F.col("_views") == 1).alias("bounced"))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bounced")

@@ -220,3 +220,15 @@ def test_hot_search_words_closed_windows(spark):
     top = live_shop.hot_search_words(spark, stream_table(spark, tables, "search_log"), out, lateness="0 seconds")
     first = sorted((r.position, r.word, r["count"]) for r in top.collect() if r.window_start == T0)
     assert first == [(1, "a", 2), (2, "b", 1), (3, "c", 1)]
+
+
+def test_closed_window_visitors_and_bounces_match_the_partials_when_nothing_is_late(spark):
+    base = 1772366400000  # 2026-03-01 12:00:00 UTC in epoch ms
+    hits = [(base, 1, 10, "view"), (base + 1000, 1, 10, "view"), (base + 2000, "null", 10, "view"),
+            (base + 6000, 2, 10, "view"), (base + 600_000, 3, 11, "view")]
+    tables = tempfile.mkdtemp(prefix="bus-closed-")
+    _append(spark, _bus_rows(0, hits), BUS_RECORD_SCHEMA, os.path.join(tables, "news_feed.parquet"))
+    for job in (live.live_page_uv, live.live_bounces):
+        closed = sorted(job(spark, tables, lateness="0 seconds").collect())
+        merged = sorted(r for r in job(spark, tables).collect() if r.window_start < dt.datetime(2026, 3, 1, 12, 10))
+        assert closed == merged and closed, job.__name__
