@@ -1,6 +1,5 @@
 """Classic small inputs: the expected results follow from the rows themselves."""
 
-
 from logweave.operators import aggregates, joins, layout, ranking
 from logweave.plans.devices import secondary_sort
 from logweave.plans.text import document_lines, line_frequency
