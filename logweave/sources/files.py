@@ -44,8 +44,12 @@ def write_text_lines(df: DataFrame, line: str, path: str) -> str:
     return path
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+    """One row per line of the text files at ``path``, cut only at ``line_sep``.
+
+    Carriage returns stay part of a line (Spark's default would also cut at them).
+    """
+    return spark.read.option("lineSep", line_sep).text(path).withColumnRenamed("value", "line")
 
 
 def read_leaf(spark: SparkSession, root: str, values: Mapping[str, str], fmt: str = "parquet") -> DataFrame:

@@ -47,9 +47,11 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
-def stream_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row (column ``line``) per line of each new text file landing in ``folder``."""
-    reader = spark.readStream.format("text")
+def stream_text_files(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, line_sep: str = "\n"
+) -> DataFrame:
+    """One row (column ``line``) per line of each new text file landing in ``folder``, cut at ``line_sep``."""
+    reader = spark.readStream.format("text").option("lineSep", line_sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).withColumnRenamed("value", "line")

@@ -84,3 +84,12 @@ def test_replacing_never_drops_a_managed_table(spark):
     with pytest.raises(ValueError):
         replace_table(spark.range(1), "someone_elses_table", os.path.join(tempfile.mkdtemp(), "t"))
     assert spark.table("someone_elses_table").count() == 3
+
+
+def test_text_round_trip_keeps_carriage_returns(spark):
+    out = os.path.join(tempfile.mkdtemp(), "lines")
+    df = spark.createDataFrame([("x\r\t2",), ("plain\t1",)], "line string")
+    write_text_lines(df, "line", out)
+    from logweave.sources.files import read_text_lines
+
+    assert sorted(r.line for r in read_text_lines(spark, out).collect()) == ["plain\t1", "x\r\t2"]
