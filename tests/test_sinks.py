@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from logweave.jobs import members, news, students, text
 from logweave.sources.catalog import replace_partition
-from logweave.sources.files import read_leaf, write_json_lines, write_parquet, write_text_lines
+from logweave.sources.files import read_leaf, read_text_lines, write_json_lines, write_parquet, write_text_lines
 from tests.conftest import data_dir
 
 
@@ -90,6 +90,4 @@ def test_text_round_trip_keeps_carriage_returns(spark):
     out = os.path.join(tempfile.mkdtemp(), "lines")
     df = spark.createDataFrame([("x\r\t2",), ("plain\t1",)], "line string")
     write_text_lines(df, "line", out)
-    from logweave.sources.files import read_text_lines
-
     assert sorted(r.line for r in read_text_lines(spark, out).collect()) == ["plain\t1", "x\r\t2"]
