@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import operator
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +47,38 @@ def rebalance_partitions(spark: SparkSession, tables_dir: str, n: int | None = N
     return layout.rebalance(hits, target)
 
 
-def apply_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Views per section folded by a caller's reducer (here: addition) with map-side partials."""
+def _normalise_action(actions):
+    return actions.str.strip().str.lower()
+
+
+def _ids(hit_ids):
+    return [v for v in hit_ids if v is not None]
+
+
+def _rows_per_partition(batches):
+    yield pd.DataFrame({"rows": [sum(len(b) for b in batches)]})
+
+
+def apply_user_function(spark: SparkSession, tables_dir: str, form: str = "group") -> DataFrame:
+    """Caller functions over the news log, in each of the four forms.
+
+    * ``row``: a vectorised per-row function (action text trimmed and lower-cased);
+    * ``one_to_many``: each hit to its user and page ids, one row each;
+    * ``partition``: an iterator function per partition (rows per partition);
+    * ``group``: views per section folded by an associative reducer, with map-side partials.
+    """
     hits = read_table(spark, tables_dir, "news_access")
-    views = hits.where(F.col("action") == "view").select("section", F.lit(1).cast("bigint").alias("views"))
-    return custom.reduce_groups(views, ["section"], "views", operator.add, "bigint")
+    if form == "row":
+        return custom.map_values(hits, _normalise_action, "action", "string", "action_normalised")
+    if form == "one_to_many":
+        ids = hits.select(F.array("userid", "pageid").alias("ids"))
+        return custom.flat_map_rows(ids, _ids, "ids", "id", "bigint").select("id")
+    if form == "partition":
+        return custom.map_partitions(hits.select("action"), _rows_per_partition, "rows long")
+    if form == "group":
+        views = hits.where(F.col("action") == "view").select("section", F.lit(1).cast("bigint").alias("views"))
+        return custom.reduce_groups(views, ["section"], "views", operator.add, "bigint")
+    raise ValueError(f"unknown form {form}")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.

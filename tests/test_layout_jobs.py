@@ -39,3 +39,15 @@ def test_partition_tags_compaction_and_rebalancing(spark):
     sizes = [r["count"] for r in spread.groupBy("partition").count().collect()]
     assert len(sizes) == 4 and sum(sizes) == spark.read.parquet(os.path.join(folder, "news_access.parquet")).count()
     assert max(sizes) <= 1.2 * sum(sizes) / 4
+
+
+def test_user_function_forms_over_the_news_log(spark):
+    folder = data_dir("sf0.001")
+    hits = spark.read.parquet(os.path.join(folder, "news_access.parquet"))
+    rows = layout.apply_user_function(spark, folder, form="row")
+    assert rows.count() == hits.count()
+    assert rows.where("action_normalised <> lower(trim(action))").count() == 0
+    ids = layout.apply_user_function(spark, folder, form="one_to_many").count()
+    assert ids == hits.where("userid IS NOT NULL").count() + hits.where("pageid IS NOT NULL").count()
+    per_partition = layout.apply_user_function(spark, folder, form="partition")
+    assert per_partition.groupBy().sum("rows").first()[0] == hits.count()
