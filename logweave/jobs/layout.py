@@ -5,7 +5,6 @@ from __future__ import annotations
 import operator
 
 import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
