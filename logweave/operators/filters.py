@@ -37,13 +37,15 @@ def filter_in(df: DataFrame, column: str, values: Sequence) -> DataFrame:
 def allow_list_condition(params: Mapping[str, Sequence[str]]) -> Column:
     """AND of one ``isin`` per non-empty allow-list; empty lists constrain nothing.
 
-    A null value never matches a non-empty list.
+    Meant for ``where``: a null value makes its ``isin`` null, which a filter
+    treats as false, so null never matches a non-empty list.  The plain
+    ``isin`` terms are pushed down to the Parquet scan.
     """
     cond = F.lit(True)
     for column, allowed in params.items():
         allowed = list(allowed or [])
         if allowed:
-            cond = cond & F.coalesce(F.col(column).isin(allowed), F.lit(False))
+            cond = cond & F.col(column).isin(allowed)
     return cond
 
 

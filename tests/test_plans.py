@@ -29,3 +29,14 @@ def test_reports_evaluate_no_python(spark):
     for job in jobs:
         plan = plan_of(job(spark, folder))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+
+
+def test_allow_lists_reach_the_scan(spark):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = plan_of(search.search_filter_by_params(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "EqualTo(city,beijing)" in pushed and "In(version" in pushed
