@@ -166,7 +166,9 @@ def daily_report_rerun(
     hits = _hits(spark, tables_dir)
     if report_dates is None:
         last = latest_date(hits)
-        report_dates = [last - dt.timedelta(days=1), last, last - dt.timedelta(days=1)]
+        report_dates = [] if last is None else [last - dt.timedelta(days=1), last, last - dt.timedelta(days=1)]
+    if not report_dates:
+        return plan.page_pv(hits.limit(0))
     name = table or f"page_pv_report_{fresh_dir(spark, 'x').rsplit('-', 1)[-1]}"
     location = fresh_dir(spark, name)
     for day in report_dates:

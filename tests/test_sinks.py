@@ -91,3 +91,10 @@ def test_text_round_trip_keeps_carriage_returns(spark):
     df = spark.createDataFrame([("x\r\t2",), ("plain\t1",)], "line string")
     write_text_lines(df, "line", out)
     assert sorted(r.line for r in read_text_lines(spark, out).collect()) == ["plain\t1", "x\r\t2"]
+
+
+def test_rerun_of_an_empty_log_is_empty(spark):
+    folder = tempfile.mkdtemp()
+    schema = "date date, ts bigint, userid bigint, pageid bigint, section string, action string"
+    spark.createDataFrame([], schema).write.parquet(os.path.join(folder, "news_access.parquet"))
+    assert news.daily_report_rerun(spark, folder).count() == 0
