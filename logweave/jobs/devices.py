@@ -19,16 +19,17 @@ from logweave.workspace import fresh_dir
 TYPED_COLUMNS = device_log.ACCESS_LOG_SCHEMA.fieldNames()
 
 
-def land_device_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[str, dict]:
+def land_device_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
     """Parse the log, write typed rows and quarantined raw lines in one pass.
 
-    Returns the landing folder and the side totals observed during that same pass.
+    Returns the landing folder, the schema written and the side totals
+    observed during that same pass.
     """
     out = out_dir or fresh_dir(spark, "device-log")
     classified = device_log.classify_lines(read_table(spark, tables_dir, "device_log"))
     observed, obs = _observe(classified)
-    land_with_quarantine(observed, out, "valid", TYPED_COLUMNS, ["line"])
-    return out, obs.get
+    schema = land_with_quarantine(observed, out, "valid", TYPED_COLUMNS, ["line"])
+    return out, schema, obs.get
 
 
 def _observe(classified: DataFrame):
@@ -44,8 +45,8 @@ def _observe(classified: DataFrame):
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, _ = land_device_log(spark, tables_dir)
-    return read_landed(spark, out, "valid", TYPED_COLUMNS)
+    out, schema, _ = land_device_log(spark, tables_dir)
+    return read_landed(spark, out, "valid", TYPED_COLUMNS, schema)
 
 
 def device_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def device_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_side_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good, bad and blank line counts, observed while the typed rows are written."""
-    _, totals = land_device_log(spark, tables_dir)
+    _, _, totals = land_device_log(spark, tables_dir)
     names = ["total_lines", "valid_lines", "invalid_lines", "blank_lines"]
     row = [tuple(int(totals[n]) for n in names)]
     return spark.createDataFrame(row, ", ".join(f"{n} bigint" for n in names))

@@ -36,7 +36,7 @@ def members_partitioned_layout(
     out = out_dir or fresh_dir(spark, "members-layout")
     members = read_table(spark, tables_dir, "members")
     write_parquet(members, out, partition_by=["gender", "country"])
-    leaf = read_leaf(spark, out, {"gender": leaf_gender, "country": leaf_country})
+    leaf = read_leaf(spark, out, {"gender": leaf_gender, "country": leaf_country}, schema=members.schema)
     return leaf.select("name", "favorite_color", "favorite_numbers", "gender", "country")
 
 

@@ -109,8 +109,9 @@ def hourly_views_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_uv_rollup(spark: SparkSession, tables_dir: str, sketch_dir: str | None = None) -> DataFrame:
     """Store daily per-page visitor sketches, then roll them up over every stored day."""
     out = sketch_dir or fresh_dir(spark, "page-sketches")
-    plan.daily_page_sketches(_hits(spark, tables_dir)).write.mode("errorifexists").partitionBy("date").parquet(out)
-    return plan.page_uv_rollup(spark.read.parquet(out))
+    sketches = plan.daily_page_sketches(_hits(spark, tables_dir))
+    sketches.write.mode("errorifexists").partitionBy("date").parquet(out)
+    return plan.page_uv_rollup(spark.read.schema(sketches.schema).parquet(out))
 
 
 def news_offline_report(

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> str:
@@ -52,27 +54,45 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> Dat
     return spark.read.option("lineSep", line_sep).text(path).withColumnRenamed("value", "line")
 
 
-def read_leaf(spark: SparkSession, root: str, values: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
-    """Read one leaf folder of a partitioned layout with its partition columns recovered."""
+def read_leaf(
+    spark: SparkSession, root: str, values: Mapping[str, str], fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
+    """Read one leaf folder of a partitioned layout with its partition columns recovered.
+
+    With ``schema`` (data and partition columns), a leaf that was never
+    written reads as an empty frame instead of failing.
+    """
     leaf = "/".join(f"{k}={v}" for k, v in values.items())
-    return spark.read.format(fmt).option("basePath", root).load(f"{root.rstrip('/')}/{leaf}")
+    reader = spark.read.format(fmt).option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(f"{root.rstrip('/')}/{leaf}")
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def land_with_quarantine(classified: DataFrame, path: str, flag: str, keep: Sequence[str], raw: Sequence[str]) -> str:
+def land_with_quarantine(
+    classified: DataFrame, path: str, flag: str, keep: Sequence[str], raw: Sequence[str]
+) -> StructType:
     """Write typed rows and rejected rows in one pass, split by a ``status`` folder.
 
     ``status=valid`` holds the ``keep`` columns of rows whose ``flag`` is
     true; ``status=quarantine`` holds the ``raw`` columns of the rest.
+    Returns the schema written, for reading the landing back.
     """
     status = F.when(F.col(flag), F.lit("valid")).otherwise(F.lit("quarantine"))
     cols = list(dict.fromkeys([*keep, *raw]))
-    classified.select(*cols, status.alias("status")).write.mode("errorifexists").partitionBy("status").parquet(path)
-    return path
+    rows = classified.select(*cols, status.alias("status"))
+    rows.write.mode("errorifexists").partitionBy("status").parquet(path)
+    return rows.schema
 
 
-def read_landed(spark: SparkSession, path: str, status: str, columns: Sequence[str]) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, status: str, columns: Sequence[str], schema: StructType) -> DataFrame:
     """One side of a ``land_with_quarantine`` output (pruned to its status folder)."""
-    return spark.read.parquet(path).where(F.col("status") == status).select(*columns)
+    return spark.read.schema(schema).parquet(path).where(F.col("status") == status).select(*columns)
 
 
 def read_delimited(
