@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweave.jobs import live
@@ -232,3 +233,24 @@ def test_closed_window_visitors_and_bounces_match_the_partials_when_nothing_is_l
         closed = sorted(job(spark, tables, lateness="0 seconds").collect())
         merged = sorted(r for r in job(spark, tables).collect() if r.window_start < dt.datetime(2026, 3, 1, 12, 10))
         assert closed == merged and closed, job.__name__
+
+
+def test_one_file_per_micro_batch_equals_the_batch_form(spark):
+    schema = "ts timestamp, username string, product string, category string"
+    tables = tempfile.mkdtemp(prefix="replay-")
+    folder = os.path.join(tables, "product_hits.parquet")
+    for minute in range(3):  # three time-ordered files, each one micro-batch
+        t = T0 + dt.timedelta(minutes=minute, seconds=5)
+        rows = [(t, "u", f"p{i % 4}", "c") for i in range(minute + 3)] + [(t, "u", "q", "d")]
+        _append(spark, rows, schema, folder)
+    stream = stream_table(spark, tables, "product_hits", max_files_per_trigger=1)
+    streamed = live_shop.hot_products(spark, stream, tempfile.mkdtemp(prefix="replay-out-"))
+    hits = spark.read.parquet(folder).where("category IS NOT NULL")
+    w = F.window("ts", "60 seconds", "10 seconds")
+    counts = hits.groupBy(w.alias("w"), "category", "product").agg(F.count("*").alias("clicks"))
+    counts = counts.select(F.col("w.start").alias("window_start"), "category", "product", "clicks")
+    ranked = counts.withColumn("position", F.row_number().over(
+        Window.partitionBy("window_start", "category").orderBy(F.col("clicks").desc(), "product"))).where("position <= 3")
+    want = sorted((r.window_start, r.category, r.position, r.product, r.clicks) for r in ranked.collect())
+    got = sorted((r.window_start, r.category, r.position, r.product, r.clicks) for r in streamed.collect())
+    assert got == want and len(got) > 6
