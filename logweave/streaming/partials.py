@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from logweave.streaming.runner import run_available_now
 
@@ -36,12 +37,18 @@ def partials_writer(stream: DataFrame, reduce_batch: Reducer, path: str):
 
 def run_partials(stream: DataFrame, reduce_batch: Reducer, path: str, checkpoint: str, name: str | None = None) -> None:
     """Run ``stream`` to the end of its available input, writing partials below ``path``."""
-    run_available_now(stream.writeStream.foreachBatch(partial_writer(path, reduce_batch)), checkpoint, name)
+    run_available_now(partials_writer(stream, reduce_batch, path), checkpoint, name)
 
 
 def read_partials(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    """All partial rows written so far (with ``batch_id``); ``empty`` gives the shape when there are none."""
+    """All partial rows written so far, with ``batch_id``.
+
+    ``empty`` is a frame with the partials' columns; its schema is given to
+    the reader, so no footer of any batch is read to infer it, and a path
+    with no batch yet reads as empty.
+    """
+    schema = StructType(empty.schema.fields + [StructField("batch_id", IntegerType())])
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return empty.limit(0).selectExpr("*", "CAST(NULL AS INT) AS batch_id")
+        return spark.createDataFrame([], schema)
