@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,11 @@ def run_closed_windows(
 
         writer = windows.writeStream.outputMode("append").foreachBatch(write)
     run_available_now(writer, f"{out}/checkpoint")
+    shape = windows.schema if per_batch is None else per_batch(spark.createDataFrame([], windows.schema)).schema
     try:
-        back = spark.read.parquet(f"{out}/windows")
-    except Exception:
-        return spark.createDataFrame([], windows.schema)
-    return back.drop("batch_id") if "batch_id" in back.columns else back
+        return spark.read.schema(shape).parquet(f"{out}/windows")
+    except AnalysisException:
+        return spark.createDataFrame([], shape)
 
 
 def closed_window_visitors(
