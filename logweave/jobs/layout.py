@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 
 import pandas as pd
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def compact_partitions(spark: SparkSession, tables_dir: str, n: int | None = Non
 def _partitions(df: DataFrame) -> int:
     try:
         return df.rdd.getNumPartitions()
-    except Exception:
+    except (AttributeError, PySparkException):
         return 1
 
 

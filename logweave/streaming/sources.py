@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     try:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-    except Exception:
+    except (AttributeError, PySparkException):
         # No local JVM (a remote session): a directory lists files below it, a file lists itself.
         listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
         return any(not r.path.rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]) for r in listed)

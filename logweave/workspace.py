@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,7 +36,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     try:
         sc = df.sparkSession.sparkContext
-    except Exception:
+    except (AttributeError, PySparkException):
         sc = None
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(work_root(df.sparkSession) + "/rdd-checkpoints")
