@@ -65,22 +65,14 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_log.parse_lines(read_table(spark, tables_dir, "device_log"))
 
 
-def quarantine_device_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Write only the invalid lines (raw text) to a quarantine folder; returns its path."""
-    out = out_dir or fresh_dir(spark, "device-log-quarantine")
-    device_log.quarantined_lines(read_table(spark, tables_dir, "device_log")).write.mode("errorifexists").parquet(out)
-    return out
-
-
 def device_traffic_top(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` heaviest devices; invalid lines are set aside in a quarantine, not counted.
+    """The ``n`` heaviest devices over the landed typed rows; invalid lines sit in the quarantine.
 
-    The quarantine write reads the log once and writes only the bad lines;
-    the ranking parses the log again in its own plan, which at scale is
-    cheaper than rewriting and rereading every valid line.
+    The log is parsed once: the landing pass writes typed rows and bad lines
+    together, and the ranking reads the narrow typed columns back (measured
+    faster than parsing the raw lines a second time).
     """
-    quarantine_device_log(spark, tables_dir)
-    return plan.device_traffic_top(_parsed(spark, tables_dir), n)
+    return plan.device_traffic_top(_typed(spark, tables_dir), n)
 
 
 def device_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
