@@ -9,20 +9,24 @@ from logweave.sources.tables import read_table
 
 
 def ad_clicks_with_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ad click with its user's blacklist flag (null when unlisted)."""
     return plan.ad_clicks_with_flag(read_table(spark, tables_dir, "ad_clicks"), read_table(spark, tables_dir, "blacklist"))
 
 
 def billable_ad_clicks_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and advert: billable clicks and clicks stopped by the blacklist."""
     return plan.billable_ad_clicks_daily(
         read_table(spark, tables_dir, "ad_clicks"), read_table(spark, tables_dir, "blacklist")
     )
 
 
 def distinct_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ad click log without exact repeated rows."""
     return plan.distinct_ad_clicks(read_table(spark, tables_dir, "ad_clicks"))
 
 
 def frequent_ad_clickers(spark: SparkSession, tables_dir: str, min_clicks: int = 3) -> DataFrame:
+    """Users clicking one advert at least ``min_clicks`` times in a day."""
     return plan.frequent_ad_clickers(read_table(spark, tables_dir, "ad_clicks"), min_clicks)
 
 

@@ -50,6 +50,7 @@ def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the valid device log lines (bad lines go to quarantine)."""
     return _typed(spark, tables_dir)
 
 
@@ -76,30 +77,37 @@ def device_traffic_top(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
 
 
 def device_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, upload, download and first and last time per device."""
     return plan.device_totals(_parsed(spark, tables_dir))
 
 
 def device_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic per device with its rank in the day by upload."""
     return plan.device_daily_traffic(_parsed(spark, tables_dir))
 
 
 def traffic_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total upload and download of all valid lines."""
     return plan.traffic_total(_parsed(spark, tables_dir))
 
 
 def traffic_by_parameter(spark: SparkSession, tables_dir: str, factor: int = 3) -> DataFrame:
+    """Every line's traffic scaled by one shared factor (64-bit, overflow is an error)."""
     return plan.traffic_by_parameter(_parsed(spark, tables_dir), factor)
 
 
 def secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid line with its position by upload, then download, time and device."""
     return plan.secondary_sort(_parsed(spark, tables_dir))
 
 
 def top_k_upload(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k largest single upload values, duplicates kept."""
     return plan.top_k_upload(_parsed(spark, tables_dir), k)
 
 
 def first_n_lines(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The earliest n lines in a repeatable order."""
     return plan.first_n_lines(_parsed(spark, tables_dir), n)
 
 

@@ -14,10 +14,12 @@ from logweave.sources.tables import read_table
 
 
 def sample_hits_fraction(spark: SparkSession, tables_dir: str, p: float = 0.5, seed: int = 7) -> DataFrame:
+    """News hits each kept independently with probability p."""
     return sampling.sample_fraction(read_table(spark, tables_dir, "news_access"), p, seed)
 
 
 def sample_hits_n(spark: SparkSession, tables_dir: str, n: int = 3, seed: int = 7) -> DataFrame:
+    """Exactly n random news hits (or all, if fewer)."""
     return sampling.sample_n(read_table(spark, tables_dir, "news_access"), n, seed)
 
 

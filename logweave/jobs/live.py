@@ -77,6 +77,7 @@ def live_page_uv(
 def live_registrations(
     spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
 ) -> DataFrame:
+    """New registrations per tumbling window of event time."""
     return _live_metric(spark, tables_dir, "registrations", window, out_dir=out_dir)
 
 
@@ -96,18 +97,21 @@ def live_bounces(
 def live_section_pv(
     spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
 ) -> DataFrame:
+    """Views per news section per tumbling window (null section is a group)."""
     return _live_metric(spark, tables_dir, "section_pv", window, out_dir=out_dir)
 
 
 def live_hits_count(
     spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
 ) -> DataFrame:
+    """All valid hits and distinct action texts per window: the stream's heartbeat."""
     return _live_metric(spark, tables_dir, "hits_count", window, out_dir=out_dir)
 
 
 def approx_live_page_uv(
     spark: SparkSession, tables_dir: str, size: str = "1 hour", slide: str = "10 minutes", out_dir: str | None = None
 ) -> DataFrame:
+    """Estimated distinct viewers per page over sliding windows, from mergeable HLL sketches."""
     return _live_metric(spark, tables_dir, "approx_page_uv", size, slide, out_dir)
 
 
@@ -128,6 +132,7 @@ def news_live_report(
 def feed_word_count(
     spark: SparkSession, tables_dir: str, window: str = "2 seconds", out_dir: str | None = None
 ) -> DataFrame:
+    """Words of raw bus messages (empty tokens kept) per window of arrival time."""
     out = out_dir or fresh_dir(spark, "feed-words")
     return live_words.feed_word_count(spark, _bus(spark, tables_dir), out, window)
 
@@ -135,11 +140,13 @@ def feed_word_count(
 def live_word_count(
     spark: SparkSession, tables_dir: str, window: str = "1 second", out_dir: str | None = None
 ) -> DataFrame:
+    """Words of search keywords (empty tokens dropped) per tumbling window of event time."""
     searches = stream_table(spark, tables_dir, "search_log")
     return live_words.search_word_count(spark, searches, out_dir or fresh_dir(spark, "search-words"), window)
 
 
 def running_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word totals since the stream started, kept in the checkpointed state store."""
     docs = stream_table(spark, tables_dir, "documents")
     return live_words.running_word_count(spark, docs, out_dir or fresh_dir(spark, "running-words"))
 
@@ -156,6 +163,7 @@ def persisted_word_count(
 def hot_search_words(
     spark: SparkSession, tables_dir: str, lateness: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
+    """Top three search keywords per 60 s window sliding every 10 s."""
     searches = stream_table(spark, tables_dir, "search_log")
     return live_shop.hot_search_words(spark, searches, out_dir or fresh_dir(spark, "hot-words"), lateness=lateness)
 
@@ -163,11 +171,13 @@ def hot_search_words(
 def hot_products(
     spark: SparkSession, tables_dir: str, lateness: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
+    """Top three products per category per 60 s window sliding every 10 s."""
     hits = stream_table(spark, tables_dir, "product_hits")
     return live_shop.hot_products(spark, hits, out_dir or fresh_dir(spark, "hot-products"), lateness=lateness)
 
 
 def blacklist_filter(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ad clicks that may be billed, streamed against the static blacklist."""
     clicks = stream_table(spark, tables_dir, "ad_clicks")
     blacklist = read_table(spark, tables_dir, "blacklist")
     return live_ads.filter_clicks_stream(spark, clicks, blacklist, out_dir or fresh_dir(spark, "billable-clicks"))

@@ -13,6 +13,7 @@ from logweave.workspace import fresh_dir
 
 
 def members_in_countries(spark: SparkSession, tables_dir: str, countries: Sequence[str] | None = None) -> DataFrame:
+    """Members whose country code is in the given list."""
     return plan.members_in_countries(read_table(spark, tables_dir, "members"), countries)
 
 

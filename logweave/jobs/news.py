@@ -28,6 +28,7 @@ def _hits(spark: SparkSession, tables_dir: str, source_table: str | None = None)
 
 
 def yesterday() -> dt.date:
+    """The day before today (the default nightly report day)."""
     return dt.date.today() - dt.timedelta(days=1)
 
 
@@ -49,6 +50,7 @@ def _day(report_date, hits: DataFrame, nightly: bool):
 def daily_page_pv(
     spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
 ) -> DataFrame:
+    """Views per page on one report day (default: yesterday)."""
     hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=True)
     return plan.page_pv(plan.one_day(hits, day))
@@ -57,6 +59,7 @@ def daily_page_pv(
 def daily_page_uv(
     spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
 ) -> DataFrame:
+    """Distinct viewers per page on one report day, anonymous viewers counting as one."""
     hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=False)
     return plan.page_uv(plan.one_day(hits, day))
@@ -65,6 +68,7 @@ def daily_page_uv(
 def daily_section_pv(
     spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
 ) -> DataFrame:
+    """Views per section on one report day."""
     hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=False)
     return plan.section_pv(plan.one_day(hits, day))
@@ -73,6 +77,7 @@ def daily_section_pv(
 def daily_register_rate(
     spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
 ) -> DataFrame:
+    """Registrations per anonymous view on one report day."""
     hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=False)
     return plan.register_rate(plan.one_day(hits, day), day)
@@ -81,28 +86,34 @@ def daily_register_rate(
 def daily_bounce_rate(
     spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
 ) -> DataFrame:
+    """Single-view registered users per registered view on one report day."""
     hits = _hits(spark, tables_dir, source_table)
     day = _day(report_date, hits, nightly=False)
     return plan.bounce_rate(plan.one_day(hits, day), day)
 
 
 def news_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five daily news metrics for every logged day."""
     return plan.daily_metrics(_hits(spark, tables_dir))
 
 
 def top_pages_per_section(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The three most viewed pages of every day and section."""
     return plan.top_pages_per_section(_hits(spark, tables_dir), n)
 
 
 def approx_daily_page_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct viewers per page and day, from HLL sketches."""
     return plan.approx_page_uv(_hits(spark, tables_dir))
 
 
 def section_daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and distinct viewers per day and section."""
     return plan.section_daily_uv(_hits(spark, tables_dir))
 
 
 def hourly_views_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per UTC hour of day and section over the whole log."""
     return plan.hourly_views_profile(_hits(spark, tables_dir))
 
 

@@ -18,14 +18,17 @@ def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_filter_by_params(
     spark: SparkSession, tables_dir: str, params: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
+    """Search rows passing every non-empty per-column allow-list."""
     return plan.search_filter(_searches(spark, tables_dir), params)
 
 
 def keyword_daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches and exact distinct searchers per day and keyword."""
     return plan.keyword_daily_uv(_searches(spark, tables_dir))
 
 
 def approx_keyword_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct searchers per day and keyword, from HLL sketches."""
     return plan.approx_keyword_uv(_searches(spark, tables_dir))
 
 
@@ -42,6 +45,7 @@ def daily_top_keywords(
 
 
 def top_keywords_overall(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n most searched keywords of the whole log."""
     return plan.top_keywords_overall(_searches(spark, tables_dir), n)
 
 

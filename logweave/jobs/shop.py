@@ -19,30 +19,37 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def site_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users of the whole shop click log."""
     return plan.site_uv(_hits(spark, tables_dir))
 
 
 def category_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, distinct products and distinct users per category."""
     return plan.category_clicks(_hits(spark, tables_dir))
 
 
 def products_by_category_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product clicks listed category by category, busiest category first."""
     return plan.products_by_category_total(_hits(spark, tables_dir))
 
 
 def single_click_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with exactly one click on a UTC day, with that click's product."""
     return plan.single_click_users(_hits(spark, tables_dir))
 
 
 def top_values_per_category(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Each category's three largest sale revenues as one descending list."""
     return plan.top_values_per_category(_sales(spark, tables_dir), n)
 
 
 def number_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale numbered within its category by revenue, then product."""
     return plan.number_sales_rows(_sales(spark, tables_dir))
 
 
 def product_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, total and largest revenue per product and category."""
     return plan.product_revenue_totals(_sales(spark, tables_dir))
 
 
@@ -56,22 +63,27 @@ def top_sales_by_category(
 
 
 def user_activity_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, all clicked products and all clicked adverts, side by side."""
     return plan.user_activity_cogroup(_hits(spark, tables_dir), read_table(spark, tables_dir, "ad_clicks"))
 
 
 def searcher_product_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shop clicks by users who also searched in the app."""
     return plan.searcher_product_hits(_hits(spark, tables_dir), read_table(spark, tables_dir, "search_log"))
 
 
 def users_union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User names of shop clicks followed by those of searches, duplicates kept."""
     return plan.users_union_all(_hits(spark, tables_dir), read_table(spark, tables_dir, "search_log"))
 
 
 def users_intersect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users present in both the shop click log and the search log."""
     return plan.users_intersect(_hits(spark, tables_dir), read_table(spark, tables_dir, "search_log"))
 
 
 def category_section_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shop category paired with every news section."""
     return plan.category_section_pairs(_hits(spark, tables_dir), read_table(spark, tables_dir, "news_access"))
 
 

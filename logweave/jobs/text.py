@@ -16,26 +16,32 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of space-separated words over all lines of all documents."""
     return plan.word_count(_lines(spark, tables_dir))
 
 
 def sorted_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts with positions, most frequent first, ties by word."""
     return plan.sorted_word_count(_lines(spark, tables_dir))
 
 
 def line_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each distinct line, blank lines included."""
     return plan.line_frequency(_lines(spark, tables_dir))
 
 
 def character_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code points over all lines (line ends excluded) and the number of lines."""
     return plan.character_total(_lines(spark, tables_dir))
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line with its words in both split modes."""
     return plan.line_tokens(_lines(spark, tables_dir))
 
 
 def lines_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, lines, words and distinct words per document language."""
     return plan.lines_by_language(read_table(spark, tables_dir, "documents"))
 
 
