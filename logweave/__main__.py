@@ -41,6 +41,7 @@ def _params(pairs: list[str]) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="logweave", description="Run one logweave job.")
     parser.add_argument("job", help="module.function below logweave.jobs, e.g. text.word_count")
     parser.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet")

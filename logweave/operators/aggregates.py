@@ -19,14 +19,17 @@ def total(df: DataFrame, column: str, alias: str = "total") -> DataFrame:
 
 
 def row_count(df: DataFrame, alias: str = "count") -> DataFrame:
+    """One-row count of all rows."""
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str], alias: str = "count") -> DataFrame:
+    """Rows per key (64-bit counts)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
 def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
+    """Sum of ``value`` per key."""
     return df.groupBy(*keys).agg(F.sum(value).alias(alias or value))
 
 
@@ -53,6 +56,7 @@ def multi_aggregate(df: DataFrame, keys: Sequence[str], **exprs: Column) -> Data
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows with exact repeats removed (nulls equal to nulls)."""
     return df.distinct()
 
 

@@ -11,6 +11,7 @@ from logweave.functions.text import fields, tokens
 
 
 def project(df: DataFrame, *cols: str | Column) -> DataFrame:
+    """Keep the named columns or expressions."""
     return df.select(*cols)
 
 
@@ -20,6 +21,7 @@ def derive(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 
 
 def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
+    """Rows satisfying ``condition``."""
     return df.where(condition)
 
 

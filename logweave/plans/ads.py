@@ -41,6 +41,7 @@ def billable_ad_clicks_daily(clicks: DataFrame, blacklist: DataFrame) -> DataFra
 
 
 def distinct_ad_clicks(clicks: DataFrame) -> DataFrame:
+    """One row per distinct combination of the four click columns."""
     return clicks.select("ts", "date", "username", "ad_id").distinct()
 
 

@@ -42,6 +42,7 @@ def device_daily_traffic(parsed: DataFrame) -> DataFrame:
 
 
 def traffic_total(parsed: DataFrame) -> DataFrame:
+    """Total upload and download and the number of lines (sums are null with no lines)."""
     return parsed.agg(
         F.sum("up_traffic").alias("up"), F.sum("down_traffic").alias("down"), F.count(F.lit(1)).alias("lines")
     )

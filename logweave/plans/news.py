@@ -22,10 +22,12 @@ REGISTER = "register"
 
 
 def is_view() -> Column:
+    """A view: action exactly ``view`` (case and spaces count)."""
     return F.col("action") == F.lit(VIEW)
 
 
 def is_registration() -> Column:
+    """A registration: action exactly ``register``."""
     return F.col("action") == F.lit(REGISTER)
 
 

@@ -61,6 +61,7 @@ def daily_top_keywords(
 
 
 def top_keywords_overall(searches: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` keywords with most searches, ties by keyword, with positions."""
     counted = searches.where(F.col("keyword").isNotNull()).groupBy("keyword").agg(
         F.count(F.lit(1)).alias("searches")
     )

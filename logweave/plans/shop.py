@@ -58,6 +58,7 @@ def number_sales_rows(sales: DataFrame) -> DataFrame:
 
 
 def product_revenue_totals(sales: DataFrame) -> DataFrame:
+    """Sales, total revenue (null if all null) and largest sale per (category, product)."""
     return sales.groupBy("category", "product").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue"), F.max("revenue").alias("largest")
     )
@@ -81,10 +82,12 @@ def searcher_product_hits(hits: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def users_union_all(hits: DataFrame, searches: DataFrame) -> DataFrame:
+    """User names of shop clicks followed by those of searches, duplicates kept."""
     return union_all(hits.select("username"), searches.select("username"))
 
 
 def users_intersect(hits: DataFrame, searches: DataFrame) -> DataFrame:
+    """Distinct user names found in both logs."""
     return intersect(hits.select("username"), searches.select("username"))
 
 

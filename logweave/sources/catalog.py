@@ -11,6 +11,7 @@ from logweave.workspace import replace_table
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the session catalog knows table ``name``."""
     return spark.catalog.tableExists(name)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> str:
+    """Write Parquet (optionally partitioned); fails if ``path`` exists unless ``mode`` says otherwise."""
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

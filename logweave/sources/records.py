@@ -52,4 +52,5 @@ def as_record(df: DataFrame, record: type, alias: str = "record") -> DataFrame:
 
 
 def record_columns(record: type) -> list[Column]:
+    """The record's fields as columns, in declaration order."""
     return [F.col(f.name) for f in dataclasses.fields(record)]

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
