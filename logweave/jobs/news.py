@@ -125,6 +125,14 @@ def page_uv_rollup(spark: SparkSession, tables_dir: str, sketch_dir: str | None
     return plan.page_uv_rollup(spark.read.schema(sketches.schema).parquet(out))
 
 
+def news_hourly_rollup(spark: SparkSession, tables_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Store hourly per-section visitor sketches, then roll the hours up to daily section views and visitors."""
+    out = sketch_dir or fresh_dir(spark, "hourly-section-sketches")
+    sketches = plan.hourly_section_sketches(_hits(spark, tables_dir))
+    sketches.write.mode("errorifexists").partitionBy("date").parquet(out)
+    return plan.daily_section_rollup(spark.read.schema(sketches.schema).parquet(out))
+
+
 def news_offline_report(
     spark: SparkSession,
     tables_dir: str,

@@ -211,3 +211,22 @@ def page_uv_rollup(sketches: DataFrame) -> DataFrame:
         F.max("anonymous").alias("_a"),
     )
     return rolled.select("pageid", "days", "pv", (F.hll_sketch_estimate("_s") + F.col("_a")).alias("uv_estimate"))
+
+
+def hourly_section_sketches(hits: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per (logged date, event hour, section): views, an HLL sketch of known viewers and an anonymous flag."""
+    views = hits.where(is_view())
+    hour = F.timestamp_millis(F.floor(F.col("ts") / 3_600_000) * 3_600_000).alias("hour")
+    return views.groupBy("date", hour, "section").agg(
+        F.count(F.lit(1)).alias("pv"),
+        F.hll_sketch_agg("userid", lg_config_k).alias("sketch"),
+        F.max(F.when(F.col("userid").isNull(), 1).otherwise(0)).alias("anonymous"),
+    )
+
+
+def daily_section_rollup(sketches: DataFrame) -> DataFrame:
+    """Hourly section sketches merged to (date, section): views and estimated distinct viewers."""
+    rolled = sketches.groupBy("date", "section").agg(
+        F.sum("pv").cast("bigint").alias("pv"), F.hll_union_agg("sketch").alias("_s"), F.max("anonymous").alias("_a")
+    )
+    return rolled.select("date", "section", "pv", (F.hll_sketch_estimate("_s") + F.col("_a")).alias("uv_estimate"))

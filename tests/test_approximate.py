@@ -64,3 +64,12 @@ def test_page_uv_rollup_from_daily_sketches(spark):
     rows = exact.join(news.page_uv_rollup(spark, folder), "pageid", "full").collect()
     assert all(r.d == r.days and r.n == r.pv for r in rows)
     _check([(r.uv, r.uv_estimate) for r in rows], small_limit=100)
+
+
+def test_hourly_sketches_roll_up_to_daily_sections(spark):
+    folder = data_dir("sf0.01")
+    exact = news.section_daily_uv(spark, folder).collect()
+    rolled = {(r.date, r.section): (r.pv, r.uv_estimate) for r in news.news_hourly_rollup(spark, folder).collect()}
+    assert set(rolled) == {(r.date, r.section) for r in exact}  # null section is a group of its own
+    assert all(rolled[(r.date, r.section)][0] == r.pv for r in exact)
+    _check([(r.uv, rolled[(r.date, r.section)][1]) for r in exact], small_limit=100)
