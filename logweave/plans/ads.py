@@ -51,3 +51,14 @@ def frequent_ad_clickers(clicks: DataFrame, min_clicks: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("clicks")
     )
     return counted.where(F.col("clicks") >= min_clicks)
+
+
+def ad_click_bursts(clicks: DataFrame, window: str = "1 minute", min_clicks: int = 2) -> DataFrame:
+    """(window, user, advert) with at least ``min_clicks`` clicks inside one tumbling window of event time."""
+    counted = clicks.where(F.col("username").isNotNull()).groupBy(
+        F.window("ts", window).alias("w"), "username", "ad_id"
+    ).agg(F.count(F.lit(1)).alias("clicks"))
+    bursts = counted.where(F.col("clicks") >= min_clicks)
+    return bursts.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "username", "ad_id", "clicks"
+    )
