@@ -124,6 +124,12 @@ def passes(policy: str, failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def keep_passing(df: DataFrame, policy: str, text: str = "text") -> DataFrame:
+    """The rows of ``df``, unchanged, whose text fails no rule of ``policy``."""
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.col(text).alias("_text"))
+    return ledger(rows, "_text").where(passes(policy)).select("_row.*")
+
+
 def ablation(entries: DataFrame, policy: str, failures: str = "failures") -> DataFrame:
     """For each rule of ``policy``: texts that fail it, and those that would pass without it.
 

@@ -149,8 +149,8 @@ def randomness(value: Column) -> Column:
     return found
 
 
-def find_secrets(df: DataFrame, text: str = "text", false_share: float = 0.01) -> DataFrame:
-    """Add ``secrets``: spans (start, end, kind, value) by start, then kind in the order of KINDS.
+def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets", false_share: float = 0.01) -> DataFrame:
+    """Add column ``output``: spans (start, end, kind, value) by start, then kind in the order of KINDS.
 
     Positions count code points, ends are exclusive.  A null or empty text
     has none.  Random strings that a known form already covers are not listed
@@ -170,7 +170,7 @@ def find_secrets(df: DataFrame, text: str = "text", false_share: float = 0.01) -
         random = F.filter(tested, lambda t: (t["surprise"] >= least) & apart(t["span"]))
         return F.array_sort(F.concat(base, F.transform(random, lambda t: t["span"])), by_start)
 
-    return df.withColumn("secrets", let(known, fresh))
+    return df.withColumn(output, let(known, fresh))
 
 
 def by_start(a: Column, b: Column) -> Column:
@@ -202,7 +202,7 @@ def spans_text(spans: Column) -> Column:
 
 def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; overlapping ones become a single mask.  Nulls stay null."""
-    found = find_secrets(df.withColumn("_text", F.col(text)), "_text")
+    found = find_secrets(df.withColumn("_text", F.col(text)), "_text", "_secrets")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
     content = F.col("_text")
 
@@ -212,8 +212,8 @@ def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> D
         done = F.when(overlaps, state["done"]).otherwise(F.concat(state["done"], between, F.lit(mask)))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), done.alias("done"))
 
-    masked = F.aggregate("secrets", start, step, lambda s: F.concat(s["done"], F.substr(content, s["at"] + 1)))
-    changed = found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(content))
+    masked = F.aggregate("_secrets", start, step, lambda s: F.concat(s["done"], F.substr(content, s["at"] + 1)))
+    changed = found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(content))
     return changed.select(*df.columns)
 
 

@@ -8,7 +8,7 @@ import random
 import re
 import string
 
-from logweave.llm import secrets
+from logweave.llm import secret_scan as secrets
 from tests.conftest import data_dir
 
 FORMS = [
