@@ -18,12 +18,15 @@ def _col(c: Column | str) -> Column:
 def rate_half_up(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
     """``numerator / denominator`` rounded half up to ``places`` decimals; null on zero.
 
-    The division is done in decimal arithmetic, so 29/200 gives 0.15 (a
-    binary double would round to 0.14).
+    Both are counts, not negative.  The only rounding is a whole-number
+    division, so 29/200 gives 0.15 and 1449999/10000000 gives 0.14.
     """
-    num = _col(numerator).cast("decimal(38,0)")
-    den = _col(denominator).cast("decimal(38,0)")
-    return F.round(F.try_divide(num, F.when(den != 0, den)), places).cast("double")
+    num = _col(numerator).cast("decimal(19,0)") * 2 * 10**places
+    den = _col(denominator).cast("decimal(19,0)")
+    doubled = F.when(den != 0, den * 2)
+    raised = num + den
+    steps = (raised - raised % doubled) / doubled
+    return steps.cast("double") / 10**places
 
 
 def null_word(s: Column | str) -> Column:
@@ -45,8 +48,8 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def utc_day_of_millis(ms: Column | str) -> Column:
-    """UTC calendar day of an epoch-millisecond count."""
-    return F.date_from_unix_date(F.floor(_col(ms) / _MILLIS_PER_DAY).cast("int"))
+    """UTC calendar day of an epoch-millisecond count; null beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(_col(ms) / _MILLIS_PER_DAY).try_cast("int"))
 
 
 def report_date(as_of: str | _dt.date | None = None) -> Column:

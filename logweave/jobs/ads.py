@@ -30,9 +30,9 @@ def frequent_ad_clickers(spark: SparkSession, tables_dir: str, min_clicks: int =
     return plan.frequent_ad_clickers(read_table(spark, tables_dir, "ad_clicks"), min_clicks)
 
 
-def ad_click_bursts(spark: SparkSession, tables_dir: str, window: str = "1 minute", min_clicks: int = 2) -> DataFrame:
-    """Users clicking one advert at least ``min_clicks`` times within one minute (double clicks and bursts)."""
-    return plan.ad_click_bursts(read_table(spark, tables_dir, "ad_clicks"), window, min_clicks)
+def ad_click_bursts(spark: SparkSession, tables_dir: str, seconds: int = 60, min_clicks: int = 2) -> DataFrame:
+    """Users clicking one advert at least ``min_clicks`` times within ``seconds`` (double clicks and bursts)."""
+    return plan.ad_click_bursts(read_table(spark, tables_dir, "ad_clicks"), seconds, min_clicks)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
@@ -64,9 +64,10 @@ WHERE username IS NOT NULL GROUP BY date, username, ad_id HAVING count(*) >= 3
 """
 
 AD_CLICK_BURSTS_SQL = """
-SELECT time_bucket(INTERVAL '1 minute', timezone('UTC', ts)) AS window_start,
-       time_bucket(INTERVAL '1 minute', timezone('UTC', ts)) + INTERVAL '1 minute' AS window_end,
-       username, ad_id, count(*) AS clicks
-FROM ad_clicks WHERE username IS NOT NULL
-GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+WITH counted AS (
+  SELECT username, ad_id, timezone('UTC', min(ts) OVER recent) AS first_click, timezone('UTC', ts) AS last_click,
+         count(*) OVER recent AS clicks
+  FROM ad_clicks WHERE username IS NOT NULL
+  WINDOW recent AS (PARTITION BY username, ad_id ORDER BY epoch_us(ts) RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW))
+SELECT DISTINCT * FROM counted WHERE clicks >= 2
 """

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.operators.joins import bounded_broadcast
 from logweave.workspace import checkpoint
 
 
@@ -92,7 +93,7 @@ def number_rows(
     cond = [F.col("_part") == F.col("_fpart")] + [
         F.col(g).eqNullSafe(F.col(f"_g_{i}")) for i, g in enumerate(group_by)
     ]
-    out = seq.join(firsts, cond, "inner")
+    out = seq.join(bounded_broadcast(checkpoint(firsts)), cond, "inner")
     out = out.withColumn(name, F.col("_rid") - F.col("_first") + F.col("_before") + 1)
     return out.select(*df.columns, name)
 

@@ -6,7 +6,7 @@ and spaces count) with ``blocked = true``; false or null flags never block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.joins import anti_join_flagged, bounded_broadcast
@@ -53,12 +53,16 @@ def frequent_ad_clickers(clicks: DataFrame, min_clicks: int = 3) -> DataFrame:
     return counted.where(F.col("clicks") >= min_clicks)
 
 
-def ad_click_bursts(clicks: DataFrame, window: str = "1 minute", min_clicks: int = 2) -> DataFrame:
-    """(window, user, advert) with at least ``min_clicks`` clicks inside one tumbling window of event time."""
-    counted = clicks.where(F.col("username").isNotNull()).groupBy(
-        F.window("ts", window).alias("w"), "username", "ad_id"
-    ).agg(F.count(F.lit(1)).alias("clicks"))
-    bursts = counted.where(F.col("clicks") >= min_clicks)
-    return bursts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "username", "ad_id", "clicks"
+def ad_click_bursts(clicks: DataFrame, seconds: int = 60, min_clicks: int = 2) -> DataFrame:
+    """Every (user, advert, time) at which a user's clicks on one advert reach ``min_clicks`` within ``seconds``.
+
+    The clicks are counted back from each click's own time, so a burst may
+    cross a full minute.  ``first_click`` is the earliest one counted.
+    """
+    micros = F.unix_micros("ts")
+    recent = Window.partitionBy("username", "ad_id").orderBy(micros).rangeBetween(1 - seconds * 1_000_000, 0)
+    counted = clicks.where(F.col("username").isNotNull()).select(
+        "username", "ad_id", F.min("ts").over(recent).alias("first_click"), F.col("ts").alias("last_click"),
+        F.count(F.lit(1)).over(recent).alias("clicks"),
     )
+    return counted.where(F.col("clicks") >= min_clicks).distinct()

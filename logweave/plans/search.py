@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.filters import filter_by_params
-from logweave.operators.ranking import number_rows, top_k, top_n_per_group
+from logweave.operators.ranking import top_k, top_n_per_group
 
 #: Default allow-lists of the daily top keyword report.
 DEFAULT_SEARCH_PARAMS: dict[str, list[str]] = {
@@ -48,9 +48,10 @@ def daily_top_keywords(
     passing = search_filter(searches, params).where(F.col("keyword").isNotNull())
     uv = passing.groupBy("date", "keyword").agg(F.count_distinct("username").alias("uv"))
     kept = top_n_per_group(uv, ["date"], [F.col("uv").desc(), F.col("keyword").asc()], n)
-    days = kept.groupBy("date").agg(F.sum("uv").alias("day_total"))
-    days = number_rows(days, [], [F.col("day_total").desc(), F.col("date").asc()], "day_rank")
-    return kept.join(days, "date").select(
+    # At most n rows a day are left, few enough to rank the days in one task.
+    totals = kept.withColumn("day_total", F.sum("uv").over(Window.partitionBy("date")))
+    by_total = Window.orderBy(F.col("day_total").desc(), F.col("date").asc())
+    return totals.withColumn("day_rank", F.dense_rank().over(by_total)).select(
         "date",
         "keyword",
         "uv",

@@ -9,6 +9,7 @@ from logweave.functions.values import utc_day
 from logweave.operators.joins import bounded_broadcast, cogroup, semi_join
 from logweave.operators.ranking import number_rows, sort_by_group_total, top_n_per_group, top_values_per_group
 from logweave.operators.sets import intersect, union_all
+from logweave.workspace import checkpoint
 
 
 def site_uv(hits: DataFrame) -> DataFrame:
@@ -30,6 +31,7 @@ def products_by_category_total(hits: DataFrame) -> DataFrame:
     clicks = hits.where(F.col("category").isNotNull()).groupBy("category", "product").agg(
         F.count(F.lit(1)).alias("clicks")
     )
+    clicks = checkpoint(clicks)
     with_totals = sort_by_group_total(clicks, ["category"], "clicks", "category_total", "category_rank")
     ranked = number_rows(with_totals, ["category"], [F.col("clicks").desc(), F.col("product").asc()], "position")
     return ranked.select(
@@ -91,15 +93,12 @@ def users_intersect(hits: DataFrame, searches: DataFrame) -> DataFrame:
     return intersect(hits.select("username"), searches.select("username"))
 
 
-def category_section_pairs(hits: DataFrame, news: DataFrame, max_sections: int = 10_000) -> DataFrame:
+def category_section_pairs(hits: DataFrame, news: DataFrame) -> DataFrame:
     """Grid of every distinct shop category with every distinct news section.
 
-    The section side is deduplicated and proven small before it is
-    broadcast; the category side is never broadcast or collected.
+    Both sides are deduplicated first.  The sections are stored once and
+    broadcast if they are few; otherwise Spark pairs the partitions.
     """
     categories = hits.where(F.col("category").isNotNull()).select("category").distinct()
     sections = news.where(F.col("section").isNotNull()).select("section").distinct()
-    small = bounded_broadcast(sections, max_sections)
-    if small is sections:
-        raise ValueError(f"more than {max_sections} distinct sections; refusing an unbounded grid")
-    return categories.crossJoin(small)
+    return categories.crossJoin(bounded_broadcast(checkpoint(sections), 10_000))

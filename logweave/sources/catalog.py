@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def replace_partition(df: DataFrame, name: str, location: str, column: str, valu
     spark = df.sparkSession
     if not table_exists(spark, name):
         spark.sql(f"CREATE TABLE {name} ({_ddl(df)}) USING parquet PARTITIONED BY ({column}) LOCATION '{location}'")
-    view = f"_rows_for_{name}"
+    view = f"_rows_{uuid.uuid4().hex}"
     data_cols = [c for c in spark.table(name).columns if c != column]
     df.select(*data_cols).createOrReplaceTempView(view)
     spark.sql(

@@ -39,6 +39,9 @@ BUS_RECORD_SCHEMA = StructType(
 #: Columns of one landed, valid news hit.
 NEWS_HIT_COLUMNS = ["topic", "partition", "offset", "date", "ts", "userid", "pageid", "section", "action"]
 
+#: Timestamps are 64-bit microseconds; later times, and earlier ones before 1970, can't be stored with a window around them.
+LAST_MILLIS = 9_223_000_000_000_000
+
 _INT = r"\A-?[0-9]+\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -61,7 +64,8 @@ def classify_messages(records: DataFrame) -> DataFrame:
     )
     f = [F.col(f"_f{i}") for i in range(6)]
     date = F.when(f[0].rlike(_DATE), F.try_to_date(f[0], "yyyy-MM-dd"))
-    ts = F.when(f[1].rlike(_INT), f[1].try_cast("bigint"))
+    millis = F.when(f[1].rlike(_INT), f[1].try_cast("bigint"))
+    ts = F.when(millis.between(-LAST_MILLIS, LAST_MILLIS), millis)
 
     def id_field(c: Column) -> tuple[Column, Column]:
         number = F.when(c.rlike(_INT), c.try_cast("bigint"))

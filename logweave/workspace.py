@@ -45,19 +45,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def replace_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> None:
-    """Drop catalog table ``name`` and recreate it from ``df`` at ``location``.
+    """Write ``df`` to ``location`` and make it the content of catalog table ``name``.
 
-    Tables get an explicit location so that they do not depend on a managed
-    warehouse layout and a rerun never collides with an old folder.  Only
-    such external tables are dropped (which deletes no files); a managed
-    table of the same name is left alone and reported as an error.
+    The rows are written before the old table is touched, so a failed run
+    leaves that as it was.  Only external tables are replaced (which deletes
+    no files); a managed table of the same name is left alone and reported as
+    an error.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"table {name} is a managed table; not dropping it")
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"table {name} is a managed table; not dropping it")
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(location)
+    if exists:
         spark.sql(f"DROP TABLE {name}")
-    writer = df.write.format("parquet").option("path", location)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{location}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+        spark.catalog.recoverPartitions(name)
