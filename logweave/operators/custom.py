@@ -11,33 +11,56 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
+
+
+#: Whole numbers keep their type beside nulls; plain pandas would turn them into floats.
+_WHOLE = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
+
+
+def _with_pandas(fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: StructType):
+    """``fn`` over pandas frames as a function over Arrow batches, exact for whole numbers with nulls."""
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in fn(b.to_pandas(types_mapper=_WHOLE.get) for b in batches):
+            yield pa.RecordBatch.from_pandas(frame, schema=arrow, preserve_index=False)
+
+    return run
 
 
 def map_values(df: DataFrame, fn: Callable[[pd.Series], pd.Series], column: str, return_type: str,
                alias: str | None = None) -> DataFrame:
     """Apply a vectorised per-row function to ``column``."""
-    udf = F.pandas_udf(fn, return_type)
-    return df.withColumn(alias or column, udf(F.col(column)))
+    result = to_arrow_type(DataType.fromDDL(return_type))
+
+    def apply(values):
+        return pa.Array.from_pandas(fn(values.to_pandas(types_mapper=_WHOLE.get)), type=result)
+
+    apply.__annotations__ = {"values": pa.Array, "return": pa.Array}
+    return df.withColumn(alias or column, F.arrow_udf(apply, return_type)(F.col(column)))
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[object], Iterable], column: str, alias: str, value_type: str) -> DataFrame:
-    """Apply a one-to-many function to ``column``; each result element becomes a row."""
+    """Apply a one-to-many function to ``column``; each result element becomes a row, null ones too."""
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = pdf.assign(**{alias: pdf[column].map(lambda v: list(fn(v)))}).explode(alias)
-            yield out[out[alias].notna()]
+            out = pdf.assign(**{alias: pd.Series([list(fn(v)) for v in pdf[column]], index=pdf.index, dtype=object)})
+            yield out[out[alias].map(len) > 0].explode(alias)
 
-    return df.mapInPandas(expand, _ddl(df.schema.fields) + f", `{alias}` {value_type}")
+    return map_partitions(df, expand, _ddl(df.schema.fields) + f", `{alias}` {value_type}")
 
 
 def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                    schema: StructType | str) -> DataFrame:
     """Apply an iterator-of-batches function to each partition."""
-    return df.mapInPandas(fn, schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return df.mapInArrow(_with_pandas(fn, schema), schema)
 
 
 def reduce_groups(
@@ -62,11 +85,11 @@ def reduce_groups(
         parts = [pdf.groupby(keys, dropna=False, sort=False)[value].agg(fold).reset_index() for pdf in batches]
         if parts:
             merged = pd.concat(parts, ignore_index=True)
-            yield merged.groupby(keys, dropna=False, sort=False)[value].agg(fold).reset_index().infer_objects()
+            yield merged.groupby(keys, dropna=False, sort=False)[value].agg(fold).reset_index()
 
     schema = _ddl([df.schema[k] for k in keys]) + f", `{value}` {value_type}"
-    partials = df.select(*keys, value).mapInPandas(fold_partition, schema)
-    return partials.repartition(*keys).mapInPandas(fold_partition, schema)
+    partials = map_partitions(df.select(*keys, value), fold_partition, schema)
+    return map_partitions(partials.repartition(*keys), fold_partition, schema)
 
 
 def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],

@@ -1,9 +1,9 @@
 """Live news-site metrics from message-bus records.
 
 ``land_news_feed`` is the only reader of the bus.  It drops redelivered
-records (same topic, partition and offset) within a watermark on the broker
-time, validates every message, and appends valid hits and quarantined raw
-messages to one exactly-once file sink partitioned by ``status``.  Each live
+records (same topic, partition and offset), validates every message, and
+writes valid hits and quarantined raw messages to one folder per micro-batch,
+partitioned by ``status``.  A message lands however late it comes.  Each live
 metric then streams the landed valid hits with its own checkpoint and
 writes per-micro-batch partials (see ``partials``), so every hit counts in
 its event-time window however late it arrives.
@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
     BinaryType,
     DateType,
@@ -26,7 +27,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages
+from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages, once_only
 from logweave.streaming.partials import partials_writer, read_partials, run_partials
 from logweave.streaming.runner import run_all_available_now, run_available_now, start_continuous
 from logweave.streaming.windows import (
@@ -45,15 +46,13 @@ _HIT_TYPES = {
 #: Schema of the landing written by ``land_news_feed``.
 LANDED_SCHEMA = StructType(
     [StructField(c, _HIT_TYPES[c]) for c in NEWS_HIT_COLUMNS]
-    + [StructField("value", BinaryType()), StructField("status", StringType())]
+    + [StructField("value", BinaryType()), StructField("batch_id", IntegerType()), StructField("status", StringType())]
 )
 
-METRIC_NAMES = ("page_pv", "page_uv", "registrations", "bounces", "section_pv")
-
+#: What tells one bus message from another; a redelivery has the same.
+MESSAGE_KEY = ["topic", "partition", "offset"]
 
-def once_only_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redeliveries of a record, keeping dedup state only for ``delay`` of broker time."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+METRIC_NAMES = ("page_pv", "page_uv", "registrations", "bounces", "section_pv")
 
 
 def landing_rows(records: DataFrame) -> DataFrame:
@@ -66,11 +65,46 @@ def landing_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def land_news_feed(records: DataFrame, out: str, checkpoint: str, delay: str = "1 hour") -> str:
+def _already_landed(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Keys landed by earlier micro-batches, from the offset ranges that ``batch`` touches."""
+    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+    touched = F.lit(False)
+    for s in spans:
+        offsets = F.col("offset").between(s.low, s.high)
+        touched = touched | ((F.col("topic") == s.topic) & (F.col("partition") == s.partition) & offsets)
+    landed = batch.sparkSession.read.schema(LANDED_SCHEMA).parquet(out)
+    return landed.where((F.col("batch_id") < batch_id) & touched).select(*MESSAGE_KEY)
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+
+def ingest_writer(records: DataFrame, out: str) -> DataStreamWriter:
+    """The ingest query: every message lands once, in its micro-batch's own folder below ``out``.
+
+    Redeliveries are found in the landing itself, within the offsets that a
+    micro-batch touches, so no message is too late and no state grows.  A
+    micro-batch that is run again after its folder was finished is skipped.
+    """
+    spark = records.sparkSession
+    nothing = spark.createDataFrame([], LANDED_SCHEMA).drop("batch_id")
+    nothing.write.mode("ignore").partitionBy("status").parquet(f"{out}/batch_id=-1")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{out}/batch_id={batch_id}"
+        if not _is_complete(batch.sparkSession, folder):
+            new = once_only(batch).join(_already_landed(batch, out, batch_id), MESSAGE_KEY, "left_anti")
+            landing_rows(new).write.mode("overwrite").partitionBy("status").parquet(folder)
+
+    return records.writeStream.foreachBatch(land)
+
+
+def land_news_feed(records: DataFrame, out: str, checkpoint: str) -> str:
     """Run the ingest to the end of the available records; returns the landing folder."""
-    rows = landing_rows(once_only_stream(records, delay))
-    writer = rows.writeStream.format("parquet").option("path", out).partitionBy("status").outputMode("append")
-    run_available_now(writer, checkpoint, None)
+    run_available_now(ingest_writer(records, out), checkpoint, None)
     return out
 
 
@@ -206,7 +240,6 @@ def start_live_news(
     out: str,
     interval: str = "5 seconds",
     size: str = "5 seconds",
-    delay: str = "1 hour",
     metrics: tuple[str, ...] = METRIC_NAMES,
 ) -> list:
     """Start the long-running live news job: the bus ingest plus one query per metric.
@@ -215,9 +248,7 @@ def start_live_news(
     checkpoint below ``out``; read a metric at any time with
     ``read_metric(spark, out, metric, size)``.  Returns the running queries.
     """
-    rows = landing_rows(once_only_stream(records, delay))
-    ingest = rows.writeStream.format("parquet").option("path", f"{out}/landing").partitionBy("status")
-    queries = [start_continuous(ingest.outputMode("append"), f"{out}/ingest-checkpoint", interval)]
+    queries = [start_continuous(ingest_writer(records, f"{out}/landing"), f"{out}/ingest-checkpoint", interval)]
     for m in metrics:
         part, _ = METRICS[m](size, None)
         writer = partials_writer(landed_hits(spark, f"{out}/landing"), part, f"{out}/{m}/partials")
