@@ -7,8 +7,6 @@ processes only input that arrived since.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.sources.news_feed import BUS_RECORD_SCHEMA
@@ -151,13 +149,10 @@ def running_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None
     return live_words.running_word_count(spark, docs, out_dir or fresh_dir(spark, "running-words"))
 
 
-def persisted_word_count(
-    spark: SparkSession, tables_dir: str, url: str | None = None, out_dir: str | None = None
-) -> DataFrame:
-    """Snapshots of running word counts appended to a database table (default: an embedded in-memory one)."""
+def persisted_word_count(spark: SparkSession, tables_dir: str, url: str, out_dir: str | None = None) -> DataFrame:
+    """Snapshots of running word counts appended to a table of the database at ``url``, which all executors reach."""
     docs = stream_table(spark, tables_dir, "documents")
-    db = url or f"jdbc:derby:memory:wordcount_{uuid.uuid4().hex[:8]};create=true"
-    return live_words.persisted_word_count(spark, docs, out_dir or fresh_dir(spark, "persisted-words"), db)
+    return live_words.persisted_word_count(spark, docs, out_dir or fresh_dir(spark, "persisted-words"), url)
 
 
 def hot_search_words(
@@ -168,6 +163,12 @@ def hot_search_words(
     return live_shop.hot_search_words(spark, searches, out_dir or fresh_dir(spark, "hot-words"), lateness=lateness)
 
 
+def search_word_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Searches of every keyword per 60 s window sliding every 10 s, for readers who need more than the top three."""
+    searches = stream_table(spark, tables_dir, "search_log")
+    return live_shop.search_word_counts(spark, searches, out_dir or fresh_dir(spark, "search-word-windows"))
+
+
 def hot_products(
     spark: SparkSession, tables_dir: str, lateness: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -297,6 +298,14 @@ SELECT window_start, window_start + INTERVAL '60 seconds' AS window_end, positio
 FROM ranked WHERE position <= 3
 """
 
+SEARCH_WORD_WINDOW_COUNTS_SQL = """
+WITH rows_ AS (SELECT timezone('UTC', ts) AS t, keyword AS word FROM search_log WHERE keyword IS NOT NULL),
+     windows AS (SELECT time_bucket(INTERVAL '10 seconds', t) - k * INTERVAL '10 seconds' AS window_start, word
+                 FROM rows_, range(0, 6) r(k))
+SELECT window_start, window_start + INTERVAL '60 seconds' AS window_end, word, count(*) AS count
+FROM windows GROUP BY window_start, word
+"""
+
 HOT_PRODUCTS_SQL = """
 WITH rows_ AS (SELECT timezone('UTC', ts) AS t, category, product FROM product_hits WHERE category IS NOT NULL),
      windows AS (SELECT time_bucket(INTERVAL '10 seconds', t) - k * INTERVAL '10 seconds' AS window_start,

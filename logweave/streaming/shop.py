@@ -49,6 +49,14 @@ def hot_search_words(
     return rank(_sliding_counts(spark, words, ["word"], size, slide, out))
 
 
+def search_word_counts(
+    spark: SparkSession, searches: DataFrame, out: str, size: str = "60 seconds", slide: str = "10 seconds"
+) -> DataFrame:
+    """Searches of every keyword in each sliding window, none dropped as late."""
+    words = searches.where(F.col("keyword").isNotNull()).select("ts", F.col("keyword").alias("word"))
+    return _sliding_counts(spark, words, ["word"], size, slide, out)
+
+
 def hot_products(
     spark: SparkSession,
     hits: DataFrame,

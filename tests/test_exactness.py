@@ -11,7 +11,7 @@ from logweave.operators import custom
 from logweave.plans.ads import ad_click_bursts
 from logweave.sources import catalog, scores
 from logweave.sources.news_feed import BUS_RECORD_SCHEMA
-from logweave.streaming import news
+from logweave.streaming import news, words
 from logweave.workspace import fresh_dir, replace_table
 
 BIG = 9007199254740993
@@ -84,3 +84,11 @@ def test_tables_in_a_database_and_failed_loads(spark):
     with pytest.raises(Exception):
         replace_table(rows.select(F.raise_error(F.lit("made to fail")).alias("pv"), "date"), f"{name}.loaded", fresh_dir(spark, "loaded"))
     assert spark.table(f"{name}.loaded").collect() == rows.collect()
+
+
+def test_very_long_words_reach_the_database(spark):
+    folder, out = fresh_dir(spark, "docs"), fresh_dir(spark, "counts")
+    spark.createDataFrame([("x" * 40_000 + " a a",)], "text string").write.parquet(folder)
+    url = f"jdbc:derby:memory:{out[-12:]};create=true"
+    counts = words.persisted_word_count(spark, spark.readStream.schema("text string").parquet(folder), out, url)
+    assert {(len(r.word), r["count"]) for r in counts.collect()} == {(40_000, 1), (1, 2)}
