@@ -138,7 +138,8 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "t
         encoded = codec(definition.value).encode
         return pa.array([encoded(t) for t in texts.to_pylist()], pa.binary())
 
-    return df.withColumn(ids, packed(F.col(text).cast("binary")))
+    # Spark would encode once more for every column derived from the ids; it may not repeat a nondeterministic function.
+    return df.withColumn(ids, packed.asNondeterministic()(F.col(text).cast("binary")))
 
 
 def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
