@@ -22,12 +22,21 @@ from pyspark.sql.types import DataType, StructType
 _WHOLE = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
 
 
+def _frame(batch: pa.RecordBatch) -> pd.DataFrame:
+    """An Arrow batch in pandas; lists and structs arrive as Python objects, whose numbers are exact too."""
+    frame = batch.to_pandas(types_mapper=_WHOLE.get)
+    for i, field in enumerate(batch.schema):
+        if pa.types.is_nested(field.type):
+            frame[field.name] = pd.Series(batch.column(i).to_pylist(), dtype=object)
+    return frame
+
+
 def _with_pandas(fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: StructType):
     """``fn`` over pandas frames as a function over Arrow batches, exact for whole numbers with nulls."""
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in fn(b.to_pandas(types_mapper=_WHOLE.get) for b in batches):
+        for frame in fn(map(_frame, batches)):
             yield pa.RecordBatch.from_pandas(frame, schema=arrow, preserve_index=False)
 
     return run

@@ -63,6 +63,8 @@ def test_user_functions_keep_large_ids_beside_nulls(spark):
     rows = custom.flat_map_rows(df, lambda v: [None, v], "v", "w", "bigint").collect()
     assert {r.id for r in rows} == ids and sum(r.w is None for r in rows) == 4
     assert {r.id for r in custom.map_partitions(df, lambda frames: frames, df.schema).collect()} == ids
+    lists = df.select(F.array("id", "v").alias("ids"))
+    assert {r.x for r in custom.flat_map_rows(lists, lambda v: v[:1], "ids", "x", "bigint").collect()} == ids
     folded = custom.reduce_groups(df, ["id"], "v", operator.add, "bigint").collect()
     assert {(r.id, r.v) for r in folded} == {(BIG, 9), (BIG - 1, 2), (None, 4)}
 
