@@ -71,3 +71,8 @@ WITH counted AS (
   WINDOW recent AS (PARTITION BY username, ad_id ORDER BY epoch_us(ts) RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW))
 SELECT DISTINCT * FROM counted WHERE clicks >= 2
 """
+
+AD_CHARGES_RUNNING_SQL = """
+SELECT ad_id, count(*) AS charged FROM (SELECT DISTINCT ts, date, username, ad_id FROM ad_clicks) c
+WHERE NOT EXISTS (SELECT 1 FROM blacklist b WHERE b.username = c.username AND b.blocked) GROUP BY ad_id
+"""

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.sources.news_feed import BUS_RECORD_SCHEMA
+from logweave.sources.news_feed import BUS_RECORD_SCHEMA, log_messages
 from logweave.sources.tables import read_table
 from logweave.streaming import ads as live_ads
 from logweave.streaming import news as live_news
 from logweave.streaming import shop as live_shop
 from logweave.streaming import words as live_words
 from logweave.streaming.sources import stream_table
-from logweave.workspace import fresh_dir
+from logweave.workspace import fresh_dir, is_complete
 
 
 def _bus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,14 +117,23 @@ def news_live_report(
     spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
 ) -> DataFrame:
     """One bus read feeding five live metrics, each with its own checkpoint, in long form."""
-    out = out_dir or fresh_dir(spark, "news-live")
-    landing = _landing(spark, tables_dir, out)
-    results = live_news.run_metrics(spark, landing, list(live_news.METRIC_NAMES), out, window)
-    parts = [live_news.long_form(m, df) for m, df in results.items()]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return live_news.live_report(spark, _bus(spark, tables_dir), out_dir or fresh_dir(spark, "news-live"), window)
+
+
+def news_log_replay(
+    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
+) -> DataFrame:
+    """Backfill the live report: the saved news log goes through the live job as bus messages.
+
+    The messages are written once below ``out_dir``, so a replay that was
+    stopped goes on where it was.
+    """
+    out = out_dir or fresh_dir(spark, "news-replay")
+    messages = f"{out}/messages"
+    if not is_complete(spark, messages):
+        log_messages(read_table(spark, tables_dir, "news_access")).write.parquet(messages)
+    records = spark.readStream.schema(BUS_RECORD_SCHEMA).parquet(messages)
+    return live_news.live_report(spark, records, out, window)
 
 
 def feed_word_count(
@@ -184,6 +193,12 @@ def blacklist_filter(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return live_ads.filter_clicks_stream(spark, clicks, blacklist, out_dir or fresh_dir(spark, "billable-clicks"))
 
 
+def ad_charges_running(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Chargeable clicks per advert since the stream began, each click charged once."""
+    clicks, blacklist = stream_table(spark, tables_dir, "ad_clicks"), read_table(spark, tables_dir, "blacklist")
+    return live_ads.charge_clicks_stream(spark, clicks, blacklist, out_dir or fresh_dir(spark, "ad-charges"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
 # Windows are epoch-aligned and half-open; a sliding window of 60 s every 10 s holds a row in 6 windows.
 
@@ -249,7 +264,7 @@ SELECT window_start, window_start + INTERVAL '5 seconds' AS window_end, count(*)
 FROM w GROUP BY window_start
 """
 
-NEWS_LIVE_REPORT_SQL = VALID_HITS_SQL + """
+WINDOW_METRICS_SQL = """
 SELECT 'page_pv' AS metric, window_start, window_start + INTERVAL '5 seconds' AS window_end,
        CAST(pageid AS VARCHAR) AS item, count(*) AS value
 FROM w WHERE action = 'view' AND pageid IS NOT NULL GROUP BY window_start, pageid
@@ -269,6 +284,16 @@ SELECT 'section_pv', window_start, window_start + INTERVAL '5 seconds', section,
 FROM w WHERE action = 'view' GROUP BY window_start, section
 """
 
+NEWS_LIVE_REPORT_SQL = VALID_HITS_SQL + WINDOW_METRICS_SQL
+
+NEWS_LOG_REPLAY_SQL = """
+WITH w AS (SELECT time_bucket(INTERVAL '5 seconds', epoch_ms(ts)) AS window_start, userid, pageid, action,
+                  CASE WHEN lower(section) <> 'null' THEN section END AS section
+           FROM news_access
+           WHERE coalesce(section <> '' AND NOT contains(section, ' '), true) AND action <> '' AND NOT contains(action, ' ')
+             AND ts BETWEEN -9223000000000000 AND 9223000000000000)
+""" + WINDOW_METRICS_SQL
+
 FEED_WORD_COUNT_SQL = """
 WITH texts AS (SELECT time_bucket(INTERVAL '2 seconds', timezone('UTC', "timestamp")) AS window_start,
                       try(decode(value)) AS s

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from logweave.plans import news as plan
 from logweave.sources.catalog import replace_partition
+from logweave.sources.files import read_text_lines
+from logweave.sources.news_feed import classify_lines
 from logweave.sources.tables import read_table
-from logweave.workspace import fresh_dir, replace_table
+from logweave.workspace import fresh_dir, point_table, replace_table
 
 
 def _hits(spark: SparkSession, tables_dir: str, source_table: str | None = None) -> DataFrame:
@@ -207,6 +209,29 @@ def news_log_table_load(
     return back.select("date", "ts", "userid", "pageid", "section", "action")
 
 
+def news_text_log_load(
+    spark: SparkSession, log_dir: str, table: str = "news_text_log", out_dir: str | None = None
+) -> DataFrame:
+    """Load text log files into a date-partitioned catalog table, which the day reports take as ``source_table``.
+
+    A line has six fields separated by U+0001.  Invalid lines go to
+    ``status=quarantine`` below ``out_dir`` with their raw bytes.  The files
+    are read once; the table is switched after all rows are written.
+    """
+    out = out_dir or fresh_dir(spark, table)
+    lines = read_text_lines(spark, log_dir).select(F.col("line").cast("binary").alias("line"))
+    checked = classify_lines(lines, F.col("line"), "\u0001")
+    valid = F.col("valid")
+    rows = checked.select(
+        "ts", "userid", "pageid", "section", "action", F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, "valid").otherwise("quarantine").alias("status"), "date",
+    )
+    rows.write.partitionBy("status", "date").parquet(out)
+    loaded = rows.select("ts", "userid", "pageid", "section", "action", "date")
+    point_table(spark, table, loaded.schema, f"{out}/status=valid", ["date"])
+    return spark.table(table).select("date", "ts", "userid", "pageid", "section", "action")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
 # Rates use exact integer arithmetic for half-up rounding to two decimals.
 

@@ -49,6 +49,18 @@ def top_keywords_overall(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     return plan.top_keywords_overall(_searches(spark, tables_dir), n)
 
 
+def keyword_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search terms with their spelling variants merged."""
+    return plan.keyword_spellings(read_table(spark, tables_dir, "search_log"))
+
+
+def search_click_credit(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """Per keyword: searches, and the shop clicks that followed within ``minutes``."""
+    return plan.search_click_credit(
+        read_table(spark, tables_dir, "search_log"), read_table(spark, tables_dir, "product_hits"), minutes
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
 
 SEARCH_FILTER_BY_PARAMS_SQL = """
@@ -79,3 +91,26 @@ SELECT CAST(row_number() OVER (ORDER BY searches DESC, keyword) AS INTEGER) AS p
 FROM (SELECT keyword, count(*) AS searches FROM search_log WHERE keyword IS NOT NULL GROUP BY keyword) c
 ORDER BY searches DESC, keyword LIMIT 10
 """
+
+KEYWORD_SPELLINGS_SQL = r"""
+WITH s AS (SELECT keyword, username,
+                  trim(regexp_replace(nfc_normalize(lower(keyword)), '[\t-\r \x{85}\p{Z}]+', ' ', 'g')) AS term
+           FROM search_log WHERE keyword IS NOT NULL),
+     n AS (SELECT term, keyword, count(*) AS n FROM s GROUP BY term, keyword),
+     best AS (SELECT term, keyword FROM n
+              QUALIFY row_number() OVER (PARTITION BY term ORDER BY n DESC, keyword) = 1)
+SELECT best.keyword AS spelling, count(DISTINCT s.keyword) AS spellings, count(*) AS searches,
+       count(DISTINCT username) AS users
+FROM s JOIN best USING (term) GROUP BY best.keyword
+"""
+
+SEARCH_CLICK_CREDIT_SQL = """
+WITH s AS (SELECT username, ts, min(keyword) AS keyword FROM search_log WHERE keyword IS NOT NULL GROUP BY username, ts),
+     c AS (SELECT h.username, h.product, s.keyword FROM product_hits h ASOF JOIN s
+           ON h.username = s.username AND h.ts >= s.ts WHERE h.ts - s.ts <= INTERVAL 30 MINUTE),
+     k AS (SELECT keyword, count(*) AS clicks, count(DISTINCT username) AS users, count(DISTINCT product) AS products
+           FROM c GROUP BY keyword)
+SELECT n.keyword, searches, coalesce(clicks, 0) AS clicks, coalesce(users, 0) AS users, coalesce(products, 0) AS products
+FROM (SELECT keyword, count(*) AS searches FROM search_log WHERE keyword IS NOT NULL GROUP BY keyword) n
+LEFT JOIN k ON n.keyword = k.keyword
+"""

@@ -50,22 +50,21 @@ def _is_null_word(c: Column) -> Column:
     return F.lower(c) == "null"
 
 
-def classify_messages(records: DataFrame) -> DataFrame:
-    """Decode and validate every record; adds typed hit columns and a ``valid`` flag.
+def classify_lines(rows: DataFrame, line: Column, separator: str) -> DataFrame:
+    """Split and validate log lines; adds typed hit columns, with ``ts`` in epoch milliseconds, and a ``valid`` flag.
 
-    Decoding and splitting happen once, in their own projection; the field
-    checks read the split pieces.
+    ``line`` is binary.  Decoding and splitting happen once, in their own
+    projection; the field checks read the split pieces.
     """
-    keep = ["topic", "partition", "offset", "timestamp", "value"]
-    decoded = records.select(*keep, decode_utf8(F.col("value")).alias("_text"))
-    split = decoded.select(*keep, "_text", F.split("_text", " ", -1).alias("_parts"))
+    keep = rows.columns
+    decoded = rows.select("*", decode_utf8(line).alias("_text"))
+    split = decoded.select("*", F.split("_text", separator, -1).alias("_parts"))
     fields = split.select(
         *keep, "_text", F.size("_parts").alias("_n"), *[F.get("_parts", i).alias(f"_f{i}") for i in range(6)]
     )
     f = [F.col(f"_f{i}") for i in range(6)]
     date = F.when(f[0].rlike(_DATE), F.try_to_date(f[0], "yyyy-MM-dd"))
     millis = F.when(f[1].rlike(_INT), f[1].try_cast("bigint"))
-    ts = F.when(millis.between(-LAST_MILLIS, LAST_MILLIS), millis)
 
     def id_field(c: Column) -> tuple[Column, Column]:
         number = F.when(c.rlike(_INT), c.try_cast("bigint"))
@@ -75,7 +74,7 @@ def classify_messages(records: DataFrame) -> DataFrame:
     pageid, page_ok = id_field(f[3])
     typed = fields.select(
         *keep,
-        date.alias("_date"), ts.alias("_ts"), userid.alias("_user"), user_ok.alias("_user_ok"),
+        date.alias("_date"), millis.alias("_ts"), userid.alias("_user"), user_ok.alias("_user_ok"),
         pageid.alias("_page"), page_ok.alias("_page_ok"),
         F.when(~_is_null_word(f[4]), f[4]).alias("_section"), (f[4] != "").alias("_section_ok"),
         f[5].alias("_action"), (f[5] != "").alias("_action_ok"),
@@ -87,16 +86,34 @@ def classify_messages(records: DataFrame) -> DataFrame:
         F.lit(False),
     )
     flagged = typed.withColumn("valid", valid)
-    v = F.col("valid")
-    return flagged.select(
-        *keep,
-        F.when(v, F.col("_date")).alias("date"),
-        F.when(v, F.timestamp_millis(F.col("_ts"))).alias("ts"),
-        F.when(v, F.col("_user")).alias("userid"),
-        F.when(v, F.col("_page")).alias("pageid"),
-        F.when(v, F.col("_section")).alias("section"),
-        F.when(v, F.col("_action")).alias("action"),
-        "valid",
+    named = {"date": "_date", "ts": "_ts", "userid": "_user", "pageid": "_page", "section": "_section", "action": "_action"}
+    return flagged.select(*keep, *[F.when(F.col("valid"), F.col(c)).alias(name) for name, c in named.items()], "valid")
+
+
+def classify_messages(records: DataFrame) -> DataFrame:
+    """Decode and validate every record; adds typed hit columns and a ``valid`` flag."""
+    keep = ["topic", "partition", "offset", "timestamp", "value"]
+    checked = classify_lines(records.select(*keep), F.col("value"), " ")
+    in_range = checked.withColumn("valid", F.col("valid") & F.col("ts").between(-LAST_MILLIS, LAST_MILLIS))
+    hit = {c: F.when(F.col("valid"), F.col(c)) for c in ("date", "ts", "userid", "pageid", "section", "action")}
+    return in_range.select(*keep, *[(F.timestamp_millis(v) if c == "ts" else v).alias(c) for c, v in hit.items()], "valid")
+
+
+def log_messages(hits: DataFrame, topic: str = "news-replay") -> DataFrame:
+    """Saved news hits as bus records, one message a row.
+
+    Partition and offset are those of the running job, so write the records
+    before they are read.
+    """
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in ("date", "ts", "userid", "pageid", "section", "action")]
+    return hits.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.concat_ws(" ", *fields).cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
     )
 
 

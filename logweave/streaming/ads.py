@@ -1,10 +1,12 @@
-"""Live advert click filtering against a static blacklist."""
+"""Live advert clicks: filtering against a static blacklist, and running charges."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.plans.ads import blacklist_filter
+from logweave.streaming.partials import read_partials, run_partials
 from logweave.streaming.runner import run_available_now
 
 
@@ -14,3 +16,19 @@ def filter_clicks_stream(spark: SparkSession, clicks: DataFrame, blacklist: Data
     writer = passing.writeStream.format("parquet").option("path", f"{out}/clicks").outputMode("append")
     run_available_now(writer, f"{out}/checkpoint")
     return spark.read.schema(clicks.schema).parquet(f"{out}/clicks")
+
+
+def charge_clicks_stream(spark: SparkSession, clicks: DataFrame, blacklist: DataFrame, out: str) -> DataFrame:
+    """Chargeable clicks per advert since the stream began; a click that is logged again is charged once.
+
+    The state store remembers every click for good, since a repeat may come
+    at any time.  Each micro-batch writes the charges it adds.
+    """
+
+    def charges(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("ad_id").agg(F.count(F.lit(1)).alias("charged"))
+
+    once = blacklist_filter(clicks, blacklist).dropDuplicates()
+    run_partials(once, charges, f"{out}/charges", f"{out}/checkpoint")
+    added = read_partials(spark, f"{out}/charges", charges(spark.createDataFrame([], clicks.schema)))
+    return added.groupBy("ad_id").agg(F.sum("charged").alias("charged"))

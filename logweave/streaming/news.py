@@ -12,6 +12,7 @@ its event-time window however late it arrives.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from logweave.streaming.windows import (
     closed_window_visitors,
     run_closed_windows,
 )
+from logweave.workspace import is_complete
 
 _HIT_TYPES = {
     "topic": StringType(), "partition": IntegerType(), "offset": LongType(), "date": DateType(),
@@ -76,12 +78,6 @@ def _already_landed(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     return landed.where((F.col("batch_id") < batch_id) & touched).select(*MESSAGE_KEY)
 
 
-def _is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` has finished."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
-
-
 def ingest_writer(records: DataFrame, out: str) -> DataStreamWriter:
     """The ingest query: every message lands once, in its micro-batch's own folder below ``out``.
 
@@ -95,7 +91,7 @@ def ingest_writer(records: DataFrame, out: str) -> DataStreamWriter:
 
     def land(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out}/batch_id={batch_id}"
-        if not _is_complete(batch.sparkSession, folder):
+        if not is_complete(batch.sparkSession, folder):
             new = once_only(batch).join(_already_landed(batch, out, batch_id), MESSAGE_KEY, "left_anti")
             landing_rows(new).write.mode("overwrite").partitionBy("status").parquet(folder)
 
@@ -326,3 +322,10 @@ def long_form(metric: str, df: DataFrame) -> DataFrame:
         F.lit(metric).alias("metric"), "window_start", "window_end", item_col.alias("item"),
         F.col(value).cast("bigint").alias("value"),
     )
+
+
+def live_report(spark: SparkSession, records: DataFrame, out: str, size: str = "5 seconds") -> DataFrame:
+    """Land any stream of bus records, run the five metrics over it and return them in long form."""
+    landing = land_news_feed(records, f"{out}/landing", f"{out}/ingest-checkpoint")
+    results = run_metrics(spark, landing, list(METRIC_NAMES), out, size)
+    return reduce(DataFrame.unionByName, [long_form(m, df) for m, df in results.items()])

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,23 +45,43 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+
+
 def replace_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``location`` and make it the content of catalog table ``name``.
 
     The rows are written before the old table is touched, so a failed run
-    leaves that as it was.  Only external tables are replaced (which deletes
-    no files); a managed table of the same name is left alone and reported as
-    an error.
+    leaves that as it was.
     """
-    spark = df.sparkSession
+    _check_external(df.sparkSession, name)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(location)
+    point_table(df.sparkSession, name, df.schema, location, partition_by)
+
+
+def _check_external(spark: SparkSession, name: str) -> bool:
+    """Whether the table exists; an error if replacing it would delete its files."""
     exists = spark.catalog.tableExists(name)
     if exists and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"table {name} is a managed table; not dropping it")
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(location)
-    if exists:
+    return exists
+
+
+def point_table(
+    spark: SparkSession, name: str, schema: StructType, location: str, partition_by: list[str] | None = None
+) -> None:
+    """Make the Parquet files at ``location`` the content of catalog table ``name``.
+
+    Only external tables are replaced (which deletes no files); a managed
+    table of the same name is left alone and reported as an error.
+    """
+    if _check_external(spark, name):
         spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{location}'")
     if partition_by:
