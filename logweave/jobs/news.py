@@ -29,9 +29,11 @@ def _hits(spark: SparkSession, tables_dir: str, source_table: str | None = None)
     return read_table(spark, tables_dir, "news_access")
 
 
-def yesterday() -> dt.date:
-    """The day before today (the default nightly report day)."""
-    return dt.date.today() - dt.timedelta(days=1)
+def nightly_day(report_date: str | dt.date | None, run_date: str | dt.date | None) -> dt.date:
+    """The day a nightly report covers: ``report_date``, or the day before the run (default: today in UTC)."""
+    if report_date is not None:
+        return _as_date(report_date)
+    return (dt.datetime.now(dt.UTC).date() if run_date is None else _as_date(run_date)) - dt.timedelta(days=1)
 
 
 def latest_date(hits: DataFrame) -> dt.date | None:
@@ -43,19 +45,19 @@ def _as_date(day: str | dt.date) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 
-def _day(report_date, hits: DataFrame, nightly: bool):
-    if report_date is not None:
-        return report_date
-    return yesterday() if nightly else latest_date(hits)
+def _day(report_date: str | dt.date | None, hits: DataFrame) -> str | dt.date | None:
+    return latest_date(hits) if report_date is None else report_date
 
 
 def daily_page_pv(
-    spark: SparkSession, tables_dir: str, report_date: str | dt.date | None = None, source_table: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    report_date: str | dt.date | None = None,
+    source_table: str | None = None,
+    run_date: str | dt.date | None = None,
 ) -> DataFrame:
-    """Views per page on one report day (default: yesterday)."""
-    hits = _hits(spark, tables_dir, source_table)
-    day = _day(report_date, hits, nightly=True)
-    return plan.page_pv(plan.one_day(hits, day))
+    """Views per page on one report day (default: the day before ``run_date``, which is today)."""
+    return plan.page_pv(plan.one_day(_hits(spark, tables_dir, source_table), nightly_day(report_date, run_date)))
 
 
 def daily_page_uv(
@@ -63,7 +65,7 @@ def daily_page_uv(
 ) -> DataFrame:
     """Distinct viewers per page on one report day, anonymous viewers counting as one."""
     hits = _hits(spark, tables_dir, source_table)
-    day = _day(report_date, hits, nightly=False)
+    day = _day(report_date, hits)
     return plan.page_uv(plan.one_day(hits, day))
 
 
@@ -72,7 +74,7 @@ def daily_section_pv(
 ) -> DataFrame:
     """Views per section on one report day."""
     hits = _hits(spark, tables_dir, source_table)
-    day = _day(report_date, hits, nightly=False)
+    day = _day(report_date, hits)
     return plan.section_pv(plan.one_day(hits, day))
 
 
@@ -81,7 +83,7 @@ def daily_register_rate(
 ) -> DataFrame:
     """Registrations per anonymous view on one report day."""
     hits = _hits(spark, tables_dir, source_table)
-    day = _day(report_date, hits, nightly=False)
+    day = _day(report_date, hits)
     return plan.register_rate(plan.one_day(hits, day), day)
 
 
@@ -90,7 +92,7 @@ def daily_bounce_rate(
 ) -> DataFrame:
     """Single-view registered users per registered view on one report day."""
     hits = _hits(spark, tables_dir, source_table)
-    day = _day(report_date, hits, nightly=False)
+    day = _day(report_date, hits)
     return plan.bounce_rate(plan.one_day(hits, day), day)
 
 
@@ -141,6 +143,7 @@ def news_offline_report(
     report_date: str | dt.date | None = None,
     table_prefix: str = "news",
     source_table: str | None = None,
+    run_date: str | dt.date | None = None,
 ) -> DataFrame:
     """The nightly job: save page PV, page UV and section PV for the day; return the rate summary.
 
@@ -150,7 +153,7 @@ def news_offline_report(
     the log) only the report day's partition is listed and read.
     """
     hits = _hits(spark, tables_dir, source_table)
-    day = report_date if report_date is not None else yesterday()
+    day = nightly_day(report_date, run_date)
     day_hits = plan.one_day(hits, day)
     base = day_hits.groupBy("date", "userid", "pageid", "section").agg(
         F.count_if(plan.is_view()).alias("_views"), F.count_if(plan.is_registration()).alias("_regs")
@@ -165,7 +168,7 @@ def news_offline_report(
         section_pv = viewed.groupBy("date", "section").agg(F.sum("_views").cast("bigint").alias("pv"))
         for name, df in (("page_pv", page_pv), ("page_uv", page_uv), ("section_pv", section_pv)):
             table = f"{table_prefix}_{name}"
-            replace_partition(df, table, fresh_dir(spark, table), "date", _as_date(day))
+            replace_partition(df, table, fresh_dir(spark, table), "date", day)
         per_user = base.groupBy("userid").agg(F.sum("_views").alias("_views"), F.sum("_regs").alias("_regs"))
         summary = plan.day_summary_from_users(per_user, day)
         return spark.createDataFrame(summary.collect(), summary.schema)
@@ -203,7 +206,7 @@ def news_log_table_load(
 ) -> DataFrame:
     """Replace a date-partitioned catalog table with every hit, then read back one day (pruned)."""
     hits = _hits(spark, tables_dir)
-    day = _day(report_date, hits, nightly=False)
+    day = _day(report_date, hits)
     replace_table(hits, table, fresh_dir(spark, table), ["date"])
     back = spark.table(table).where(F.col("date") == F.lit(day).cast("date"))
     return back.select("date", "ts", "userid", "pageid", "section", "action")
@@ -237,9 +240,9 @@ def news_text_log_load(
 
 LATEST_DAY_SQL = "(SELECT max(date) FROM news_access)"
 
-DAILY_PAGE_PV_SQL = """
+DAILY_PAGE_PV_SQL = f"""
 SELECT date, pageid, count(*) AS pv FROM news_access
-WHERE date = current_date - 1 AND action = 'view' AND pageid IS NOT NULL GROUP BY date, pageid
+WHERE date = {LATEST_DAY_SQL} AND action = 'view' AND pageid IS NOT NULL GROUP BY date, pageid
 """
 
 DAILY_PAGE_UV_SQL = f"""
@@ -270,8 +273,8 @@ FROM (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS registered_views, count(*) F
             WHERE date = {LATEST_DAY_SQL} AND action = 'view' AND userid IS NOT NULL GROUP BY userid) u) c
 """
 
-NEWS_OFFLINE_REPORT_SQL = """
-SELECT current_date - 1 AS date, anonymous_views, registrations,
+NEWS_OFFLINE_REPORT_SQL = f"""
+SELECT {LATEST_DAY_SQL} AS date, anonymous_views, registrations,
        ((200 * registrations + anonymous_views) // nullif(2 * anonymous_views, 0)) / 100 AS register_rate,
        registered_views, bounced_users,
        ((200 * bounced_users + registered_views) // nullif(2 * registered_views, 0)) / 100 AS bounce_rate
@@ -281,7 +284,7 @@ FROM (SELECT CAST(coalesce(sum(v) FILTER (WHERE userid IS NULL), 0) AS BIGINT) A
              count(*) FILTER (WHERE userid IS NOT NULL AND v = 1) AS bounced_users
       FROM (SELECT userid, count(*) FILTER (WHERE action = 'view') AS v,
                    count(*) FILTER (WHERE action = 'register') AS r
-            FROM news_access WHERE date = current_date - 1 GROUP BY userid) u) c
+            FROM news_access WHERE date = {LATEST_DAY_SQL} GROUP BY userid) u) c
 """
 
 NEWS_DAILY_METRICS_SQL = """
