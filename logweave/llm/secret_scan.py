@@ -31,8 +31,9 @@ FORMS = [
         6,
         2,
     ),
-    ("access", r"AKIA[A-Z0-9]+", 20, 0),
-    ("hex", r"[0-9a-f]+", 24, 0),
+    # These two take a run of characters whole, so their least length can stand in the pattern.
+    ("access", r"AKIA[A-Z0-9]{16,}", 20, 0),
+    ("hex", r"[0-9a-f]{24,}", 24, 0),
 ]
 KINDS = [*(form[0] for form in FORMS), "random"]
 

@@ -204,30 +204,36 @@ def near_duplicate_classes(
     id is never the smallest; a class without ids has a null ``component_id``.
     """
     prints = checkpoint(df.select(F.col(row_id), fingerprints(F.col(text), words_in_shingle).alias("_print")))
-    nodes = prints.groupBy("_print").agg(F.min(row_id).alias("_least"))
+    classes = _first_in_class(prints.select("_print", F.col(row_id).alias("_order")), radius)
+    return prints.join(classes, "_print").select(
+        row_id, F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), F.col("_first").alias("component_id")
+    )
+
+
+def _first_in_class(prints: DataFrame, radius: int) -> DataFrame:
+    """For every fingerprint the smallest ``_order`` in its class, from rows (_print, _order)."""
+    nodes = prints.groupBy("_print").agg(F.min("_order").alias("_least"))
     linked = components(close_links(nodes.select("_print"), radius))
     found = linked.join(nodes, F.col("node") == F.col("_print")).select("node", "component", "_least")
     least = found.groupBy("component").agg(F.min("_least").alias("_reached"))
     reached = found.join(least, "component").select(F.col("node").alias("_print"), "_reached")
-    classes = nodes.join(reached, "_print", "left").select(
-        "_print", F.coalesce("_reached", "_least").alias("component_id")
-    )
-    return prints.join(classes, "_print").select(
-        row_id, F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return nodes.join(reached, "_print", "left").select("_print", F.coalesce("_reached", "_least").alias("_first"))
 
 
 def drop_near_duplicates(
     df: DataFrame, row_id: str = "doc_id", text: str = "text", words_in_shingle: int = 3, radius: int = 2
 ) -> DataFrame:
-    """Keep the row with the smallest id of every near-duplicate class, and one of rows that repeat that id.
+    """Keep one row of every near-duplicate class: the one with the smallest id, null ids last.
 
-    Rows without an id can't be told apart, so all of them stay.
+    Rows that share an id but not a text are told apart, so an id that is
+    used twice costs no text.  Rows equal in id and text are one.
     """
-    classes = near_duplicate_classes(df.where(F.col(row_id).isNotNull()), row_id, text, words_in_shingle, radius)
-    first = classes.where(F.col(row_id) == F.col("component_id")).select(row_id)
-    kept = df.join(first, row_id, "left_semi").dropDuplicates([row_id])
-    return kept.unionByName(df.where(F.col(row_id).isNull()))
+    marked = df.withColumns({"_hash": F.xxhash64(row_id, text), "_check": F.hash(row_id, text)})
+    order = F.struct(F.col(row_id).isNull(), F.col(row_id), "_hash", "_check")
+    prints = checkpoint(marked.select(fingerprints(F.col(text), words_in_shingle).alias("_print"), order.alias("_order")))
+    first = _first_in_class(prints, radius).select("_first._hash", "_first._check")
+    kept = marked.join(first, ["_hash", "_check"], "left_semi").dropDuplicates(["_hash", "_check"])
+    return kept.select(*df.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def test_stages_on_odd_rows(spark):
     good = " ".join(f"word{i}" for i in range(60))
     rows = [
         (1, good, "en", "a", 5), (2, good.upper().title(), None, None, None), (2, good.upper().title(), None, None, None),
-        (None, good + " more", "en", "b", 1), (4, None, "en", "a", 0), (5, "", "en", "a", 0), (6, "a b c d e " * 50, "en", "a", 0),
+        (None, " ".join(f"free{i}" for i in range(50)), "en", "b", 1), (4, None, "en", "a", 0), (5, "", "en", "a", 0), (6, "a b c d e " * 50, "en", "a", 0),
         # The key is made up for the test.
         (7, " ".join(f"other{i}" for i in range(40)) + " token = '" + "0a" * 20 + "'", "en", "c", 1),
         (8, " ".join(f"long{i}" for i in range(30_000)), "en", "a", 1),

@@ -79,11 +79,14 @@ def test_document_classes_equal_brute_force(spark):
 
 
 def test_one_row_of_each_class_stays(spark):
-    rows = [(3, "a b c d e"), (1, "A b c d e"), (1, "A b c d e"), (2, None), (5, ""), (None, "a b c d e"), (None, None), (9, "q r s t u v")]
+    rows = [
+        (3, "a b c d e"), (1, "A b c d e"), (1, "A b c d e"), (2, None), (5, ""), (None, "a b c d e"), (None, None),
+        (9, "q r s t u v"), (9, "some quite different words here"), (None, "a text without any id at all"),
+    ]
     df = spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id long, text string, component_id int, _least int")
     kept = simhash.drop_near_duplicates(df)
     assert kept.columns == df.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
-        [(1, "A b c d e"), (2, ""), (9, "q r s t u v"), (0, "a b c d e"), (0, "")]
+        [(1, "A b c d e"), (2, ""), (9, "q r s t u v"), (9, "some quite different words here"), (0, "a text without any id at all")]
     )
     assert simhash.drop_near_duplicates(df.limit(0)).count() == 0
