@@ -6,6 +6,10 @@ its k-th block, so after any number of blocks every source is near its share.
 Cutting that order into equal runs gives every shard of the mix whole-number
 quotas that follow the targets too.
 
+A block is too coarse for small sources.  Those that want fewer than a few
+blocks stand in line as one pool, which gets blocks like a source.  Its blocks
+only decide the shards: each source in it gives the words of its own target.
+
 Each source's documents stand in a seeded order and are taken block by block
 from the start, again from the start once all are used, until the quota is
 full.  The order is found without sorting a source in one task: documents
@@ -23,6 +27,8 @@ from logweave.sources.tables import read_table
 from logweave.workspace import checkpoint
 
 BLOCKS, BUCKET_BITS = 16384, 12
+#: Sources that want fewer blocks are pooled.
+LEAST_BLOCKS = 4
 
 
 def source_targets(sources: DataFrame, weights: Sequence[int], ceiling: float) -> DataFrame:
@@ -53,10 +59,15 @@ def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
     ``targets`` has one row per source (_source, target).  Only blocks near
     the last ones given out can depend on the order of quotients, but all
     are ranked, since their ranks decide the shard.
+
+    With n sources, the last block given has a quotient of at least
+    1 / (2 + n / blocks) in shares of a block, which bounds the blocks that a
+    source can get.
     """
-    total = F.sum("target").over(Window.partitionBy())
-    seats = targets.withColumn("_fair", F.coalesce(blocks * F.col("target") / F.nullif(total, F.lit(0.0)), F.lit(0.0)))
-    seats = seats.select("_source", "_fair", F.explode(F.sequence(F.lit(1), F.ceil("_fair").cast("int") + 1)).alias("k"))
+    everything = Window.partitionBy()
+    total, most = F.sum("target").over(everything), 1 + F.count(F.lit(1)).over(everything) / (2 * blocks)
+    seats = targets.withColumn("_fair", F.coalesce(blocks * F.col("target") / F.nullif(total, F.lit(0.0)), F.lit(0.0))).withColumn("_most", most)
+    seats = seats.select("_source", "_fair", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_fair") * F.col("_most")).cast("int") + 1)).alias("k"))
     quotient = F.col("_fair") / (2 * F.col("k") - 1)
     highest = Window.orderBy(quotient.desc(), F.col("_source").asc_nulls_last())
     given = seats.where("_fair > 0").withColumn("_rank", F.row_number().over(highest) - 1).where(F.col("_rank") < blocks)
@@ -65,6 +76,33 @@ def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
     return given.groupBy("_source").agg(F.array(*running).alias("quotas"))
 
 
+def source_plan(targets: DataFrame, blocks: int, shards: int, ceiling: int) -> DataFrame:
+    """Add to ``source_targets`` how many words each source gives and where in the mix they stand.
+
+    ``_wanted`` are the words, ``_before`` those of earlier sources in the
+    pool, ``_block`` the words of a block and ``quotas`` the running totals of
+    blocks that the source, or its pool, has in the shards.
+    """
+    everything = Window.partitionBy()
+    even = F.sum("source_size").over(everything) / blocks
+    sized = targets.withColumn("_even", even).withColumn("_pooled", F.col("target") < LEAST_BLOCKS * F.col("_even"))
+    # The prefix keeps the pool apart from a source of that name.
+    sized = sized.withColumn("_seat", F.when(F.col("_pooled"), F.lit("pool")).otherwise(F.concat(F.lit("="), "_source")))
+    seats = sized.groupBy(F.col("_seat").alias("_source")).agg(F.sum("target").alias("target"))
+    quotas = apportion(seats, blocks, shards).withColumnRenamed("_source", "_quota_seat")
+    planned = sized.join(quotas, F.col("_seat").eqNullSafe(F.col("_quota_seat")), "left")
+
+    given = F.coalesce(F.element_at("quotas", -1), F.lit(0))
+    exact = F.when(F.col("target") > 0, F.greatest(F.round("target"), F.lit(1))).otherwise(0)
+    words = F.when(F.col("_pooled"), exact).otherwise(F.round(given * F.col("_even"))).cast("long")
+    planned = planned.withColumn("_wanted", F.least(words, ceiling * F.col("source_size")))
+    in_seat = Window.partitionBy("_seat")
+    earlier = in_seat.orderBy("_name").rowsBetween(Window.unboundedPreceding, -1)
+    planned = planned.withColumn("_before", F.coalesce(F.sum("_wanted").over(earlier), F.lit(0)))
+    pool_block = F.sum("_wanted").over(in_seat) / F.greatest(given, F.lit(1))
+    return planned.withColumn("_block", F.when(F.col("_pooled"), pool_block).otherwise(F.col("_even")))
+
+
 def mix_sources(
     df: DataFrame,
     weights: Sequence[int],
@@ -80,11 +118,14 @@ def mix_sources(
 
     Adds ``size`` (words of ``text``, 0 if null), ``source_size`` and
     ``target`` (words of the row's source, and wanted from it), ``taken``
-    (words taken, repeats counted, at most ``ceiling`` times the size) and
-    ``shard`` (where the row's first word goes; null if it isn't taken).  The
-    mix is as large as the table.  A source misses its target by one block
-    of 1 / ``blocks`` of all words at most, and has at most one row that is
-    taken in part.  Sources are few: their table is sorted in one task.
+    (words taken, repeats counted, at most ``ceiling`` times the size),
+    ``copies`` (whole rows that come nearest to that, at least one of each
+    source that has a target) and ``shard`` (where the row's first word goes;
+    null if it isn't taken).  The mix is as large as the table, to one block
+    of 1 / ``blocks`` of all words.  A source misses its target by about one
+    block, or by one word if it wants fewer than LEAST_BLOCKS blocks, and has
+    at most one row that is taken in part.  The table of sources is sorted in
+    one task.
     """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
@@ -96,14 +137,8 @@ def mix_sources(
     source_name = F.when(F.col("_name") != "", F.substr("_name", F.lit(2)))
     sizes = buckets.groupBy("_name").agg(F.sum("_words").alias("source_size")).withColumn("_source", source_name)
     targets = source_targets(sizes, weights, ceiling)
-    quotas = apportion(targets, blocks, shards).withColumnRenamed("_source", "_quota_source")
-    planned = targets.join(quotas, F.col("_source").eqNullSafe(F.col("_quota_source")), "left")
-    everything = F.sum("source_size").over(Window.partitionBy())
-    quota = F.coalesce(F.element_at("quotas", -1), F.lit(0))
-    planned = planned.withColumn("_block", everything / blocks).withColumn(
-        "_wanted", F.least(F.round(quota * F.col("_block")).cast("long"), ceiling * F.col("source_size"))
-    )
-    planned = planned.select("_name", "source_size", "target", "quotas", "_block", "_wanted")
+    planned = source_plan(targets, blocks, shards, ceiling)
+    planned = planned.select("_name", "source_size", "target", "quotas", "_block", "_before", "_wanted")
 
     earlier = Window.partitionBy("_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = buckets.withColumn("_start", F.coalesce(F.sum("_words").over(earlier), F.lit(0))).drop("_words")
@@ -119,11 +154,12 @@ def mix_sources(
         joined["source_size"],
         joined["target"],
         _taken().alias("taken"),
-        F.when(_taken() > 0, _shard_of(F.col("_first"))).alias("shard"),
+        _copies().alias("copies"),
+        F.when(_taken() > 0, _shard_of(F.col("_before") + F.col("_first"))).alias("shard"),
     )
 
 
-RESULTS = {"size", "source_size", "target", "taken", "shard"}
+RESULTS = {"size", "source_size", "target", "taken", "copies", "shard"}
 
 
 def _taken() -> Column:
@@ -133,6 +169,12 @@ def _taken() -> Column:
     return rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_first")))
 
 
+def _copies() -> Column:
+    """``_taken`` in whole rows; the first row of a source stays even if the source wants less than half of it."""
+    nearest = F.round(_taken() / F.greatest("size", F.lit(1))).cast("int")
+    return F.when((_taken() > 0) & (F.col("_first") == 0), F.greatest(nearest, F.lit(1))).otherwise(nearest)
+
+
 def _shard_of(word: Column) -> Column:
     """The shard whose running quota covers the block that holds ``word``."""
     block = F.floor(word / F.col("_block"))
@@ -140,9 +182,8 @@ def _shard_of(word: Column) -> Column:
 
 
 def repeat_rows(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The mix itself: every row as often as it is taken, to the nearest whole number, with ``columns`` only."""
-    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    chosen = mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    """The mix itself: every row ``copies`` times, with ``columns`` only."""
+    chosen = mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
     return chosen.select(*columns)
 
 

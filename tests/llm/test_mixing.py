@@ -60,6 +60,26 @@ def test_quotas_equal_a_plain_apportionment(spark):
         assert row.quotas == [order[: 25 * (i + 1)].count(row._source) for i in range(4)]
 
 
+def test_small_sources_stay_in_the_mix(spark):
+    rows = [(i, "big", "w " * 5000) for i in range(40)]
+    rows += [(1000 + i, f"small {i // 2}", "w " * (1 + i % 7)) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix_sources(df, (5, 2, 1), blocks=64).cache()
+    sources = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert all(abs(r.taken - r.target) <= 1 for r in sources if r.source != "big")
+    assert abs(sum(r.taken - r.target for r in sources)) <= 200_000 / 64
+    assert mixing.repeat_rows(mixed, df.columns).select("source").distinct().count() == len(sources) == 301
+
+
+def test_many_similar_sources_share_all_blocks(spark):
+    targets = [("big", 2000.0)] + [(f"s{i:03}", 4.49) for i in range(900)]
+    total, seats = sum(t for _, t in targets), {s: 0 for s, _ in targets}
+    for _ in range(6041):
+        seats[max(targets, key=lambda t: t[1] / (2 * seats[t[0]] + 1))[0]] += 1
+    rows = mixing.apportion(spark.createDataFrame(targets, "_source string, target double"), 6041, 1).collect()
+    assert round(total) == 6041 and {r._source: r.quotas[0] for r in rows} == seats
+
+
 def test_rows_repeat_and_empty_tables_mix(spark):
     df = spark.createDataFrame([(1, "a", "x y"), (2, "b", "x y z"), (3, "b", "")], "doc_id long, source string, text string")
     mixed = mixing.repeat_rows(mixing.mix_sources(df, (5, 1)), df.columns)
