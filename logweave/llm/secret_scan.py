@@ -9,8 +9,10 @@ middle, and the correlation of neighbours.  Strings that fail one are
 ordinary.
 
 For the rest, the chance that ordinary text would look so random is bounded
-by the likelihood ratio of ordinary text to an even alphabet.  It falls with
-every character, so long strings need less proof than short ones.  The bounds
+by the likelihood ratio of ordinary text to an even alphabet.  In ordinary
+text some letters and pairs of letters are far more common than others, and
+digits and capitals stand together.  The bound falls with every character that
+breaks these habits, so long strings need less proof than short ones.  The bounds
 of all strings in the table then go through Benjamini-Hochberg, which keeps
 the expected share of false finds below a limit.
 """
@@ -20,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import let
+from logweave.llm.columns import let, numbers
 from logweave.sources.tables import read_table
 
 #: Known forms: kind, pattern, least length, and the pattern's group that the length is of.
@@ -48,8 +50,46 @@ ENCODINGS = [
     (r"^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     (r".", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
-#: Upper bounds of the shares of digits, capitals and marks among the characters of ordinary long strings.
-ORDINARY = {"digit": 0.05, "capital": 0.05, "mark": 0.03}
+#: Kinds of characters, and the shares in which they follow each kind ("" is the start) in ordinary strings.
+KINDS_OF_CHARACTERS = ("small", "capital", "digit", "mark")
+FOLLOWING = {
+    "": (0.5, 0.25, 0.2, 0.05),
+    "small": (0.85, 0.05, 0.05, 0.05),
+    "capital": (0.3, 0.6, 0.05, 0.05),
+    "digit": (0.1, 0.1, 0.7, 0.1),
+    "mark": (0.5, 0.25, 0.2, 0.05),
+}
+#: How rare the letters a to z are at the start of a word (" ") and after each letter, in European languages.
+#: A base-36 digit d stands for a share of 2 ** (-d / 2).
+LETTER_PAIRS = {
+    " ": "8b777bea9mka8986cba7be9hdq",
+    "a": "acadmhcm9ke5569ck7a7dehlci",
+    "b": "9hgg6hhh7bh6gh3gh8df7hhh8h",
+    "c": "9mdm3lm98mfbmm4mkfl86mmmlm",
+    "d": "allc4jgl3jlgll4ll9egbiilgl",
+    "e": "cj88beflcjh8a6jef44dmeh8fp",
+    "f": "bfff9aff7ffeff5ff7f2bfffaf",
+    "g": "9kkk6id78kkeh9eek2gidkkkjk",
+    "h": "3iii4iii8iiiii5iighagiiihi",
+    "i": "8a8a6bbmkhgbc66ghd75jcmkme",
+    "j": "afff3fffffffff3dffff7fbfff",
+    "k": "9eee4eee7eece8eeee486eeeee",
+    "l": "7lk85glm5mm5mm6mmj98bilm9m",
+    "m": "5bin4nnn8nne6i59nn9n8jnnnn",
+    "n": "bmb47f8md9gfkh9jml765ehmbm",
+    "o": "mf6bg86ljol884fbo6da7celkb",
+    "p": "8mmj8mlg8mm7klaam2hc9mmm9m",
+    "q": "gggggggggggggggggggg0ggggg",
+    "r": "5gce5hfo7oaiag3foaabgggobo",
+    "s": "cnel4hlb8nigjn6blm648nmnhn",
+    "t": "7kkk3kk57kkejj5ik8bfckdkdk",
+    "u": "b9ab7afmbmmb56kdm666lmmmma",
+    "v": "8ddd2ddd7ddddd6ddddddddddd",
+    "w": "7hhh2hh76hhehd6hhcghhhfhhh",
+    "x": "ah7h3hhcchhh8hh8hhh3hhhgah",
+    "y": "bbbbabbb8bbbbb3bb79bbbbbbb",
+    "z": "5fff3fff3ffffffcffffffffff",
+}
 #: A random string fails a test with about one chance in a thousand.
 LARGEST_Z = 3.3
 
@@ -116,29 +156,48 @@ def _tests(codes: Column, letters: int) -> Column:
     return F.aggregate(codes, first, step, judged)
 
 
-def _surprise(value: Column, letters: int) -> Column:
-    """Minus the logarithm of a bound on the chance that an ordinary string looks as random as this one."""
-    digits = 10 if letters != 32 else 6
-    marks = 2 if letters == 64 else 0
-    plain = letters - digits - marks
-    share = {"digit": ORDINARY["digit"] / digits, "mark": ORDINARY["mark"] / max(marks, 1)}
-    share["small"] = 1 / min(plain, 26)
+def _kind(character: str) -> str:
+    if character.isdigit():
+        return "digit"
+    return "mark" if character in "+/" else "small" if character.islower() else "capital"
+
+
+def ordinary_share(before: str, character: str, both_cases: bool) -> float:
+    """The share of ``character`` after ``before`` (empty at the start) in ordinary strings."""
+    last, kind = _kind(before) if before else "", _kind(character)
+    shares = dict(zip(KINDS_OF_CHARACTERS, FOLLOWING[last]))
+    if kind in ("digit", "mark"):
+        return shares[kind] / (10 if kind == "digit" else 2)
+    in_word = last in ("small", "capital") and (last, kind) != ("small", "capital")
+    rarity = int(LETTER_PAIRS[before.lower() if in_word else " "][ord(character.lower()) - ord("a")], 36)
     # Text set in capitals is ordinary too: they count only where both cases are mixed.
-    share["capital"] = ORDINARY["capital"] / 26 if letters == 64 else share["small"]
+    return (shares[kind] if both_cases else shares["small"] + shares["capital"]) * 2 ** (-rarity / 2)
+
+
+def _surprise(codes: Column, alphabet: str) -> Column:
+    """Minus the logarithm of a bound on the chance that an ordinary string looks as random as this one.
 
-    def count(pattern: str) -> Column:
-        return F.char_length(value) - F.char_length(F.regexp_replace(value, pattern, ""))
+    A random string has each encoding with the same chance.
+    """
+    letters, both_cases = len(alphabet), alphabet.lower() != alphabet
+    # In thousandths, for each character (or the start) before and each after it.
+    table = numbers(
+        [round(-1000 * math.log(letters * ordinary_share(a, b, both_cases))) for a in ("", *alphabet) for b in alphabet]
+    )
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0).cast("long").alias("sum"))
+
+    def step(s: Column, c: Column) -> Column:
+        return F.struct(c.alias("last"), (s["sum"] + F.get(table, (s["last"] + 1) * letters + c)).alias("sum"))
 
-    patterns = {"digit": "[0-9]", "capital": "[A-Z]", "small": "[a-z]", "mark": "[+/_-]"}
-    return sum((count(p) * -math.log(letters * share[k]) for k, p in patterns.items()), F.lit(0.0))
+    total = F.aggregate(codes, start, step, lambda s: s["sum"] / 1000)
+    return F.greatest(total - math.log(len(ENCODINGS)), F.lit(0.0))
 
 
 def _score(value: Column, alphabet: str) -> Column:
     """The surprise of a string in one encoding; null if a test shows that it isn't random there."""
     plain = F.translate(value, "_-", "/+") if len(alphabet) == 64 else F.lower(value)
     codes = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
-    random = let(codes, lambda c: _tests(c, len(alphabet))) <= LARGEST_Z
-    return F.when(random, _surprise(value, len(alphabet)))
+    return let(codes, lambda c: F.when(_tests(c, len(alphabet)) <= LARGEST_Z, _surprise(c, alphabet)))
 
 
 def randomness(value: Column) -> Column:

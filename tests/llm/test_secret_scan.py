@@ -8,6 +8,8 @@ import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from logweave.llm import secret_scan as secrets
 from tests.conftest import data_dir
 
@@ -53,6 +55,24 @@ def test_random_strings_are_found_and_ordinary_ones_left(spark):
     assert not any(found[f"see {t} there"] for t in ordinary)
 
 
+LENGTHS = (20, 24, 32)
+
+
+def test_random_strings_are_found_in_every_encoding(spark):
+    rng, rows = random.Random(9), []
+    for code, (_, alphabet) in enumerate(secrets.ENCODINGS):
+        for n in LENGTHS:
+            keys = ("".join(rng.choices(alphabet, k=n)) for _ in range(1000))
+            mixed = [k for k in keys if re.search("[0-9]", k) and re.search("[A-Za-z]", k)][:100]
+            rows += [(code, n, f"see {k.upper() if code < 2 else k} there") for k in mixed]
+    words = ["update", "server", "Version", "report", "backup", "Zeitung", "maison", "release"]
+    rows += [(-1, 0, f"see {'-'.join(rng.choices(words, k=3))}{rng.randint(1, 2030)} there") for _ in range(9 * len(rows))]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "code int, n int, text string")).selectExpr("code", "n", "size(secrets) > 0 AS hit")
+    share = {(r.code, r.n): r.hits / r.all for r in found.groupBy("code", "n").agg(F.count_if("hit").alias("hits"), F.count("*").alias("all")).collect()}
+    assert share.pop((-1, 0)) == 0
+    assert len(share) == len(LENGTHS) * len(secrets.ENCODINGS) and min(share.values()) >= 0.9, share
+
+
 def test_masking(spark):
     rows = [(1, "a token = '" + "0a" * 20 + "' b"), (2, None), (3, "plain"), (4, "é🙂 secret=abcdefgh")]
     df = spark.createDataFrame(rows, "doc_id int, text string")
