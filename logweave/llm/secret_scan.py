@@ -1,8 +1,8 @@
 """Secrets in texts: known forms, and strings that look random.
 
 Three patterns find assignments to secret names, access keys and long
-hexadecimal strings.  Beyond them, every long run of key characters that mixes
-letters and digits is tested.  Its encoding is inferred from its characters,
+hexadecimal strings.  Beyond them, every run of key characters that mixes
+letters and digits is tested if it is long enough to pass.  Its encoding is inferred from its characters,
 and three tests ask whether it could be random in that encoding: chi-squared
 for an even use of the alphabet, the number of runs above and below the
 middle, and the correlation of neighbours.  Strings that fail one are
@@ -40,8 +40,9 @@ FORMS = [
 KINDS = [*(form[0] for form in FORMS), "random"]
 
 KEY = "[A-Za-z0-9+/_-]"
-#: Runs of 20 or more key characters with a letter and a digit.
-CANDIDATE = rf"(?<!{KEY})(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z]){KEY}{{20,}}+"
+#: Ordinary text has codes as random as keys, such as part numbers, but short: beyond this length, the chance that one is
+#: longer falls by a factor e with each character.
+CODE_LENGTH = 6
 
 #: Encodings, the first that fits is inferred: pattern of the whole string, and alphabet in code order.
 ENCODINGS = [
@@ -177,7 +178,8 @@ def ordinary_share(before: str, character: str, both_cases: bool) -> float:
 def _surprise(codes: Column, alphabet: str) -> Column:
     """Minus the logarithm of a bound on the chance that an ordinary string looks as random as this one.
 
-    A random string has each encoding with the same chance.
+    A random string has each encoding with the same chance.  No string is more
+    surprising than an ordinary code of its length.
     """
     letters, both_cases = len(alphabet), alphabet.lower() != alphabet
     # In thousandths, for each character (or the start) before and each after it.
@@ -190,7 +192,7 @@ def _surprise(codes: Column, alphabet: str) -> Column:
         return F.struct(c.alias("last"), (s["sum"] + F.get(table, (s["last"] + 1) * letters + c)).alias("sum"))
 
     total = F.aggregate(codes, start, step, lambda s: s["sum"] / 1000)
-    return F.greatest(total - math.log(len(ENCODINGS)), F.lit(0.0))
+    return F.greatest(F.least(total - math.log(len(ENCODINGS)), F.size(codes) - F.lit(float(CODE_LENGTH))), F.lit(0.0))
 
 
 def _score(value: Column, alphabet: str) -> Column:
@@ -209,6 +211,12 @@ def randomness(value: Column) -> Column:
     return found
 
 
+def candidate_pattern(false_share: float) -> str:
+    """Runs of key characters with a letter and a digit, from the shortest that can reach the smallest possible limit."""
+    shortest = CODE_LENGTH + max(1, math.ceil(-math.log(false_share)))
+    return rf"(?<!{KEY})(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z]){KEY}{{{shortest},}}+"
+
+
 def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets", false_share: float = 0.01) -> DataFrame:
     """Add column ``output``: spans (start, end, kind, value) by start, then kind in the order of KINDS.
 
@@ -220,7 +228,8 @@ def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets", fal
     """
     content = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(*[spans_of(content, *form) for form in FORMS])
-    tested = F.transform(spans_of(content, "random", CANDIDATE), lambda s: F.struct(s.alias("span"), randomness(s["value"]).alias("surprise")))
+    candidates = spans_of(content, "random", candidate_pattern(false_share))
+    tested = F.transform(candidates, lambda s: F.struct(s.alias("span"), randomness(s["value"]).alias("surprise")))
     scores = df.select(F.explode(tested).alias("t")).select(F.floor("t.surprise").alias("step"))
     counts = scores.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()
     least = discovery_limit({row.step: row.n for row in counts}, false_share)

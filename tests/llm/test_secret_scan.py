@@ -55,7 +55,7 @@ def test_random_strings_are_found_and_ordinary_ones_left(spark):
     assert not any(found[f"see {t} there"] for t in ordinary)
 
 
-LENGTHS = (20, 24, 32)
+LENGTHS = (16, 18, 20, 24, 32)
 
 
 def test_random_strings_are_found_in_every_encoding(spark):
