@@ -18,6 +18,7 @@ column, the layout in which token shards are stored.
 import os
 import re
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -154,13 +155,24 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str
 
 
 def token_digests(df: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
-    """Encode and decode ``text``; add the token count and the SHA-256 of the packed ids and of the decoded text."""
-    both = decode(encode(df, tokenizer_file, text), tokenizer_file)
-    return (
-        both.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-        .withColumn("ids_sha256", F.sha2("token_ids", 256))
-        .withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256))
-    )
+    """Encode and decode ``text``; add ``n_tokens`` and the SHA-256 of the packed ids and of the decoded text.
+
+    Each text is encoded once, and neither ids nor decoded texts leave the worker.
+    """
+    definition = _definition(df.sparkSession, tokenizer_file)
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        known, rows = codec(definition.value), []
+        for value in texts:
+            ids = known.encode(value.as_py())
+            decoded = known.decode(ids).encode()
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded).hexdigest()))
+        return pa.array([dict(zip(names, row)) for row in rows], pa.struct([("n_tokens", pa.int64()), *[(n, pa.string()) for n in names[1:]]]))
+
+    kept = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in names]).alias("row")
+    return df.select(kept, digests(F.col(text).cast("binary")).alias("found")).select("row.*", "found.*")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
