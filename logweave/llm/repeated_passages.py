@@ -31,7 +31,7 @@ from logweave.sources.tables import read_table
 from logweave.workspace import checkpoint
 
 #: Words in the shingles that anchor a passage.
-SHINGLE_WORDS = 8
+SHINGLE_WORDS = 16
 
 BLOCK = StructType([
     StructField("start", LongType()), StructField("passages", LongType()),
@@ -112,10 +112,8 @@ def factors(spans: list[tuple[int, int]], passage_words: int) -> list[tuple[int,
 def known_spans(rows: DataFrame, passage_words: int) -> DataFrame:
     """Rows (id, key, spans) for texts with a passage that a smaller id holds, from rows (id, key, text).
 
-    ``id`` orders documents and ``key`` tells texts with one id apart.  Rows
-    with a null id neither match nor serve as reference.
+    ``id`` orders documents and is never null; ``key`` tells texts with one id apart.
     """
-    rows = rows.where(F.col("id").isNotNull())
     cut = rows.select("id", "key", F.explode(_blocks(F.col("text"), passage_words)).alias("b")).select("id", "key", "b.*")
     # An anchor in one document only can't match; most are, and go here.
     anchors = cut.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
@@ -125,11 +123,11 @@ def known_spans(rows: DataFrame, passage_words: int) -> DataFrame:
     judged = held.join(checkpoint(first.join(varied, "anchor")), ["anchor", "content"])
     whole = judged.where("first < id").select("id", "key", "start", "passages")
     # Where contexts differ, the first document of each gives its passages one by one.
-    edges = judged.where("first = id AND varied").groupBy("id", "key").agg(F.collect_list(F.struct("start", "passages")).alias("spans"))
+    edges = judged.where("first >= id AND varied").groupBy("id", "key").agg(F.collect_list(F.struct("start", "passages")).alias("spans"))
     single = rows.join(edges, ["id", "key"]).select("id", "key", F.explode(_passages(F.col("text"), F.col("spans"), passage_words)).alias("p"))
-    single = checkpoint(single.select("id", "key", "p.*"))
+    single = single.select("id", "key", "p.*")
     seen = single.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    again = single.join(checkpoint(seen), "content").where("first < id")
+    again = single.join(seen, "content").where("first < id")
     spans = whole.unionByName(again.select("id", "key", "start", F.lit(1).cast("long").alias("passages")))
     return spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "passages")).alias("spans"))
 
@@ -168,13 +166,17 @@ def drop_repeated_passages(
     rows without an id lose nothing and cost no other row its words.  Other
     columns stay as they are, except one that is named like ``output``.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != output])
-    packed = df.select(row.alias("row"), F.col(row_id).alias("id"), F.col(text).cast("binary").alias("text"))
-    packed = packed.withColumn("key", F.xxhash64("text"))
-    spans = known_spans(packed.select("id", "key", "text"), passage_words)
-    rest = packed.join(spans, ["id", "key"], "left").select("row", _left_over(F.col("text"), F.col("spans"), passage_words).alias("rest"))
+    others = [c for c in df.columns if c not in (row_id, text, output)]
+    row = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")] if others else []
+    packed = df.select(F.col(row_id).alias("id"), F.xxhash64(text).alias("key"), F.col(text).cast("binary").alias("text"), *row)
+    named = packed.where(F.col("id").isNotNull())
+    # Without other columns both joins with the texts read the same shuffle.
+    known = known_spans(named.select("id", "key", "text"), passage_words)
+    marked = named.join(known, ["id", "key"], "left").unionByName(packed.where(F.col("id").isNull()), allowMissingColumns=True)
+    rest = marked.withColumn("rest", _left_over(F.col("text"), F.col("spans"), passage_words))
+    columns = {c: F.col(f"row.`{c}`") for c in others} | {row_id: F.col("id"), text: F.col("text").cast("string")}
     left = F.struct(F.col("rest.text").cast("string").alias("text"), "rest.n_words", "rest.n_removed")
-    return rest.select("row.*", left.alias(output))
+    return rest.select(*[columns[c].alias(c) for c in df.columns if c != output], left.alias(output))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
