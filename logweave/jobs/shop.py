@@ -67,6 +67,21 @@ def user_activity_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.user_activity_cogroup(_hits(spark, tables_dir), read_table(spark, tables_dir, "ad_clicks"))
 
 
+def also_clicked_products(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The products most often clicked by the same users, for every product."""
+    return plan.also_clicked_products(_hits(spark, tables_dir), n)
+
+
+def user_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each user clicked each product and advert, a row an item."""
+    return plan.user_activity_counts(_hits(spark, tables_dir), read_table(spark, tables_dir, "ad_clicks"))
+
+
+def product_clicks_and_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and sales of every product side by side, to find what is viewed but not sold."""
+    return plan.product_clicks_and_sales(_hits(spark, tables_dir), _sales(spark, tables_dir))
+
+
 def searcher_product_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shop clicks by users who also searched in the app."""
     return plan.searcher_product_hits(_hits(spark, tables_dir), read_table(spark, tables_dir, "search_log"))
@@ -165,3 +180,27 @@ SELECT c.category, s.section
 FROM (SELECT DISTINCT category FROM product_hits WHERE category IS NOT NULL) c
 CROSS JOIN (SELECT DISTINCT section FROM news_access WHERE section IS NOT NULL) s
 """
+
+ALSO_CLICKED_PRODUCTS_SQL = """
+WITH c AS (SELECT DISTINCT username, product FROM product_hits WHERE username IS NOT NULL AND product IS NOT NULL),
+     shared AS (SELECT a.product, b.product AS other_product, count(*) AS shared_users
+                FROM c a JOIN c b USING (username) WHERE a.product <> b.product GROUP BY a.product, b.product),
+     ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product ORDER BY shared_users DESC, other_product) AS INTEGER)
+                          AS position FROM shared)
+SELECT product, position, other_product, shared_users FROM ranked WHERE position <= 5
+"""
+
+USER_ACTIVITY_COUNTS_SQL = """
+SELECT username, product, CAST(NULL AS BIGINT) AS ad_id, count(*) AS clicks
+FROM product_hits WHERE username IS NOT NULL GROUP BY username, product
+UNION ALL
+SELECT username, NULL, ad_id, count(*) FROM ad_clicks WHERE username IS NOT NULL GROUP BY username, ad_id
+"""
+
+PRODUCT_CLICKS_AND_SALES_SQL = """
+WITH c AS (SELECT product, count(*) AS clicks, count(DISTINCT username) AS users FROM product_hits GROUP BY product),
+     s AS (SELECT product, count(*) AS sales, sum(revenue) AS revenue FROM shop_revenue GROUP BY product),
+     t AS (SELECT product, coalesce(clicks, 0) AS clicks, coalesce(users, 0) AS users, coalesce(sales, 0) AS sales,
+                  CAST(coalesce(revenue, 0) AS BIGINT) AS revenue FROM c FULL JOIN s USING (product))
+SELECT *, rank() OVER (ORDER BY clicks DESC) AS click_rank, rank() OVER (ORDER BY revenue DESC) AS revenue_rank FROM t
+"""

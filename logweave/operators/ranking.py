@@ -98,6 +98,18 @@ def number_rows(
     return out.select(*df.columns, name)
 
 
+def rank_of_values(df: DataFrame, value: str, rank: str = "rank") -> DataFrame:
+    """For every distinct ``value`` 1 + the number of rows with a larger one, so equal rows share a rank."""
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = checkpoint(counts.repartitionByRange(F.col(value).desc()).withColumn("_part", F.spark_partition_id()))
+    # Sums of whole partitions are a row a task; within one, rows are added up in order.
+    order = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_part").agg(F.sum("_n").alias("_sum")).select("_part", F.coalesce(F.sum("_sum").over(order), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.join(before, "_part").withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    return ranked.select(value, (1 + F.col("_before") + F.col("_within")).alias(rank))
+
+
 def sort_by_group_total(
     df: DataFrame, group_by: Sequence[str], value: str, total: str = "group_total", rank: str = "group_rank"
 ) -> DataFrame:

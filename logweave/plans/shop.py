@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.values import utc_day
+from logweave.operators.affinity import top_partners
 from logweave.operators.joins import bounded_broadcast, cogroup, semi_join
-from logweave.operators.ranking import number_rows, sort_by_group_total, top_n_per_group, top_values_per_group
+from logweave.operators.ranking import number_rows, rank_of_values, sort_by_group_total, top_n_per_group, top_values_per_group
 from logweave.operators.sets import intersect, union_all
 from logweave.workspace import checkpoint
 
@@ -102,3 +103,33 @@ def category_section_pairs(hits: DataFrame, news: DataFrame) -> DataFrame:
     categories = hits.where(F.col("category").isNotNull()).select("category").distinct()
     sections = news.where(F.col("section").isNotNull()).select("section").distinct()
     return categories.crossJoin(bounded_broadcast(checkpoint(sections), 10_000))
+
+
+def also_clicked_products(hits: DataFrame, n: int = 5) -> DataFrame:
+    """For every product the ``n`` others clicked by most of its users, for suggestions beside it."""
+    return top_partners(hits, "product", "username", n).select(
+        F.col("item").alias("product"), "position", F.col("other").alias("other_product"), F.col("shared").alias("shared_users")
+    )
+
+
+def user_activity_counts(hits: DataFrame, ad_clicks: DataFrame) -> DataFrame:
+    """Clicks per user and item, an item being a product or an advert; no user outgrows a row."""
+    clicks = F.count(F.lit(1)).alias("clicks")
+    products = hits.where(F.col("username").isNotNull()).groupBy("username", "product").agg(clicks)
+    adverts = ad_clicks.where(F.col("username").isNotNull()).groupBy("username", "ad_id").agg(clicks)
+    both = products.unionByName(adverts, allowMissingColumns=True)
+    return both.select("username", "product", "ad_id", "clicks")
+
+
+def product_clicks_and_sales(hits: DataFrame, sales: DataFrame) -> DataFrame:
+    """Clicks, users, sales and revenue of every product, with its rank by clicks and by revenue.
+
+    Both logs are reduced to one row a product before they meet.  Ranks come
+    from the few distinct totals, so no task orders all products.
+    """
+    clicked = hits.groupBy("product").agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("username").alias("users"))
+    sold = sales.groupBy("product").agg(F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue"))
+    totals = checkpoint(clicked.join(sold, "product", "full").na.fill(0, ["clicks", "users", "sales", "revenue"]))
+    for value, rank in (("clicks", "click_rank"), ("revenue", "revenue_rank")):
+        totals = totals.join(rank_of_values(totals, value, rank), value)
+    return totals.select("product", "clicks", "users", "sales", "revenue", "click_rank", "revenue_rank")
