@@ -69,8 +69,8 @@ def read_leaf(
         reader = reader.schema(schema)
     try:
         return reader.load(f"{root.rstrip('/')}/{leaf}")
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 

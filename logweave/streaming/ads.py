@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.plans.ads import blacklist_filter
-from logweave.streaming.partials import read_partials, run_partials
+from logweave.streaming.partials import read_partials, run_partials, totals
 from logweave.streaming.runner import run_available_now
 
 
@@ -29,6 +29,5 @@ def charge_clicks_stream(spark: SparkSession, clicks: DataFrame, blacklist: Data
         return batch.groupBy("ad_id").agg(F.count(F.lit(1)).alias("charged"))
 
     once = blacklist_filter(clicks, blacklist).dropDuplicates()
-    run_partials(once, charges, f"{out}/charges", f"{out}/checkpoint")
-    added = read_partials(spark, f"{out}/charges", charges(spark.createDataFrame([], clicks.schema)))
-    return added.groupBy("ad_id").agg(F.sum("charged").alias("charged"))
+    run_partials(once, charges, f"{out}/charges", f"{out}/checkpoint", totals("charged"))
+    return totals("charged")(read_partials(spark, f"{out}/charges", charges(spark.createDataFrame([], clicks.schema))))

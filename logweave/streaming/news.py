@@ -29,12 +29,15 @@ from pyspark.sql.types import (
 )
 
 from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages, once_only
-from logweave.streaming.partials import partials_writer, read_partials, run_partials
+from logweave.streaming.offsets import mark_landed, not_landed
+from logweave.streaming.partials import partials_writer, read_partials, run_partials, totals
 from logweave.streaming.runner import run_all_available_now, run_available_now, start_continuous
 from logweave.streaming.windows import (
     closed_window_bounces,
     closed_window_counts,
     closed_window_visitors,
+    pane_size,
+    panes_to_windows,
     run_closed_windows,
 )
 from logweave.workspace import is_complete
@@ -67,33 +70,25 @@ def landing_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def _already_landed(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """Keys landed by earlier micro-batches, from the offset ranges that ``batch`` touches."""
-    spans = batch.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
-    touched = F.lit(False)
-    for s in spans:
-        offsets = F.col("offset").between(s.low, s.high)
-        touched = touched | ((F.col("topic") == s.topic) & (F.col("partition") == s.partition) & offsets)
-    landed = batch.sparkSession.read.schema(LANDED_SCHEMA).parquet(out)
-    return landed.where((F.col("batch_id") < batch_id) & touched).select(*MESSAGE_KEY)
-
-
 def ingest_writer(records: DataFrame, out: str) -> DataStreamWriter:
     """The ingest query: every message lands once, in its micro-batch's own folder below ``out``.
 
-    Redeliveries are found in the landing itself, within the offsets that a
-    micro-batch touches, so no message is too late and no state grows.  A
-    micro-batch that is run again after its folder was finished is skipped.
+    Redeliveries are found by the offsets that have landed (see ``offsets``),
+    so no message is too late and no landed file is opened.  A micro-batch
+    that is run again after its folder was finished isn't written again.
     """
-    spark = records.sparkSession
+    spark, offsets = records.sparkSession, f"{out}-offsets"
     nothing = spark.createDataFrame([], LANDED_SCHEMA).drop("batch_id")
     nothing.write.mode("ignore").partitionBy("status").parquet(f"{out}/batch_id=-1")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{out}/batch_id={batch_id}"
-        if not is_complete(batch.sparkSession, folder):
-            new = once_only(batch).join(_already_landed(batch, out, batch_id), MESSAGE_KEY, "left_anti")
+        folder, session = f"{out}/batch_id={batch_id}", batch.sparkSession
+        if not is_complete(session, folder):
+            batch.persist()
+            new = not_landed(session, once_only(batch), offsets, batch_id)
             landing_rows(new).write.mode("overwrite").partitionBy("status").parquet(folder)
+            batch.unpersist()
+        mark_landed(session.read.schema(LANDED_SCHEMA).parquet(folder).select(*MESSAGE_KEY), offsets, batch_id)
 
     return records.writeStream.foreachBatch(land)
 
@@ -114,9 +109,8 @@ def _views() -> Column:
     return F.col("action") == F.lit("view")
 
 
-def _windowed(df: DataFrame, size: str, slide: str | None, *keys: str | Column) -> GroupedData:
-    w = F.window("ts", size, slide) if slide else F.window("ts", size)
-    return df.groupBy(w.alias("w"), *keys)
+def _windowed(df: DataFrame, size: str, *keys: str | Column) -> GroupedData:
+    return df.groupBy(F.window("ts", size).alias("w"), *keys)
 
 
 def _flat(df: DataFrame) -> DataFrame:
@@ -131,78 +125,79 @@ def _anonymous() -> Column:
     return F.max(F.when(F.col("userid").isNull(), 1).otherwise(0))
 
 
-# Each metric returns (reduce one micro-batch to partial rows, merge all partial rows into the result).
+# Each metric returns three steps: reduce a micro-batch to partial rows, turn all partial rows into the result,
+# and merge partial rows into fewer of the same columns.
 
-def _page_pv(size: str, slide: str | None = None):
+def _page_pv(size: str):
     def part(batch: DataFrame) -> DataFrame:
         views = batch.where(_views() & F.col("pageid").isNotNull())
-        return _flat(_windowed(views, size, slide, "pageid").agg(F.count(F.lit(1)).alias("pv")))
+        return _flat(_windowed(views, size, "pageid").agg(F.count(F.lit(1)).alias("pv")))
 
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*_key("pageid")).agg(F.sum("pv").cast("bigint").alias("pv"))
 
-    return part, merge
+    return part, merge, totals("pv")
 
 
-def _page_uv(size: str, slide: str | None = None):
+def _page_uv(size: str):
     def part(batch: DataFrame) -> DataFrame:
         views = batch.where(_views() & F.col("pageid").isNotNull())
-        return _flat(_windowed(views, size, slide, "pageid", "userid").agg(F.count(F.lit(1)).alias("_n"))).drop("_n")
+        return _flat(_windowed(views, size, "pageid", "userid").agg(F.count(F.lit(1)).alias("_n"))).drop("_n")
 
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*_key("pageid")).agg((F.count_distinct("userid") + _anonymous()).alias("uv"))
 
-    return part, merge
+    return part, merge, totals()
 
 
-def _registrations(size: str, slide: str | None = None):
+def _registrations(size: str):
     def part(batch: DataFrame) -> DataFrame:
         regs = batch.where(F.col("action") == "register")
-        return _flat(_windowed(regs, size, slide).agg(F.count(F.lit(1)).alias("registrations")))
+        return _flat(_windowed(regs, size).agg(F.count(F.lit(1)).alias("registrations")))
 
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*_key()).agg(F.sum("registrations").cast("bigint").alias("registrations"))
 
-    return part, merge
+    return part, merge, totals("registrations")
 
 
-def _bounces(size: str, slide: str | None = None):
+def _bounces(size: str):
     def part(batch: DataFrame) -> DataFrame:
-        return _flat(_windowed(batch.where(_views()), size, slide, "userid").agg(F.count(F.lit(1)).alias("views")))
+        return _flat(_windowed(batch.where(_views()), size, "userid").agg(F.count(F.lit(1)).alias("views")))
 
     def merge(parts: DataFrame) -> DataFrame:
         per_user = parts.groupBy(*_key("userid")).agg(F.sum("views").alias("views"))
         return per_user.groupBy(*_key()).agg(F.count_if(F.col("views") == 1).alias("bounced"))
 
-    return part, merge
+    return part, merge, totals("views")
 
 
-def _section_pv(size: str, slide: str | None = None):
+def _section_pv(size: str):
     def part(batch: DataFrame) -> DataFrame:
-        return _flat(_windowed(batch.where(_views()), size, slide, "section").agg(F.count(F.lit(1)).alias("pv")))
+        return _flat(_windowed(batch.where(_views()), size, "section").agg(F.count(F.lit(1)).alias("pv")))
 
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*_key("section")).agg(F.sum("pv").cast("bigint").alias("pv"))
 
-    return part, merge
+    return part, merge, totals("pv")
 
 
-def _hits_count(size: str, slide: str | None = None):
+def _hits_count(size: str):
     def part(batch: DataFrame) -> DataFrame:
-        return _flat(_windowed(batch, size, slide, "action").agg(F.count(F.lit(1)).alias("hits")))
+        return _flat(_windowed(batch, size, "action").agg(F.count(F.lit(1)).alias("hits")))
 
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*_key()).agg(
             F.sum("hits").cast("bigint").alias("hits"), F.count_distinct("action").alias("distinct_actions")
         )
 
-    return part, merge
+    return part, merge, totals("hits")
 
 
-def _approx_page_uv(size: str, slide: str | None = None, lg_config_k: int = 12):
+def _approx_page_uv(size: str, lg_config_k: int = 12):
     def part(batch: DataFrame) -> DataFrame:
         views = batch.where(_views() & F.col("pageid").isNotNull())
-        return _flat(_windowed(views, size, slide, "pageid").agg(
+        return _flat(_windowed(views, size, "pageid").agg(
             F.hll_sketch_agg("userid", lg_config_k).alias("sketch"), _anonymous().alias("anon")
         ))
 
@@ -210,7 +205,10 @@ def _approx_page_uv(size: str, slide: str | None = None, lg_config_k: int = 12):
         merged = parts.groupBy(*_key("pageid")).agg(F.hll_union_agg("sketch").alias("_s"), F.max("anon").alias("_a"))
         return merged.select(*_key("pageid"), (F.hll_sketch_estimate("_s") + F.col("_a")).alias("uv_estimate"))
 
-    return part, merge
+    def fewer(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*_key("pageid")).agg(F.hll_union_agg("sketch").alias("sketch"), F.max("anon").alias("anon"))
+
+    return part, merge, fewer
 
 
 METRICS: dict[str, Callable] = {
@@ -226,8 +224,8 @@ METRICS: dict[str, Callable] = {
 
 def batch_metric(hits: DataFrame, metric: str, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
     """The same metric over a batch frame of valid hits (one partial, merged)."""
-    part, merge = METRICS[metric](size, slide)
-    return merge(part(hits))
+    part, merge, _ = METRICS[metric](pane_size(size, slide))
+    return merge(panes_to_windows(part(hits), size, slide))
 
 
 def start_live_news(
@@ -246,28 +244,31 @@ def start_live_news(
     """
     queries = [start_continuous(ingest_writer(records, f"{out}/landing"), f"{out}/ingest-checkpoint", interval)]
     for m in metrics:
-        part, _ = METRICS[m](size, None)
-        writer = partials_writer(landed_hits(spark, f"{out}/landing"), part, f"{out}/{m}/partials")
+        part, _, fewer = METRICS[m](size)
+        writer = partials_writer(landed_hits(spark, f"{out}/landing"), part, f"{out}/{m}/partials", fewer)
         queries.append(start_continuous(writer, f"{out}/{m}/checkpoint", interval))
     return queries
 
 
 def read_metric(spark: SparkSession, out: str, metric: str, size: str = "5 seconds") -> DataFrame:
     """The current result of a metric started by ``start_live_news``."""
-    part, merge = METRICS[metric](size, None)
-    empty = part(spark.createDataFrame([], LANDED_SCHEMA).select(*NEWS_HIT_COLUMNS))
-    return merge(read_partials(spark, f"{out}/{metric}/partials", empty))
+    part, merge, _ = METRICS[metric](size)
+    return merge(read_partials(spark, f"{out}/{metric}/partials", _no_partials(spark, part)))
+
+
+def _no_partials(spark: SparkSession, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return part(spark.createDataFrame([], LANDED_SCHEMA).select(*NEWS_HIT_COLUMNS))
 
 
 def run_metric(
     spark: SparkSession, landing: str, metric: str, out: str, size: str = "5 seconds", slide: str | None = None
 ) -> DataFrame:
     """Stream the landed hits into one metric's partials (own checkpoint) and return the merged result."""
-    part, merge = METRICS[metric](size, slide)
+    part, merge, fewer = METRICS[metric](pane_size(size, slide))
     partials, checkpoint = f"{out}/partials", f"{out}/checkpoint"
-    run_partials(landed_hits(spark, landing), part, partials, checkpoint, None)
-    empty = part(spark.createDataFrame([], LANDED_SCHEMA).select(*NEWS_HIT_COLUMNS))
-    return merge(read_partials(spark, partials, empty))
+    run_partials(landed_hits(spark, landing), part, partials, checkpoint, fewer)
+    panes = read_partials(spark, partials, _no_partials(spark, part))
+    return merge(panes_to_windows(fewer(panes) if slide else panes, size, slide))
 
 
 def run_closed_metric(
@@ -296,15 +297,15 @@ def run_metrics(
     spark: SparkSession, landing: str, metrics: list[str], out: str, size: str = "5 seconds"
 ) -> dict[str, DataFrame]:
     """Run several metrics over the landed hits at once, each query with its own checkpoint."""
-    plans = {m: METRICS[m](size, None) for m in metrics}
+    plans = {m: METRICS[m](size) for m in metrics}
     writers = [
-        (partials_writer(landed_hits(spark, landing), part, f"{out}/{m}/partials"), f"{out}/{m}/checkpoint")
-        for m, (part, _) in plans.items()
+        (partials_writer(landed_hits(spark, landing), part, f"{out}/{m}/partials", fewer), f"{out}/{m}/checkpoint")
+        for m, (part, _, fewer) in plans.items()
     ]
     run_all_available_now(writers)
-    empty_hits = spark.createDataFrame([], LANDED_SCHEMA).select(*NEWS_HIT_COLUMNS)
     return {
-        m: merge(read_partials(spark, f"{out}/{m}/partials", part(empty_hits))) for m, (part, merge) in plans.items()
+        m: merge(read_partials(spark, f"{out}/{m}/partials", _no_partials(spark, part)))
+        for m, (part, merge, _) in plans.items()
     }
 
 

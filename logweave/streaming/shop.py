@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.ranking import top_n_per_group
-from logweave.streaming.partials import read_partials, run_partials
-from logweave.streaming.windows import closed_window_counts, run_closed_windows
+from logweave.streaming.partials import read_partials, run_partials, totals
+from logweave.streaming.windows import closed_window_counts, pane_size, panes_to_windows, run_closed_windows
 
 
 def _sliding_counts(
     spark: SparkSession, stream: DataFrame, keys: list[str], size: str, slide: str, out: str
 ) -> DataFrame:
-    """Rows per (sliding window, keys), merged over all micro-batches."""
+    """Rows per (sliding window, keys), merged over all micro-batches.  Each row is counted once, in its pane."""
+    pane = pane_size(size, slide)
 
     def reduce_batch(batch: DataFrame) -> DataFrame:
-        counted = batch.groupBy(F.window("ts", size, slide).alias("w"), *keys).agg(F.count(F.lit(1)).alias("count"))
+        counted = batch.groupBy(F.window("ts", pane).alias("w"), *keys).agg(F.count(F.lit(1)).alias("count"))
         return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "count")
 
-    run_partials(stream, reduce_batch, f"{out}/partials", f"{out}/checkpoint")
-    empty = reduce_batch(spark.createDataFrame([], stream.schema))
-    parts = read_partials(spark, f"{out}/partials", empty)
-    return parts.groupBy("window_start", "window_end", *keys).agg(F.sum("count").cast("bigint").alias("count"))
+    add_up = totals("count")
+    run_partials(stream, reduce_batch, f"{out}/partials", f"{out}/checkpoint", add_up)
+    panes = add_up(read_partials(spark, f"{out}/partials", reduce_batch(spark.createDataFrame([], stream.schema))))
+    return add_up(panes_to_windows(panes, size, slide))
 
 
 def hot_search_words(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logweave.streaming.partials import read_partials
+from logweave.streaming.partials import read_partials, write_partials
 from logweave.streaming.runner import run_available_now
 
 Fold = Callable[[object, pd.Series], object]
@@ -27,7 +27,7 @@ def running_fold(
     """Fold every value of each key since the stream started; returns ``(key, value)`` totals.
 
     Each micro-batch emits the keys it changed with their new accumulator
-    (update mode) to ``<out>/updates/batch_id=N``; the latest per key is the result.
+    (update mode) to ``<out>/updates``; the latest per key is the result.
     """
     key_type = stream.schema[key].dataType.simpleString()
 
@@ -42,10 +42,12 @@ def running_fold(
         update, f"`{key}` {key_type}, `{value}` {acc_type}", f"acc {acc_type}", "update", GroupStateTimeout.NoTimeout
     )
 
+    def latest(updates: DataFrame) -> DataFrame:
+        return updates.groupBy(key).agg(F.max_by(value, "batch_id").alias(value), F.max("batch_id").alias("batch_id"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        write_partials(f"{out}/updates", batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, latest)
 
     run_available_now(folded.writeStream.outputMode("update").foreachBatch(write), f"{out}/checkpoint")
-    empty = spark.createDataFrame([], f"`{key}` {key_type}, `{value}` {acc_type}")
-    updates = read_partials(spark, f"{out}/updates", empty)
-    return updates.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
+    empty = spark.createDataFrame([], f"`{key}` {key_type}, `{value}` {acc_type}, batch_id bigint")
+    return latest(read_partials(spark, f"{out}/updates", empty)).select(key, value)

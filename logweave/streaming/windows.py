@@ -1,6 +1,9 @@
-"""Event-time windows held in the state store, emitted once each window closes.
+"""Event-time windows: sliding ones put together from panes, and closed ones held in the state store.
 
-This is the bounded-state alternative to merged partials: a watermark
+A sliding window is a row of panes, so a stream counts each row once, in its
+pane, and the panes are added up to windows when they are read.
+
+Windows can also live in the state store and be emitted once each closes.  This is the bounded-state alternative to merged partials: a watermark
 ``lateness`` behind the latest event time closes windows, append mode emits
 each closed window exactly once, and rows arriving later than the watermark
 are dropped.  The windows still open when the input stops are emitted by a
@@ -9,8 +12,10 @@ later run, once newer events move the watermark past them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,23 @@ from pyspark.sql import functions as F
 from logweave.streaming.runner import run_available_now
 
 
+def pane_size(size: str, slide: str | None) -> str:
+    """The longest pane that windows of ``size``, one every ``slide``, are made of."""
+    if slide is None:
+        return size
+    whole, step = (pd.Timedelta(t) // pd.Timedelta("1us") for t in (size, slide))
+    return f"{math.gcd(whole, step)} microseconds"
+
+
+def panes_to_windows(panes: DataFrame, size: str, slide: str | None) -> DataFrame:
+    """Give every pane row (``window_start``, ``window_end``, ...) to each window that holds the pane."""
+    if slide is None:
+        return panes
+    others = [c for c in panes.columns if c not in ("window_start", "window_end")]
+    held = panes.select(F.window("window_start", size, slide).alias("w"), *others)
+    return held.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *others)
+
+
 def closed_window_counts(
     stream: DataFrame, time: str, keys: list[str], size: str, slide: str | None, lateness: str, name: str = "count"
 ) -> DataFrame:
@@ -42,7 +64,9 @@ def run_closed_windows(
     shape = windows.schema if per_batch is None else per_batch(spark.createDataFrame([], windows.schema)).schema
     try:
         return spark.read.schema(shape).parquet(f"{out}/windows")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], shape)
 
 

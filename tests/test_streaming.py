@@ -254,3 +254,50 @@ def test_one_file_per_micro_batch_equals_the_batch_form(spark):
     want = sorted((r.window_start, r.category, r.position, r.product, r.clicks) for r in ranked.collect())
     got = sorted((r.window_start, r.category, r.position, r.product, r.clicks) for r in streamed.collect())
     assert got == want and len(got) > 6
+
+
+def test_folders_read_stay_few_over_a_thousand_batches():
+    from logweave.streaming.partials import MERGED, _top_folder, result_folders
+
+    for batches in range(1000):
+        folders = result_folders("p", batches)
+        assert len(folders) <= 45
+        sizes = [MERGED ** int(f.split("level=")[1].split("/")[0]) for f in folders]
+        starts = [size * int(f.split("part=")[1]) for size, f in zip(sizes, folders)]
+        assert starts == [sum(sizes[:k]) for k in range(len(sizes))] and sum(sizes) == batches
+        assert not batches or _top_folder("p", batches - 1) in folders
+
+
+def test_merged_folders_hold_every_batch_once_also_after_a_stop(spark, monkeypatch):
+    from logweave.streaming import partials
+
+    monkeypatch.setattr(partials, "MERGED", 3)
+    path = os.path.join(tempfile.mkdtemp(), "partials")
+    add_up = partials.totals("count")
+    write = partials.partial_writer(path, lambda b: b, add_up)
+    empty = spark.createDataFrame([], "word string, count bigint")
+    for batch_id in range(11):
+        batch = spark.createDataFrame([("a", 1), (f"w{batch_id}", 10)], empty.schema)
+        if batch_id == 8:  # a stop after the batch's own folder, before the merges that end with it
+            batch.write.parquet(partials._folder(path, 0, 8))
+            assert partials.finished_batches(spark, path) == 8
+        write(batch, batch_id)
+        assert partials.finished_batches(spark, path) == batch_id + 1
+        got = {r.word: r["count"] for r in add_up(partials.read_partials(spark, path, empty)).collect()}
+        assert got == {"a": batch_id + 1} | {f"w{k}": 10 for k in range(batch_id + 1)}
+    assert partials.read_partials(spark, path, empty).count() == 10 + 2 + 2
+    assert {r.word for r in partials.read_partials(spark, path, empty, before=4).collect()} == {"a", "w0", "w1", "w2", "w3"}
+
+
+def test_landed_offsets_are_told_from_new_ones(spark):
+    from logweave.streaming.offsets import mark_landed, not_landed
+
+    path = os.path.join(tempfile.mkdtemp(), "offsets")
+    schema = "topic string, partition int, offset bigint"
+    first = [("a", 0, k) for k in (0, 1, 7, 32768, 32769, 10**12)] + [("b", 1, 5)]
+    mark_landed(spark.createDataFrame(first, schema), path, 0)
+    mark_landed(spark.createDataFrame([("a", 0, 8)], schema), path, 1)
+    asked = first + [("a", 0, k) for k in (2, 6, 8, 9, 32767, 32770, 10**12 + 1)] + [("a", 1, 5), ("b", 0, 5)]
+    new = set(asked) - set(first)
+    assert {tuple(r) for r in not_landed(spark, spark.createDataFrame(asked, schema), path, 1).collect()} == new
+    assert {tuple(r) for r in not_landed(spark, spark.createDataFrame(asked, schema), path, 2).collect()} == new - {("a", 0, 8)}
