@@ -7,16 +7,20 @@ processes only input that arrived since.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.sources.news_feed import BUS_RECORD_SCHEMA, log_messages
+from logweave.sources.news_feed import BUS_RECORD_SCHEMA, VALID_HITS_SQL, log_messages
 from logweave.sources.tables import read_table
 from logweave.streaming import ads as live_ads
 from logweave.streaming import news as live_news
 from logweave.streaming import shop as live_shop
 from logweave.streaming import words as live_words
-from logweave.streaming.sources import stream_table
-from logweave.workspace import fresh_dir, is_complete
+from logweave.streaming.devices import device_traffic_windows
+from logweave.streaming.sources import stream_bus, stream_event_bodies, stream_table
+from logweave.workspace import fresh_dir, is_complete, replace_table
 
 
 def _bus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,13 +129,13 @@ def news_log_replay(
 ) -> DataFrame:
     """Backfill the live report: the saved news log goes through the live job as bus messages.
 
-    The messages are written once below ``out_dir``, so a replay that was
-    stopped goes on where it was.
+    The messages are written once below ``out_dir`` before any is read, so a
+    replay that was stopped goes on where it was.
     """
     out = out_dir or fresh_dir(spark, "news-replay")
     messages = f"{out}/messages"
     if not is_complete(spark, messages):
-        log_messages(read_table(spark, tables_dir, "news_access")).write.parquet(messages)
+        log_messages(read_table(spark, tables_dir, "news_access")).write.mode("overwrite").parquet(messages)
     records = spark.readStream.schema(BUS_RECORD_SCHEMA).parquet(messages)
     return live_news.live_report(spark, records, out, window)
 
@@ -199,34 +203,52 @@ def ad_charges_running(spark: SparkSession, tables_dir: str, out_dir: str | None
     return live_ads.charge_clicks_stream(spark, clicks, blacklist, out_dir or fresh_dir(spark, "ad-charges"))
 
 
+def live_news_totals(
+    spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None, table: str = "live_news_totals"
+) -> DataFrame:
+    """Registrations and page views per window with their sums so far, saved as a table for the dashboard."""
+    out = out_dir or fresh_dir(spark, "news-totals")
+    replace_table(live_news.news_totals(spark, _bus(spark, tables_dir), out, window), table, fresh_dir(spark, table))
+    return spark.table(table)
+
+
+def news_bus_totals(
+    spark: SparkSession, servers: str, topics: list[str], out_dir: str, window: str = "5 seconds", seconds: float | None = None
+) -> DataFrame:
+    """Run the live news job on a message bus until it is stopped, or for some seconds; then return the totals.
+
+    ``servers`` are the bus's addresses.  Started again with the same
+    ``out_dir``, the job goes on where it stopped.
+    """
+    queries = live_news.start_live_news(spark, stream_bus(spark, servers, topics), out_dir, size=window)
+    try:
+        spark.streams.awaitAnyTermination(seconds)
+    finally:
+        for query in queries:
+            query.stop()
+    metrics = [live_news.long_form(m, live_news.read_metric(spark, out_dir, m, window)) for m in ("registrations", "page_pv")]
+    return live_news.running_totals(metrics[0].unionByName(metrics[1]))
+
+
+def live_device_traffic(
+    spark: SparkSession, events_dir: str, window: str = "5 minutes", preview: int = 0, out_dir: str | None = None
+) -> DataFrame:
+    """Traffic of the app per window, from log-agent events (binary column ``body``) that land in a folder."""
+    lines = stream_event_bodies(spark, events_dir)
+    return device_traffic_windows(spark, lines, out_dir or fresh_dir(spark, "device-traffic"), window, preview)
+
+
+def ad_billing_delivery(
+    spark: SparkSession, tables_dir: str, send: Callable[[str, Iterator[pa.RecordBatch]], None], out_dir: str | None = None
+) -> None:
+    """Hand every chargeable ad click to the billing service's ``send``, each click once."""
+    clicks, blacklist = stream_table(spark, tables_dir, "ad_clicks"), read_table(spark, tables_dir, "blacklist")
+    live_ads.deliver_clicks_stream(clicks, blacklist, send, out_dir or fresh_dir(spark, "ad-billing"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
 # Windows are epoch-aligned and half-open; a sliding window of 60 s every 10 s holds a row in 6 windows.
 
-VALID_HITS_SQL = """
-WITH msgs AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM news_feed),
-     texts AS (SELECT topic, "partition", "offset", try(decode(value)) AS s FROM msgs),
-     f AS (SELECT topic, "partition", "offset", string_split(s, ' ') AS p FROM texts WHERE s IS NOT NULL),
-     checked AS (
-       SELECT topic, "partition", "offset", p[1] AS d, p[2] AS t, p[3] AS u, p[4] AS g, p[5] AS sec, p[6] AS act,
-              len(p) = 6
-              AND coalesce(regexp_full_match(p[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                           AND try_strptime(p[1], '%Y-%m-%d') IS NOT NULL, false)
-              AND coalesce(regexp_full_match(p[2], '-?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL, false)
-              AND coalesce(lower(p[3]) = 'null'
-                           OR (regexp_full_match(p[3], '-?[0-9]+') AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL), false)
-              AND coalesce(lower(p[4]) = 'null'
-                           OR (regexp_full_match(p[4], '-?[0-9]+') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL), false)
-              AND coalesce(p[5] <> '', false) AND coalesce(p[6] <> '', false) AS valid
-       FROM f),
-     hits AS (
-       SELECT topic, "partition", "offset", CAST(d AS DATE) AS date, epoch_ms(CAST(t AS BIGINT)) AS ts,
-              CASE WHEN lower(u) <> 'null' THEN CAST(u AS BIGINT) END AS userid,
-              CASE WHEN lower(g) <> 'null' THEN CAST(g AS BIGINT) END AS pageid,
-              CASE WHEN lower(sec) <> 'null' THEN sec END AS section, act AS action
-       FROM checked WHERE valid),
-     w AS (SELECT *, time_bucket(INTERVAL '5 seconds', ts) AS window_start FROM hits)
-"""
-
 NEWS_FEED_INGEST_SQL = VALID_HITS_SQL + """
 SELECT topic, "partition", "offset", date, ts, userid, pageid, section, action FROM hits
 """
@@ -352,3 +374,15 @@ WITH parts AS (SELECT string_split(text, chr(10)) AS p, ends_with(text, chr(10))
      words AS (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM lines WHERE rtrim(line, ' ') <> '')
 SELECT word, count(*) AS count FROM words GROUP BY word
 """
+
+LIVE_NEWS_TOTALS_SQL = VALID_HITS_SQL + """,
+     m AS (SELECT 'registrations' AS metric, CAST(NULL AS VARCHAR) AS item, window_start, count(*) AS value
+           FROM w WHERE action = 'register' GROUP BY window_start
+           UNION ALL
+           SELECT 'page_pv', CAST(pageid AS VARCHAR), window_start, count(*)
+           FROM w WHERE action = 'view' AND pageid IS NOT NULL GROUP BY window_start, pageid)
+SELECT metric, item, window_start, window_start + INTERVAL '5 seconds' AS window_end, value,
+       CAST(sum(value) OVER (PARTITION BY metric, item, CAST(window_start AS DATE) ORDER BY window_start) AS BIGINT) AS today,
+       CAST(sum(value) OVER (PARTITION BY metric, item ORDER BY window_start) AS BIGINT) AS total
+FROM m
+"""

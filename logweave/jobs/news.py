@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logweave.plans import news as plan
 from logweave.sources.catalog import replace_partition
 from logweave.sources.files import read_text_lines
-from logweave.sources.news_feed import classify_lines
+from logweave.sources.news_feed import VALID_HITS_SQL, classify_lines, classify_messages, once_only
 from logweave.sources.tables import read_table
 from logweave.workspace import fresh_dir, point_table, replace_table
 
@@ -235,6 +235,11 @@ def news_text_log_load(
     return spark.table(table).select("date", "ts", "userid", "pageid", "section", "action")
 
 
+def news_hits_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late hits arrive on the bus, per bus partition and day, and which offsets to reread for a day."""
+    return plan.arrival_delays(classify_messages(once_only(read_table(spark, tables_dir, "news_feed"))).where("valid"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
 # Rates use exact integer arithmetic for half-up rounding to two decimals.
 
@@ -335,3 +340,15 @@ FROM news_access WHERE action = 'view' GROUP BY 1, 2
 NEWS_LOG_TABLE_LOAD_SQL = f"""
 SELECT date, ts, userid, pageid, section, action FROM news_access WHERE date = {LATEST_DAY_SQL}
 """
+
+NEWS_HITS_LATE_REPORT_SQL = VALID_HITS_SQL + """,
+     d AS (SELECT topic, "partition", "offset", CAST(ts AS DATE) AS day, CAST(timezone('UTC', "timestamp") AS DATE) AS arrived,
+                  epoch_ms("timestamp") - epoch_ms(ts) AS delay
+           FROM hits JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM news_feed)
+                USING (topic, "partition", "offset"))
+SELECT topic, "partition", day, count(*) AS messages, count(*) FILTER (WHERE arrived > day) AS next_days,
+       count(*) FILTER (WHERE delay > 60000) AS over_minute, count(*) FILTER (WHERE delay > 3600000) AS over_hour,
+       count(*) FILTER (WHERE delay > 86400000) AS over_day, quantile_disc(delay, 0.99) AS p99_delay_ms,
+       max(delay) AS max_delay_ms, min("offset") AS first_offset, max("offset") AS last_offset
+FROM d GROUP BY topic, "partition", day
+"""

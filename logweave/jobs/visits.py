@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.jobs.news import latest_date
 from logweave.plans import visits as plan
 from logweave.sources.tables import read_table
+from logweave.workspace import fresh_dir
 
 
 def visit_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -26,6 +28,30 @@ def returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.returning_visitors(hits, latest_date(hits))
 
 
+def page_transitions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Where readers go next from every page, and how often they leave there."""
+    return plan.page_transitions(read_table(spark, tables_dir, "news_access"), gap_minutes)
+
+
+def active_visitors(
+    spark: SparkSession, tables_dir: str, report_date: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Exact daily, weekly and monthly visitors of the site and each section.
+
+    The visitors of ``report_date`` are added to the bitmaps in ``store_dir``,
+    so a nightly run reads one day of the log; without a date all days are
+    added.  Adding a day again replaces it.
+    """
+    hits = read_table(spark, tables_dir, "news_access")
+    if report_date is not None:
+        hits = hits.where(F.col("date") == F.lit(report_date).cast("date"))
+    store, bitmaps = store_dir or fresh_dir(spark, "visitor-bitmaps"), plan.visitor_bitmaps(hits)
+    spread = bitmaps.repartition("date", F.pmod("bucket", F.lit(16)))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(store)
+    stored = spark.read.schema(bitmaps.schema).parquet(store)
+    return plan.visitors_in_days(stored, {"day_visitors": 1, "week_visitors": 7, "month_visitors": 30})
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
 
 VISIT_SESSIONS_SQL = """
@@ -66,3 +92,25 @@ SELECT d.cohort, d.day_no, visitors, coalesce(returned, 0) AS returned,
        ((200 * coalesce(returned, 0) + visitors) // (2 * visitors)) / 100 AS rate
 FROM days d LEFT JOIN back b ON b.cohort = d.cohort AND b.day_no = d.day_no
 """
+
+PAGE_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT userid, ts, pageid FROM news_access
+           WHERE action = 'view' AND userid IS NOT NULL AND pageid IS NOT NULL),
+     n AS (SELECT userid, pageid, CASE WHEN lead(ts) OVER w - ts <= 1800000 THEN lead(pageid) OVER w END AS next_page
+           FROM v WINDOW w AS (PARTITION BY userid ORDER BY ts, pageid))
+SELECT pageid, next_page, count(*) AS moves, count(DISTINCT userid) AS visitors,
+       count(*) / sum(count(*)) OVER (PARTITION BY pageid) AS share
+FROM n GROUP BY pageid, next_page
+"""
+
+ACTIVE_VISITORS_SQL = """
+WITH days AS (SELECT DISTINCT date AS day FROM news_access),
+     v AS (SELECT date, NULL AS section, userid FROM news_access WHERE action = 'view'
+           UNION ALL
+           SELECT date, section, userid FROM news_access WHERE action = 'view' AND section IS NOT NULL),
+     r AS (SELECT day, section, day - date AS age, coalesce(CAST(userid AS VARCHAR), 'anonymous') AS visitor
+           FROM days JOIN v ON date BETWEEN day - 29 AND day)
+SELECT day AS date, section, count(DISTINCT visitor) FILTER (WHERE age < 1) AS day_visitors,
+       count(DISTINCT visitor) FILTER (WHERE age < 7) AS week_visitors, count(DISTINCT visitor) AS month_visitors
+FROM r GROUP BY day, section
+"""

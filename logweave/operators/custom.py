@@ -9,6 +9,7 @@ reaches its final task as one partial per partition, not as all its rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from logweave.workspace import is_complete
+
 
 #: Whole numbers keep their type beside nulls; plain pandas would turn them into floats.
 _WHOLE = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
@@ -108,9 +111,38 @@ def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame]
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
-def for_each_partition(df: DataFrame, fn: Callable[[Iterator], None]) -> None:
-    """Send each partition's rows to a caller's sink from the executors."""
-    df.foreachPartition(fn)
+def for_each_partition(
+    df: DataFrame, send: Callable[[str, Iterator[pa.RecordBatch]], None], folder: str, name: str = "rows"
+) -> None:
+    """Hand every partition's rows to a caller's sink, straight from the executors.
+
+    ``send(delivery, batches)`` runs once a partition.  ``folder`` keeps the
+    rows before any is sent, and marks what was sent when all are.  So a
+    delivery that is repeated after a failure, here or in a later run, has
+    the same name and the same rows, and a sink that replaces what it has
+    under a name holds every row once.  An error of the sink that lasts ends
+    the call.
+    """
+    spark, rows, delivered = df.sparkSession, f"{folder}/rows", f"{folder}/delivered"
+    packed = df.select(F.struct("*").alias("row"), F.spark_partition_id().alias("part"))
+    if not is_complete(spark, rows):
+        packed.write.mode("overwrite").parquet(rows)
+    if is_complete(spark, delivered):
+        return
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            numbers = batch.column("part").to_numpy()
+            for part in dict.fromkeys(numbers.tolist()):
+                yield part, pa.RecordBatch.from_struct_array(batch.column("row").filter(pa.array(numbers == part)))
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, own in groupby(parts(batches), key=lambda held: held[0]):
+            send(f"{name}-{part}", (rows for _, rows in own))
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32())], ["part"])
+
+    held = spark.read.schema(packed.schema).parquet(rows).repartition("part").sortWithinPartitions("part")
+    held.mapInArrow(deliver, "part int").write.mode("overwrite").parquet(delivered)
 
 
 def _ddl(fields) -> str:

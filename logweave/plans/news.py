@@ -230,3 +230,27 @@ def daily_section_rollup(sketches: DataFrame) -> DataFrame:
         F.sum("pv").cast("bigint").alias("pv"), F.hll_union_agg("sketch").alias("_s"), F.max("anonymous").alias("_a")
     )
     return rolled.select("date", "section", "pv", (F.hll_sketch_estimate("_s") + F.col("_a")).alias("uv_estimate"))
+
+
+def arrival_delays(messages: DataFrame) -> DataFrame:
+    """Delay between event and arrival, per bus partition and UTC day of the event.
+
+    ``p99_delay_ms`` is exact: messages are numbered by delay within their
+    group without bringing a group together.
+    """
+    group = ["topic", "partition", "day"]
+    delay, arrived = F.unix_millis("timestamp") - F.unix_millis("ts"), utc_day("timestamp")
+    late = checkpoint(messages.select("topic", "partition", utc_day("ts").alias("day"), "offset", arrived.alias("arrived"), delay.alias("delay")))
+    report = late.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("arrived") > F.col("day")).alias("next_days"),
+        *[F.count_if(F.col("delay") > ms).alias(name) for name, ms in DELAYS.items()],
+        F.max("delay").alias("max_delay_ms"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+    numbered = number_rows(late.select(*group, "delay"), group, ["delay"])
+    at = F.expr("row_no = (99 * messages + 99) div 100")
+    return report.join(numbered, group).where(at).select(
+        *group, "messages", "next_days", *DELAYS, F.col("delay").alias("p99_delay_ms"), "max_delay_ms", "first_offset", "last_offset"
+    )

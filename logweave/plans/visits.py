@@ -93,3 +93,60 @@ def returning_visitors(hits: DataFrame, last_day: dt.date | None) -> DataFrame:
     return every_day.select("cohort", "day_no", "visitors", returned.alias("returned")).withColumn(
         "rate", rate_half_up("returned", "visitors")
     )
+
+
+def page_transitions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Where readers go from every page: moves, visitors and share of each next page, null where the visit ended.
+
+    A user's views are cut into blocks of a quarter of a day, so a crawler's
+    are spread over many tasks.  The first views of a block are also laid
+    behind the block before, where the next page of its last view is found.
+    """
+    gap, block = gap_minutes * 60_000, max(DAY_MILLIS // 4, gap_minutes * 60_000)
+    views = hits.where(is_view() & F.col("userid").isNotNull() & F.col("pageid").isNotNull()).select("userid", "ts", "pageid").distinct()
+    own = F.expr(f"ts div {block}")
+    early = F.pmod("ts", F.lit(block)) <= gap
+    places = F.when(early, F.array(own, own - 1)).otherwise(F.array(own))
+    placed = views.select("*", own.alias("_own"), F.explode(places).alias("_block"))
+    following = Window.partitionBy("userid", "_block").orderBy("ts", "pageid")
+    near = F.try_subtract(F.lead("ts").over(following), F.col("ts")) <= gap
+    moves = placed.withColumn("next_page", F.when(near, F.lead("pageid").over(following))).where("_own = _block")
+    counted = moves.groupBy("pageid", "next_page").agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("userid").alias("visitors"))
+    return counted.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("pageid")))
+
+
+def visitor_bitmaps(hits: DataFrame) -> DataFrame:
+    """Visitors of every day, for the whole site and each section, as bitmaps of user ids.
+
+    Rows (date, site, section, bucket, bits, anonymous).  A day without views
+    has a row in which ``site`` is null.
+    """
+    views = hits.where(is_view()).withColumn("bucket", F.bitmap_bucket_number("userid"))
+    anonymous = F.max(F.col("userid").isNull().cast("int")).alias("anonymous")
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("userid")).alias("bits")
+    sections = views.groupBy("date", "section", "bucket").agg(bits, anonymous)
+    site = sections.groupBy("date", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"), F.max("anonymous").alias("anonymous"))
+    both = sections.where(F.col("section").isNotNull()).withColumn("site", F.lit(False)).unionByName(
+        site.withColumn("site", F.lit(True)), allowMissingColumns=True
+    )
+    return both.unionByName(hits.select("date").distinct(), allowMissingColumns=True)
+
+
+def visitors_in_days(bitmaps: DataFrame, spans: dict[str, int]) -> DataFrame:
+    """Exact visitors over the last days, ending on each stored day, from ``visitor_bitmaps``.
+
+    ``spans`` maps a column name to its number of days.  All anonymous
+    visitors count as one.
+    """
+    days = bitmaps.select(F.col("date").alias("_day")).distinct()
+    until = F.explode(F.sequence(F.col("date"), F.date_add("date", max(spans.values()) - 1)))
+    reaching = bitmaps.where(F.col("site").isNotNull()).withColumn("_day", until).join(days, "_day", "left_semi")
+    age = F.datediff("_day", "date")
+    merged = reaching.groupBy("_day", "site", "section", "bucket").agg(
+        *[F.bitmap_or_agg(F.when(age < n, F.col("bits"))).alias(name) for name, n in spans.items()],
+        *[F.max(F.when(age < n, F.col("anonymous"))).alias(f"_{name}") for name, n in spans.items()],
+    )
+    visitors = [
+        (F.coalesce(F.sum(F.bitmap_count(name)), F.lit(0)) + F.coalesce(F.max(f"_{name}"), F.lit(0))).alias(name) for name in spans
+    ]
+    return merged.groupBy("_day", "site", "section").agg(*visitors).select(F.col("_day").alias("date"), "section", *spans)

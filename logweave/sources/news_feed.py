@@ -125,3 +125,30 @@ def once_only(records: DataFrame) -> DataFrame:
 def parse_messages(records: DataFrame) -> DataFrame:
     """Valid, once-only news hits as typed rows (batch form)."""
     return classify_messages(once_only(records)).where("valid").select(*NEWS_HIT_COLUMNS)
+
+
+# The same checks as DuckDB SQL: valid, once-only hits (``hits``), and with their 5-second window (``w``).
+VALID_HITS_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM news_feed),
+     texts AS (SELECT topic, "partition", "offset", try(decode(value)) AS s FROM msgs),
+     f AS (SELECT topic, "partition", "offset", string_split(s, ' ') AS p FROM texts WHERE s IS NOT NULL),
+     checked AS (
+       SELECT topic, "partition", "offset", p[1] AS d, p[2] AS t, p[3] AS u, p[4] AS g, p[5] AS sec, p[6] AS act,
+              len(p) = 6
+              AND coalesce(regexp_full_match(p[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           AND try_strptime(p[1], '%Y-%m-%d') IS NOT NULL, false)
+              AND coalesce(regexp_full_match(p[2], '-?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL, false)
+              AND coalesce(lower(p[3]) = 'null'
+                           OR (regexp_full_match(p[3], '-?[0-9]+') AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL), false)
+              AND coalesce(lower(p[4]) = 'null'
+                           OR (regexp_full_match(p[4], '-?[0-9]+') AND TRY_CAST(p[4] AS BIGINT) IS NOT NULL), false)
+              AND coalesce(p[5] <> '', false) AND coalesce(p[6] <> '', false) AS valid
+       FROM f),
+     hits AS (
+       SELECT topic, "partition", "offset", CAST(d AS DATE) AS date, epoch_ms(CAST(t AS BIGINT)) AS ts,
+              CASE WHEN lower(u) <> 'null' THEN CAST(u AS BIGINT) END AS userid,
+              CASE WHEN lower(g) <> 'null' THEN CAST(g AS BIGINT) END AS pageid,
+              CASE WHEN lower(sec) <> 'null' THEN sec END AS section, act AS action
+       FROM checked WHERE valid),
+     w AS (SELECT *, time_bucket(INTERVAL '5 seconds', ts) AS window_start FROM hits)
+"""

@@ -1,10 +1,14 @@
-"""Live advert clicks: filtering against a static blacklist, and running charges."""
+"""Live advert clicks: filtering against a static blacklist, running charges, and delivery to a billing service."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.custom import for_each_partition
 from logweave.plans.ads import blacklist_filter
 from logweave.streaming.partials import read_partials, run_partials, totals
 from logweave.streaming.runner import run_available_now
@@ -31,3 +35,19 @@ def charge_clicks_stream(spark: SparkSession, clicks: DataFrame, blacklist: Data
     once = blacklist_filter(clicks, blacklist).dropDuplicates()
     run_partials(once, charges, f"{out}/charges", f"{out}/checkpoint", totals("charged"))
     return totals("charged")(read_partials(spark, f"{out}/charges", charges(spark.createDataFrame([], clicks.schema))))
+
+
+def deliver_clicks_stream(
+    clicks: DataFrame, blacklist: DataFrame, send: Callable[[str, Iterator[pa.RecordBatch]], None], out: str
+) -> None:
+    """Hand every chargeable click to ``send`` as it arrives, once even if it is logged again.
+
+    The workers call ``send`` (see ``for_each_partition``).  A delivery that
+    failed is repeated under its name when the job is started again.
+    """
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        for_each_partition(batch, send, f"{out}/deliveries/batch_id={batch_id}", f"clicks-{batch_id}")
+
+    once = blacklist_filter(clicks, blacklist).dropDuplicates()
+    run_available_now(once.writeStream.foreachBatch(deliver), f"{out}/checkpoint")

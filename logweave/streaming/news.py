@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from logweave.functions.values import utc_day
 from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages, once_only
 from logweave.streaming.offsets import mark_landed, not_landed
 from logweave.streaming.partials import partials_writer, read_partials, run_partials, totals
@@ -330,3 +331,20 @@ def live_report(spark: SparkSession, records: DataFrame, out: str, size: str = "
     landing = land_news_feed(records, f"{out}/landing", f"{out}/ingest-checkpoint")
     results = run_metrics(spark, landing, list(METRIC_NAMES), out, size)
     return reduce(DataFrame.unionByName, [long_form(m, df) for m, df in results.items()])
+
+
+def running_totals(windows: DataFrame) -> DataFrame:
+    """Add to long-form windows their sums ``today`` (within the window's UTC day) and ``total``, by window time."""
+    of_item = Window.partitionBy("metric", "item").orderBy("window_start")
+    of_day = Window.partitionBy("metric", "item", utc_day("window_start")).orderBy("window_start")
+    return windows.select(
+        "metric", "item", "window_start", "window_end", "value",
+        F.sum("value").over(of_day).alias("today"), F.sum("value").over(of_item).alias("total"),
+    )
+
+
+def news_totals(spark: SparkSession, records: DataFrame, out: str, size: str = "5 seconds") -> DataFrame:
+    """Registrations and each page's views per window, added up through the day and since the stream began."""
+    landing = land_news_feed(records, f"{out}/landing", f"{out}/ingest-checkpoint")
+    results = run_metrics(spark, landing, ["registrations", "page_pv"], out, size)
+    return running_totals(reduce(DataFrame.unionByName, [long_form(m, df) for m, df in results.items()]))

@@ -8,6 +8,9 @@ on a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -41,8 +44,14 @@ def start_continuous(writer: DataStreamWriter, checkpoint: str, interval: str, n
     return w.start()
 
 
-def preview(df, rows: int = 10, interval: str = "5 seconds") -> StreamingQuery:
-    """Print the first rows of each micro-batch to the console (for development)."""
-    return df.writeStream.format("console").option("numRows", rows).outputMode("append").trigger(
-        processingTime=interval
-    ).start()
+def previewed(
+    write: Callable[[DataFrame, int], None], result: Callable[[DataFrame], DataFrame], rows: int = 10
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that also prints the first rows of each micro-batch's ``result``."""
+
+    def write_and_show(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        print(f"Batch {batch_id}")
+        result(batch).show(rows, truncate=False)
+
+    return write_and_show

@@ -79,15 +79,22 @@ def _check_external(spark: SparkSession, name: str) -> bool:
 def point_table(
     spark: SparkSession, name: str, schema: StructType, location: str, partition_by: list[str] | None = None
 ) -> None:
-    """Make the Parquet files at ``location`` the content of catalog table ``name``.
+    """Make the Parquet files at ``location``, if any, the content of catalog table ``name``.
 
-    Only external tables are replaced (which deletes no files); a managed
-    table of the same name is left alone and reported as an error.
+    The new table is complete before it takes the name, so a failed load
+    leaves the old one as it was.  Only external tables are replaced (which
+    deletes no files); a managed table of the same name is left alone and
+    reported as an error.
     """
-    if _check_external(spark, name):
-        spark.sql(f"DROP TABLE {name}")
+    exists = _check_external(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(folder)
+    new = f"{name}_new_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {new} ({columns}) USING parquet {parts} LOCATION '{location}'")
     if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(new)
+    if exists:
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
