@@ -343,7 +343,7 @@ SELECT date, ts, userid, pageid, section, action FROM news_access WHERE date = {
 
 NEWS_HITS_LATE_REPORT_SQL = VALID_HITS_SQL + """,
      d AS (SELECT topic, "partition", "offset", CAST(ts AS DATE) AS day, CAST(timezone('UTC', "timestamp") AS DATE) AS arrived,
-                  epoch_ms("timestamp") - epoch_ms(ts) AS delay
+                  epoch_us("timestamp") // 1000 - epoch_ms(ts) AS delay
            FROM hits JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM news_feed)
                 USING (topic, "partition", "offset"))
 SELECT topic, "partition", day, count(*) AS messages, count(*) FILTER (WHERE arrived > day) AS next_days,

@@ -13,12 +13,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.values import rate_half_up
+from logweave.functions.values import rate_half_up, utc_day
 from logweave.operators.aggregates import visitors
-from logweave.operators.ranking import top_n_per_group
+from logweave.operators.ranking import number_rows, top_n_per_group
+from logweave.workspace import checkpoint
 
 VIEW = "view"
 REGISTER = "register"
+#: Delays of bus messages that are counted, in milliseconds.
+DELAYS = {"over_minute": 60_000, "over_hour": 3_600_000, "over_day": 86_400_000}
 
 
 def is_view() -> Column:
@@ -240,7 +243,8 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     """
     group = ["topic", "partition", "day"]
     delay, arrived = F.unix_millis("timestamp") - F.unix_millis("ts"), utc_day("timestamp")
-    late = checkpoint(messages.select("topic", "partition", utc_day("ts").alias("day"), "offset", arrived.alias("arrived"), delay.alias("delay")))
+    day = utc_day("ts").alias("day")
+    late = checkpoint(messages.select("topic", "partition", day, "offset", arrived.alias("arrived"), delay.alias("delay")))
     report = late.groupBy(*group).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("arrived") > F.col("day")).alias("next_days"),
@@ -252,5 +256,6 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     numbered = number_rows(late.select(*group, "delay"), group, ["delay"])
     at = F.expr("row_no = (99 * messages + 99) div 100")
     return report.join(numbered, group).where(at).select(
-        *group, "messages", "next_days", *DELAYS, F.col("delay").alias("p99_delay_ms"), "max_delay_ms", "first_offset", "last_offset"
+        *group, "messages", "next_days", *DELAYS, F.col("delay").alias("p99_delay_ms"), "max_delay_ms",
+        "first_offset", "last_offset",
     )

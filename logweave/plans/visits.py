@@ -104,7 +104,7 @@ def page_transitions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap, block = gap_minutes * 60_000, max(DAY_MILLIS // 4, gap_minutes * 60_000)
     views = hits.where(is_view() & F.col("userid").isNotNull() & F.col("pageid").isNotNull()).select("userid", "ts", "pageid").distinct()
-    own = F.expr(f"ts div {block}")
+    own = F.expr(f"ts div {block} - IF(ts % {block} < 0, 1, 0)")
     early = F.pmod("ts", F.lit(block)) <= gap
     places = F.when(early, F.array(own, own - 1)).otherwise(F.array(own))
     placed = views.select("*", own.alias("_own"), F.explode(places).alias("_block"))

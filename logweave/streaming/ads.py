@@ -12,6 +12,7 @@ from logweave.operators.custom import for_each_partition
 from logweave.plans.ads import blacklist_filter
 from logweave.streaming.partials import read_partials, run_partials, totals
 from logweave.streaming.runner import run_available_now
+from logweave.workspace import is_complete
 
 
 def filter_clicks_stream(spark: SparkSession, clicks: DataFrame, blacklist: DataFrame, out: str) -> DataFrame:
@@ -47,7 +48,11 @@ def deliver_clicks_stream(
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        for_each_partition(batch, send, f"{out}/deliveries/batch_id={batch_id}", f"clicks-{batch_id}")
+        folder = f"{out}/deliveries/batch_id={batch_id}"
+        if is_complete(batch.sparkSession, f"{folder}/rows"):
+            # A repeated micro-batch delivers the rows kept before, but its state counts only if it is read.
+            batch.write.format("noop").mode("overwrite").save()
+        for_each_partition(batch, send, folder, f"clicks-{batch_id}")
 
     once = blacklist_filter(clicks, blacklist).dropDuplicates()
     run_available_now(once.writeStream.foreachBatch(deliver), f"{out}/checkpoint")

@@ -65,8 +65,8 @@ def test_top_values_per_group_keeps_duplicates_and_empty_groups(spark):
 
 
 def test_top_k_keeps_duplicates(spark):
-    df = spark.createDataFrame([(v,) for v in [3, 5, 6, 7, 1, 4, 5, 6, 9, 0, 3]], "n int")
-    assert [r.n for r in ranking.top_k(df, [F.col("n").desc()], 3).orderBy("position").collect()] == [9, 7, 6]
+    df = spark.createDataFrame([(v,) for v in [12, 40, 8, 33, 40, 21, 2]], "n int")
+    assert [r.n for r in ranking.top_k(df, [F.col("n").desc()], 3).orderBy("position").collect()] == [40, 40, 33]
 
 
 def test_group_values_sorted_with_repeats(spark):

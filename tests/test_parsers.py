@@ -64,3 +64,12 @@ def test_score_lines_typed_strictly(spark):
     got = [(r.name, r.score) for r in scores.parse_lines(raw).collect()]
     assert got == [("a", 90), ("b", 80), ("c", None), (None, 70), (None, None)]
     assert scores.quarantined_lines(raw).count() == 2
+
+
+def test_a_score_line_is_one_complete_object(spark):
+    whole = ['{"name":"Ana","score":3}', ' { "score" : 3 , "name" : "Ana" } ', '{"name":"Ana","score":3,"more":[1,{"a":2}]}']
+    other = ['{"name":"Ana","score":3},0] junk', '{"name":"Ana","score":3},"b":0} junk', '{"name":"Ana","score":3} junk', '{"name":"Ana","score":3',
+             '{"name":"Ana","score":3},{"name":"Ana","score":3}', '{"name":"Ana","score":3},"end":0} ,0]', '[{"name":"Ana","score":3}]', "3", "null", "", None]
+    df = spark.createDataFrame([(line,) for line in whole + other], "line string")
+    got = {r.line: r.readable for r in scores.classify_lines(df).collect()}
+    assert [line for line, readable in got.items() if readable] == whole

@@ -1,4 +1,4 @@
-"""Classic small inputs: the expected results follow from the rows themselves."""
+"""Small inputs: the expected results follow from the rows themselves."""
 
 from logweave.operators import aggregates, joins, layout, ranking
 from logweave.plans.devices import secondary_sort
@@ -6,51 +6,45 @@ from logweave.plans.text import document_lines, line_frequency
 
 
 def test_secondary_sort_orders_by_first_then_second(spark):
-    pairs = [(1, 5), (2, 4), (3, 6), (1, 3), (2, 1)]
+    pairs = [(10, 8), (9, 20), (10, 7), (9, 3)]
     parsed = spark.createDataFrame([(0, "d", a, b) for a, b in pairs],
                                    "ts bigint, device_id string, up_traffic bigint, down_traffic bigint")
     got = [(r.up_traffic, r.down_traffic) for r in secondary_sort(parsed).orderBy("position").collect()]
-    assert got == [(1, 3), (1, 5), (2, 1), (2, 4), (3, 6)]
+    assert got == [(9, 3), (9, 20), (10, 7), (10, 8)]
 
 
 def test_best_three_scores_per_class(spark):
-    rows = [("class1", s) for s in (90, 87, 76, 95, 74)] + [("class2", s) for s in (56, 88, 87, 67, 77)]
-    df = spark.createDataFrame(rows, "class string, score int")
-    got = {r["class"]: r.best for r in ranking.top_values_per_group(df, ["class"], "score", 3).collect()}
-    assert got == {"class1": [95, 90, 87], "class2": [88, 87, 77]}
+    rows = [("red", s) for s in (31, 12, 48, 9)] + [("blue", s) for s in (5, 66, 5)]
+    df = spark.createDataFrame(rows, "team string, score int")
+    got = {r.team: r.best for r in ranking.top_values_per_group(df, ["team"], "score", 3).collect()}
+    assert got == {"red": [48, 31, 12], "blue": [66, 5, 5]}
 
 
 def test_sums_counts_first_rows_and_a_shared_factor(spark):
-    df = spark.createDataFrame([(n,) for n in range(1, 11)], "n int")
-    assert aggregates.total(df, "n").first().total == 55
-    assert aggregates.row_count(df).first()["count"] == 10
-    assert [r.n for r in ranking.top_k(df, ["n"], 3).orderBy("position").collect()] == [1, 2, 3]
-    five = df.where("n <= 5")
-    assert sorted(r.n for r in layout.apply_parameter(five, "n", 3).collect()) == [3, 6, 9, 12, 15]
+    df = spark.createDataFrame([(n,) for n in (14, 3, 25, 8)], "n int")
+    assert aggregates.total(df, "n").first().total == 50
+    assert aggregates.row_count(df).first()["count"] == 4
+    assert [r.n for r in ranking.top_k(df, ["n"], 3).orderBy("position").collect()] == [3, 8, 14]
+    assert sorted(r.n for r in layout.apply_parameter(df, "n", 7).collect()) == [21, 56, 98, 175]
 
 
 def test_counts_and_sums_per_key(spark):
-    names = spark.createDataFrame([("class1", "a"), ("class2", "b"), ("class1", "c"), ("class2", "d"),
-                                   ("class2", "e")], "class string, name string")
-    assert {r["class"]: r["count"] for r in aggregates.count_by_key(names, ["class"]).collect()} == {
-        "class1": 2, "class2": 3}
-    scores = spark.createDataFrame([("class1", 80), ("class2", 75), ("class1", 90), ("class2", 65)],
-                                   "class string, score int")
-    assert {r["class"]: r.score for r in aggregates.reduce_by_key(scores, ["class"], "score").collect()} == {
-        "class1": 170, "class2": 140}
+    points = spark.createDataFrame([("red", 4), ("blue", 11), ("red", 19), ("red", 2)], "team string, points int")
+    assert {r.team: r["count"] for r in aggregates.count_by_key(points, ["team"]).collect()} == {"red": 3, "blue": 1}
+    assert {r.team: r.points for r in aggregates.reduce_by_key(points, ["team"], "points").collect()} == {"red": 25, "blue": 11}
 
 
 def test_cogroup_of_names_and_two_scores_each(spark):
-    names = spark.createDataFrame([(1, "leo"), (2, "jack"), (3, "tom")], "id int, name string")
-    scores = spark.createDataFrame([(1, 100), (2, 90), (3, 60), (1, 70), (2, 80), (3, 50)], "id int, score int")
+    names = spark.createDataFrame([(41, "Mirela"), (57, "Okoro")], "id int, name string")
+    scores = spark.createDataFrame([(57, 38), (41, 91), (57, 12), (41, 17)], "id int, score int")
     got = {r.id: (r.names, r.scores) for r in joins.cogroup(names, scores, "id", "name", "score", "names",
                                                             "scores").collect()}
-    assert got == {1: (["leo"], [70, 100]), 2: (["jack"], [80, 90]), 3: (["tom"], [50, 60])}
+    assert got == {41: (["Mirela"], [17, 91]), 57: (["Okoro"], [12, 38])}
 
 
 def test_blank_lines_are_counted_like_any_line(spark):
-    text = "p1\n\np2\n\np3\n\np1\n"
+    text = "rain\n\nwind\n\nrain\n\n"
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     got = {r.line: r["count"] for r in line_frequency(document_lines(docs)).collect()}
-    assert got == {"p1": 2, "p2": 1, "p3": 1, "": 3}
-    assert sum(got.values()) == document_lines(docs).count() == 7
+    assert got == {"rain": 2, "wind": 1, "": 3}
+    assert sum(got.values()) == document_lines(docs).count() == 6

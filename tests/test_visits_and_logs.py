@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from logweave.jobs import live, news
 from logweave.plans import search, visits
 from logweave.streaming.ads import charge_clicks_stream
@@ -56,6 +59,28 @@ def test_text_log_keeps_every_line_either_in_the_table_or_in_quarantine(spark):
     assert sorted(bytes(r.line) for r in aside) == sorted(lines[3:])
 
 
+def test_a_log_without_a_valid_line_is_an_empty_table_and_a_failed_load_keeps_the_old_one(spark):
+    logs = tempfile.mkdtemp(prefix="text-log-")
+    for name, line in (("good", "2026-03-01\x0112\x01null\x014\x01sport\x01view"), ("bad", "no log line")):
+        os.mkdir(os.path.join(logs, name))
+        with open(os.path.join(logs, name, "part.txt"), "w") as file:
+            print(line, file=file)
+    table, out = "text_log_over_another", os.path.join(logs, "out")
+    assert news.news_text_log_load(spark, f"{logs}/good", table, out).count() == 1
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        news.news_text_log_load(spark, f"{logs}/bad", table, out)
+    assert spark.table(table).count() == 1
+    assert news.news_text_log_load(spark, f"{logs}/bad", table).count() == 0
+    assert news.news_text_log_load(spark, f"{logs}/good", table).count() == 1
+
+
+def test_a_replay_that_was_stopped_while_writing_starts_again(spark):
+    tables = tempfile.mkdtemp(prefix="replay-")
+    spark.createDataFrame([(DAY, MIDNIGHT, None, 4, "sport", "view")], HITS).write.parquet(f"{tables}/news_access.parquet")
+    os.makedirs(f"{tables}/out/messages/_temporary/0")
+    assert live.news_log_replay(spark, tables, out_dir=f"{tables}/out").where("metric = 'page_pv'").first().value == 1
+
+
 def test_a_replay_that_is_run_again_changes_nothing(spark):
     tables = tempfile.mkdtemp(prefix="replay-")
     rows = [(DAY, MIDNIGHT, None, 4, "sport", a) for a in ("view", "view", "view ", "register")]
