@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space is the six ASCII characters; everything else belongs to a word.
@@ -10,6 +10,17 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as the struct ``row``, so that no name an operator gives can clash with theirs."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+
+
+def kept_columns(df: DataFrame, replaced: Sequence[str] = ()) -> list[Column]:
+    """The columns of ``df`` out of the struct ``row``, without those of the ``replaced`` names in any case."""
+    taken = {name.lower() for name in replaced}
+    return [F.col(f"row.`{c}`").alias(c) for c in df.columns if c.lower() not in taken]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
