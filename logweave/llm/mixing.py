@@ -6,9 +6,10 @@ its k-th block, so after any number of blocks every source is near its share.
 Cutting that order into equal runs gives every shard of the mix whole-number
 quotas that follow the targets too.
 
-A block is too coarse for small sources.  Those that want fewer than a few
-blocks stand in line as one pool, which gets blocks like a source.  Its blocks
-only decide the shards: each source in it gives the words of its own target.
+Blocks only decide the shards: every source gives the words of its own target,
+spread evenly over its blocks.  A block is too coarse for small sources, so
+those that want fewer than a few stand in line as one pool, which gets blocks
+like a source.
 
 Each source's documents stand in a seeded order and are taken block by block
 from the start, again from the start once all are used, until the quota is
@@ -22,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import WORD
+from logweave.llm.columns import WORD, kept_columns, whole_row
 from logweave.sources.tables import read_table
 from logweave.workspace import checkpoint
 
@@ -92,15 +93,13 @@ def source_plan(targets: DataFrame, blocks: int, shards: int, ceiling: int) -> D
     quotas = apportion(seats, blocks, shards).withColumnRenamed("_source", "_quota_seat")
     planned = sized.join(quotas, F.col("_seat").eqNullSafe(F.col("_quota_seat")), "left")
 
-    given = F.coalesce(F.element_at("quotas", -1), F.lit(0))
-    exact = F.when(F.col("target") > 0, F.greatest(F.round("target"), F.lit(1))).otherwise(0)
-    words = F.when(F.col("_pooled"), exact).otherwise(F.round(given * F.col("_even"))).cast("long")
+    words = F.when(F.col("target") > 0, F.greatest(F.round("target"), F.lit(1))).otherwise(0).cast("long")
     planned = planned.withColumn("_wanted", F.least(words, ceiling * F.col("source_size")))
     in_seat = Window.partitionBy("_seat")
     earlier = in_seat.orderBy("_name").rowsBetween(Window.unboundedPreceding, -1)
     planned = planned.withColumn("_before", F.coalesce(F.sum("_wanted").over(earlier), F.lit(0)))
-    pool_block = F.sum("_wanted").over(in_seat) / F.greatest(given, F.lit(1))
-    return planned.withColumn("_block", F.when(F.col("_pooled"), pool_block).otherwise(F.col("_even")))
+    given = F.coalesce(F.element_at("quotas", -1), F.lit(0))
+    return planned.withColumn("_block", F.sum("_wanted").over(in_seat) / F.greatest(given, F.lit(1)))
 
 
 def mix_sources(
@@ -121,17 +120,23 @@ def mix_sources(
     (words taken, repeats counted, at most ``ceiling`` times the size),
     ``copies`` (whole rows that come nearest to that, at least one of each
     source that has a target) and ``shard`` (where the row's first word goes;
-    null if it isn't taken).  The mix is as large as the table, to one block
-    of 1 / ``blocks`` of all words.  A source misses its target by about one
-    block, or by one word if it wants fewer than LEAST_BLOCKS blocks, and has
-    at most one row that is taken in part.  The table of sources is sorted in
-    one task.
+    null if it isn't taken).  The mix is as large as the table, to one word a
+    source.  A source misses its target by one word at most and has at most
+    one row that is taken in part.  The table of sources is sorted in one
+    task.
+
+    Null ids are ordered by their text; rows equal in both are alike, so
+    either may be the one taken in part.  A null text has no words.  Other
+    columns stay as they are, except those named like a result.
     """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    order = F.xxhash64(F.lit(seed), F.col(row_id))
-    placed = df.withColumn("size", size).withColumn("_name", named).withColumn("_order", order)
-    placed = placed.withColumn("_bucket", F.shiftright("_order", 64 - BUCKET_BITS))
+    # Rows without an id are told apart by their text.
+    order = F.xxhash64(F.lit(seed), F.when(F.col(row_id).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(row_id)))
+    placed = df.select(
+        whole_row(df), size.alias("size"), named.alias("_name"), order.alias("_order"),
+        F.shiftright(order, 64 - BUCKET_BITS).alias("_bucket"), F.col(row_id).alias("_id"),
+    )
 
     buckets = checkpoint(placed.groupBy("_name", "_bucket").agg(F.sum("size").alias("_words")))
     source_name = F.when(F.col("_name") != "", F.substr("_name", F.lit(2)))
@@ -144,22 +149,22 @@ def mix_sources(
     starts = buckets.withColumn("_start", F.coalesce(F.sum("_words").over(earlier), F.lit(0))).drop("_words")
     plan = starts.join(planned, "_name").withColumnsRenamed({"_name": "_plan_name", "_bucket": "_plan_bucket"})
 
-    in_bucket = Window.partitionBy("_name", "_bucket").orderBy("_order", row_id, "size")
+    in_bucket = Window.partitionBy("_name", "_bucket").orderBy("_order", "_id", "size")
     ends = placed.withColumn("_end", F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     same = (F.col("_name") == F.col("_plan_name")) & (F.col("_bucket") == F.col("_plan_bucket"))
     joined = ends.join(plan, same).withColumn("_first", F.col("_start") + F.col("_end") - F.col("size"))
     return joined.select(
-        *[F.col(c) for c in df.columns if c.lower() not in RESULTS],
+        *kept_columns(df, RESULTS),
         "size",
-        joined["source_size"],
-        joined["target"],
+        "source_size",
+        "target",
         _taken().alias("taken"),
         _copies().alias("copies"),
         F.when(_taken() > 0, _shard_of(F.col("_before") + F.col("_first"))).alias("shard"),
     )
 
 
-RESULTS = {"size", "source_size", "target", "taken", "copies", "shard"}
+RESULTS = ["size", "source_size", "target", "taken", "copies", "shard"]
 
 
 def _taken() -> Column:

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import let, numbers
+from logweave.llm.columns import let, numbers, whole_row
 from logweave.sources.tables import read_table
 
 #: Known forms: kind, pattern, least length, and the pattern's group that the length is of.
@@ -270,10 +270,13 @@ def spans_text(spans: Column) -> Column:
 
 
 def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """Replace every secret in ``text`` by ``mask``; overlapping ones become a single mask.  Nulls stay null."""
-    found = find_secrets(df.withColumn("_text", F.col(text)), "_text", "_secrets")
+    """Replace every secret in ``text`` by ``mask``; overlapping ones become a single mask.
+
+    Nulls stay null.  Other columns stay as they are, whatever their names.
+    """
+    found = find_secrets(df.select(whole_row(df), F.col(text).alias("text")), "text", "secrets")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    content = F.col("_text")
+    content = F.col("text")
 
     def step(state: Column, s: Column) -> Column:
         between = F.substr(content, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
@@ -281,9 +284,9 @@ def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> D
         done = F.when(overlaps, state["done"]).otherwise(F.concat(state["done"], between, F.lit(mask)))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), done.alias("done"))
 
-    masked = F.aggregate("_secrets", start, step, lambda s: F.concat(s["done"], F.substr(content, s["at"] + 1)))
-    changed = found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(content))
-    return changed.select(*df.columns)
+    masked = F.aggregate("secrets", start, step, lambda s: F.concat(s["done"], F.substr(content, s["at"] + 1)))
+    changed = F.when(F.size("secrets") > 0, masked).otherwise(content)
+    return found.select(*[changed.alias(c) if c.lower() == text.lower() else F.col(f"row.`{c}`").alias(c) for c in df.columns])
 
 
 def scanned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

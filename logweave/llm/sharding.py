@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import numbers, position_in
+from logweave.llm.columns import kept_columns, numbers, position_in, whole_row
 from logweave.sources.tables import read_table
 from logweave.workspace import checkpoint
 
@@ -99,7 +99,9 @@ def shard_by_bytes(
     ``overhead``.  Shards differ from equal size by ``tolerance`` of a shard
     at each end, or by half a row where rows are larger than that.  Copies of
     a text share a shard unless a boundary has to cut their group to stay
-    within the tolerance.  Rows equal in id and text stay together.
+    within the tolerance.  Rows equal in id and text stay together, as do
+    those of one text without an id.  Other columns stay as they are, except
+    those named like a result.
 
     Every shard is sorted in ranges of about ``range_bytes``, at most 64 of
     them, so use more shards rather than very large ones.
@@ -113,13 +115,14 @@ def shard_by_bytes(
     below = [0, *(s.rows_below for s in found)]
     first_slots = [n - below[i - i % ranges] for i, n in enumerate(below)]
 
-    placed = df.withColumn("size", size).withColumn("_key", key)
-    placed = placed.withColumn("_range", position_in([s.low for s in found], F.col("_key")).cast("int"))
-    in_range = F.row_number().over(Window.partitionBy("_range").orderBy("_key", row_id)) - 1
-    return (
-        placed.withColumn("shard", F.floor(F.col("_range") / ranges).cast("int"))
-        .withColumn("slot", F.get(numbers(first_slots), F.col("_range")) + in_range)
-        .drop("_key", "_range")
+    own_range = position_in([s.low for s in found], F.col("key")).cast("int")
+    placed = df.select(whole_row(df), size.alias("size"), key.alias("key"), F.col(row_id).alias("id")).withColumn("range", own_range)
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy("key", "id")) - 1
+    return placed.select(
+        *kept_columns(df, ["size", "shard", "slot"]),
+        "size",
+        F.floor(F.col("range") / ranges).cast("int").alias("shard"),
+        (F.get(numbers(first_slots), F.col("range")) + in_range).alias("slot"),
     )
 
 

@@ -6,12 +6,15 @@ further.  Two fingerprints that differ in at most ``radius`` bits agree in
 all but ``radius`` of ``radius + 3`` bands; every choice of three bands is a
 key, and fingerprints that share a key are compared.
 
+A key that many fingerprints share is too coarse: the bits it leaves open are
+cut into bands again, and so on, until few fingerprints are left to a key.  So
+no large group is gathered or compared as a whole, and no link is lost.
+
 The comparison is bit-sliced: bit k of many fingerprints lies side by side in
 machine words, so one operation updates 64 distances at once in carry-save
 counters.  A block of candidates is abandoned once all are beyond the radius.
-Keys with many fingerprints are split into blocks and every pair of blocks is
-one task's work, so no group is gathered whole.  Only the links to each local
-component's first member are returned, never all pairs.
+Only the links to each local component's first member are returned, never all
+pairs.
 """
 
 from itertools import combinations, repeat
@@ -19,17 +22,18 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.llm.columns import kept_columns, numbers, whole_row
 from logweave.llm.components import components
 from logweave.sources.tables import read_table
 from logweave.workspace import checkpoint
 
 BITS = 64
 SEED = 42
-#: Fingerprints compared with one another at a time, and those of one key in a block.
-CHUNK, BLOCK = 2048, 1024
+#: Fingerprints compared with one another at a time, and the most that share a key without its being cut again.
+CHUNK, CROWDED = 2048, 1024
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -162,13 +166,12 @@ def _linked_in_groups(radius: int):
     return linked
 
 
-def band_keys(value: Column, radius: int) -> Column:
-    """One key per choice of three bands: close values share at least one."""
-    edges = np.linspace(0, BITS, radius + 4).astype(int).tolist()
-    bands = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(bands, 3)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    return F.array(*[F.struct(F.lit(i).alias("bands"), value.bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(signed)])
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """The bits of ``mask`` with those of three more bands: close values that agree in it agree in one of these too."""
+    open_bits = [1 << k for k in range(BITS) if not mask >> k & 1]
+    edges = np.linspace(0, len(open_bits), radius + 4).astype(int).tolist()
+    bands = [sum(open_bits[low:high]) for low, high in zip(edges, edges[1:])]
+    return sorted({mask + sum(chosen) for chosen in combinations(bands, 3)})
 
 
 def close_links(values: DataFrame, radius: int = 2) -> DataFrame:
@@ -177,20 +180,29 @@ def close_links(values: DataFrame, radius: int = 2) -> DataFrame:
     ``values`` are distinct 64-bit integers.  The links connect exactly the
     values that a chain of close values connects; they are not all pairs.
     """
-    (name,) = values.columns
-    keyed = values.select(F.col(name).alias("value"), F.explode(band_keys(F.col(name), radius)).alias("k")).select("value", "k.*")
-    # A key fixes three bands, so at most 2 ** 28 fingerprints can share it; each row here is three numbers.
-    same = Window.partitionBy("bands", "key")
-    counted = keyed.select(
-        "*",
-        F.count(F.lit(1)).over(same).alias("members"),
-        F.floor((F.row_number().over(same.orderBy("value")) - 1) / BLOCK).alias("block"),
-    ).where("members > 1")
-    paired = counted.withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("members") - 1) / BLOCK))))
-    pair = ["bands", "key", "low", "high"]
-    paired = paired.select("bands", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "value")
-    groups = paired.repartition(*pair).groupBy(*pair).agg(F.collect_list("value").alias("members"))
-    return groups.select("members").mapInArrow(_linked_in_groups(radius), "a long, b long")
+    rows = values.select(F.col(values.columns[0]).alias("value"), F.lit(0).alias("mask"))
+    masks, links, key = [0], None, ["mask", "key"]
+    while masks:
+        # A mask is named by its place in the list of all masks of this step.
+        choices = [finer_masks(mask, radius) for mask in masks]
+        masks = sorted({mask for chosen in choices for mask in chosen})
+        signed = numbers([mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks])
+        places = F.array(*[numbers([masks.index(mask) for mask in chosen]) for chosen in choices]).cast("array<array<int>>")
+        keyed = rows.select("value", F.explode(F.get(places, F.col("mask"))).alias("mask"))
+        if len(choices) > 1:
+            # Two masks can grow into the same one.
+            keyed = keyed.distinct()
+        keyed = keyed.withColumn("key", F.col("value").bitwiseAND(F.get(signed, F.col("mask"))))
+        shared = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        crowded = checkpoint(shared.where(F.col("members") > CROWDED).select(*key))
+        few = keyed.join(shared.where(F.col("members") <= CROWDED), key).groupBy(*key).agg(F.collect_list("value").alias("members"))
+        found = few.select("members").mapInArrow(_linked_in_groups(radius), "a long, b long")
+        links = found if links is None else links.unionByName(found)
+        if crowded.isEmpty():
+            masks = []
+        else:
+            rows = checkpoint(keyed.join(crowded, key).select("value", "mask"))
+    return links
 
 
 def near_duplicate_classes(
@@ -226,14 +238,15 @@ def drop_near_duplicates(
     """Keep one row of every near-duplicate class: the one with the smallest id, null ids last.
 
     Rows that share an id but not a text are told apart, so an id that is
-    used twice costs no text.  Rows equal in id and text are one.
+    used twice costs no text.  Rows equal in id and text are one.  Other
+    columns stay as they are, whatever their names.
     """
-    marked = df.withColumns({"_hash": F.xxhash64(row_id, text), "_check": F.hash(row_id, text)})
-    order = F.struct(F.col(row_id).isNull(), F.col(row_id), "_hash", "_check")
-    prints = checkpoint(marked.select(fingerprints(F.col(text), words_in_shingle).alias("_print"), order.alias("_order")))
-    first = _first_in_class(prints, radius).select("_first._hash", "_first._check")
-    kept = marked.join(first, ["_hash", "_check"], "left_semi").dropDuplicates(["_hash", "_check"])
-    return kept.select(*df.columns)
+    row_hash, check = F.xxhash64(row_id, text).alias("hash"), F.hash(row_id, text).alias("check")
+    order = F.struct(F.col(row_id).isNull(), F.col(row_id), row_hash, check)
+    prints = checkpoint(df.select(fingerprints(F.col(text), words_in_shingle).alias("_print"), order.alias("_order")))
+    first = _first_in_class(prints, radius).select("_first.hash", "_first.check")
+    rows = df.select(whole_row(df), row_hash, check)
+    return rows.join(first, ["hash", "check"], "left_semi").dropDuplicates(["hash", "check"]).select(*kept_columns(df))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

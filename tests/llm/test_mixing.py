@@ -1,10 +1,12 @@
 """Targets equal a plain reshare, quotas a plain Sainte-Laguë, and the mix follows both."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from logweave.llm import mixing
+from tests.conftest import data_dir
 
 
 def plain_targets(sizes, weights, ceiling):
@@ -28,6 +30,8 @@ def test_targets_and_taken_words(spark):
     rows = [(i, "big" if i % 3 == 0 else rng.choice(sources[:6]), "w " * rng.randint(0, 40), 1, 2) for i in range(3000)]
     rows += [(5000, "tiny", "one two", 1, 2), (5001, "tiny", None, 1, 2), (5001, "tiny", None, 1, 2), (None, None, "x y", 1, 2)]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string, TAKEN int, _name int")
+    df = df.selectExpr("*", "3 AS _start", "4 AS _bucket", "5 AS row", "6 AS _plan_name", "7 AS quotas")
+    assert mixing.mix_sources(df, (5, 2, 1)).select("_name", "_start", "_bucket", "row", "_plan_name", "quotas").distinct().collect() == [(2, 3, 4, 5, 6, 7)]
     got = mixing.mix_sources(df, (5, 2, 1)).collect()
     assert len(got) == len(rows)
     sizes, taken = {}, {}
@@ -41,13 +45,31 @@ def test_targets_and_taken_words(spark):
     for r in got:
         assert r.source_size == sizes[r.source]
         assert abs(r.target - targets[r.source]) < 1e-6 * (1 + targets[r.source])
-    total = sum(sizes.values())
-    assert all(abs(taken[s] - targets[s]) <= 2 + total / mixing.BLOCKS for s in sizes)
+    assert all(abs(taken[s] - targets[s]) <= 1 for s in sizes)
     again = mixing.mix_sources(df.repartition(5, "text"), (5, 2, 1)).collect()
     key = lambda r: (r.doc_id or -1, r["size"], r.taken, r.shard or -1)
     assert sorted(map(key, got)) == sorted(map(key, again))
 
 
+def test_documents_follow_their_targets(spark):
+    for name in ("odd", "sf0.001"):
+        docs = spark.read.parquet(f"{data_dir(name)}/documents.parquet").collect()
+        sizes = Counter()
+        for r in docs:
+            sizes[r.source] += len((r.text or "").encode().split())
+        targets, taken = plain_targets(sizes, (5, 2, 1), 3), Counter()
+        got = mixing.mixed_documents(spark, data_dir(name)).collect()
+        assert Counter((r.doc_id, r["size"]) for r in got) == Counter((r.doc_id, len((r.text or "").encode().split())) for r in docs)
+        for r in got:
+            assert r.taken <= 3 * r["size"]
+            taken[r.source_size, round(r.target, 3)] += r.taken
+        assert sum(taken.values()) <= sum(sizes.values()) + len(sizes)
+        expected = Counter()
+        for s in sizes:
+            expected[sizes[s], round(targets[s], 3)] += targets[s]
+        assert taken.keys() == expected.keys() and all(abs(taken[k] - expected[k]) <= len(sizes) for k in taken)
+
+
 def test_quotas_equal_a_plain_apportionment(spark):
     targets = {"a": 500.0, "b": 301.0, "c": 90.0, "d": 9.0, None: 0.0}
     seats, order = {s: 0 for s in targets}, []
@@ -66,8 +88,7 @@ def test_small_sources_stay_in_the_mix(spark):
     df = spark.createDataFrame(rows, "doc_id long, source string, text string")
     mixed = mixing.mix_sources(df, (5, 2, 1), blocks=64).cache()
     sources = mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
-    assert all(abs(r.taken - r.target) <= 1 for r in sources if r.source != "big")
-    assert abs(sum(r.taken - r.target for r in sources)) <= 200_000 / 64
+    assert all(abs(r.taken - r.target) <= 1 for r in sources)
     assert mixing.repeat_rows(mixed, df.columns).select("source").distinct().count() == len(sources) == 301
 
 

@@ -76,6 +76,9 @@ def test_random_strings_are_found_in_every_encoding(spark):
 def test_masking(spark):
     rows = [(1, "a token = '" + "0a" * 20 + "' b"), (2, None), (3, "plain"), (4, "é🙂 secret=abcdefgh")]
     df = spark.createDataFrame(rows, "doc_id int, text string")
+    df = df.selectExpr("*", "'mine' AS _text", "1 AS _secrets", "2 AS secrets", "3 AS row")
+    assert secrets.mask_secrets(df).columns == df.columns
+    assert secrets.mask_secrets(df).select("_text", "_secrets", "secrets", "row").distinct().collect() == [("mine", 1, 2, 3)]
     masked = {r.doc_id: r.text for r in secrets.mask_secrets(df).collect()}
     assert masked == {1: "a [SECRET]' b", 2: None, 3: "plain", 4: "é🙂 [SECRET]"}
     assert secrets.mask_secrets(df.limit(0)).count() == 0

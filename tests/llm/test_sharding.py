@@ -1,8 +1,10 @@
 """Shards are near equal, gapless and stable, whatever the sizes and copies."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from zlib import crc32
 
 from logweave.llm import sharding
+from tests.conftest import data_dir
 
 
 def placed(spark, rows, shards, **options):
@@ -37,6 +39,28 @@ def test_small_groups_of_copies_share_a_shard(spark):
     assert all(len(home) == 1 for home in homes.values())
 
 
+def test_other_columns_stay(spark):
+    df = spark.range(50).selectExpr("id AS doc_id", "string(id) AS text", "1 AS _key", "2 AS key", "3 AS range", "4 AS row", "5 AS id")
+    out = sharding.shard_by_bytes(df, 3)
+    assert out.columns == [*df.columns, "size", "shard", "slot"]
+    assert out.select("_key", "key", "range", "row", "id").distinct().collect() == [(1, 2, 3, 4, 5)]
+
+
+def test_documents_are_sharded_whole(spark):
+    for name in ("odd", "sf0.01"):
+        docs = spark.read.parquet(f"{data_dir(name)}/documents.parquet").collect()
+        got = sharding.sharded_documents(spark, data_dir(name)).collect()
+        rows = [(r.doc_id, len((r.text or "").encode()) + 8, crc32((r.text or "").encode())) for r in docs]
+        assert Counter((r.doc_id, r["size"], r.text_crc32) for r in got) == Counter(rows)
+        slots, sizes = defaultdict(list), Counter()
+        for r in got:
+            slots[r.shard].append(r.slot)
+            sizes[r.shard] += r["size"]
+        assert set(slots) <= set(range(24)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+        largest = max(size for _, size, _ in rows)
+        assert all(abs(sizes[k] - sum(sizes.values()) / 24) <= 1.5 * largest for k in range(24))
+
+
 def test_odd_rows(spark):
     odd = [(None, None, None, 0), (1, "", "x", 0), (1, "", "x", 0), (2, "x" * 100_000, None, 0), (None, "a", None, 0)]
     assert sum(map(len, placed(spark, odd, 3).values())) == 5
