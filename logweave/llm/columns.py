@@ -10,15 +10,15 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def whole_row(df: DataFrame) -> Column:
-    """All columns of ``df`` as the struct ``row``, so that no name an operator gives can clash with theirs."""
-    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+def held_columns(df: DataFrame) -> list[Column]:
+    """The columns of ``df`` under numbers for names, so that no name an operator gives can clash with theirs."""
+    return [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(df.columns)]
 
 
 def kept_columns(df: DataFrame, replaced: Sequence[str] = ()) -> list[Column]:
-    """The columns of ``df`` out of the struct ``row``, without those of the ``replaced`` names in any case."""
+    """The ``held_columns`` of ``df`` under their own names, without those of the ``replaced`` names in any case."""
     taken = {name.lower() for name in replaced}
-    return [F.col(f"row.`{c}`").alias(c) for c in df.columns if c.lower() not in taken]
+    return [F.col(f"_{i}").alias(c) for i, c in enumerate(df.columns) if c.lower() not in taken]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

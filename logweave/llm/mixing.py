@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import WORD, kept_columns, whole_row
+from logweave.llm.columns import WORD, held_columns, kept_columns
 from logweave.sources.tables import read_table
 from logweave.workspace import checkpoint
 
@@ -134,7 +134,7 @@ def mix_sources(
     # Rows without an id are told apart by their text.
     order = F.xxhash64(F.lit(seed), F.when(F.col(row_id).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(row_id)))
     placed = df.select(
-        whole_row(df), size.alias("size"), named.alias("_name"), order.alias("_order"),
+        *held_columns(df), size.alias("size"), named.alias("_name"), order.alias("_order"),
         F.shiftright(order, 64 - BUCKET_BITS).alias("_bucket"), F.col(row_id).alias("_id"),
     )
 

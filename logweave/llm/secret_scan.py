@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import let, numbers, whole_row
+from logweave.llm.columns import held_columns, kept_columns, let, numbers
 from logweave.sources.tables import read_table
 
 #: Known forms: kind, pattern, least length, and the pattern's group that the length is of.
@@ -274,7 +274,7 @@ def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> D
 
     Nulls stay null.  Other columns stay as they are, whatever their names.
     """
-    found = find_secrets(df.select(whole_row(df), F.col(text).alias("text")), "text", "secrets")
+    found = find_secrets(df.select(*held_columns(df), F.col(text).alias("text")), "text", "secrets")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
     content = F.col("text")
 
@@ -286,7 +286,7 @@ def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[SECRET]") -> D
 
     masked = F.aggregate("secrets", start, step, lambda s: F.concat(s["done"], F.substr(content, s["at"] + 1)))
     changed = F.when(F.size("secrets") > 0, masked).otherwise(content)
-    return found.select(*[changed.alias(c) if c.lower() == text.lower() else F.col(f"row.`{c}`").alias(c) for c in df.columns])
+    return found.select(*[changed.alias(c) if c.lower() == text.lower() else kept for c, kept in zip(df.columns, kept_columns(df))])
 
 
 def scanned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

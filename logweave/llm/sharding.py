@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import kept_columns, numbers, position_in, whole_row
+from logweave.llm.columns import held_columns, kept_columns, numbers, position_in
 from logweave.sources.tables import read_table
 from logweave.workspace import checkpoint
 
@@ -116,7 +116,7 @@ def shard_by_bytes(
     first_slots = [n - below[i - i % ranges] for i, n in enumerate(below)]
 
     own_range = position_in([s.low for s in found], F.col("key")).cast("int")
-    placed = df.select(whole_row(df), size.alias("size"), key.alias("key"), F.col(row_id).alias("id")).withColumn("range", own_range)
+    placed = df.select(*held_columns(df), size.alias("size"), key.alias("key"), F.col(row_id).alias("id")).withColumn("range", own_range)
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("key", "id")) - 1
     return placed.select(
         *kept_columns(df, ["size", "shard", "slot"]),

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.columns import kept_columns, numbers, whole_row
+from logweave.llm.columns import held_columns, kept_columns, numbers
 from logweave.llm.components import components
 from logweave.sources.tables import read_table
 from logweave.workspace import checkpoint
@@ -245,7 +245,7 @@ def drop_near_duplicates(
     order = F.struct(F.col(row_id).isNull(), F.col(row_id), row_hash, check)
     prints = checkpoint(df.select(fingerprints(F.col(text), words_in_shingle).alias("_print"), order.alias("_order")))
     first = _first_in_class(prints, radius).select("_first.hash", "_first.check")
-    rows = df.select(whole_row(df), row_hash, check)
+    rows = df.select(*held_columns(df), row_hash, check)
     return rows.join(first, ["hash", "check"], "left_semi").dropDuplicates(["hash", "check"]).select(*kept_columns(df))
 
 

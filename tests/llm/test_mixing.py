@@ -30,8 +30,8 @@ def test_targets_and_taken_words(spark):
     rows = [(i, "big" if i % 3 == 0 else rng.choice(sources[:6]), "w " * rng.randint(0, 40), 1, 2) for i in range(3000)]
     rows += [(5000, "tiny", "one two", 1, 2), (5001, "tiny", None, 1, 2), (5001, "tiny", None, 1, 2), (None, None, "x y", 1, 2)]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string, TAKEN int, _name int")
-    df = df.selectExpr("*", "3 AS _start", "4 AS _bucket", "5 AS row", "6 AS _plan_name", "7 AS quotas")
-    assert mixing.mix_sources(df, (5, 2, 1)).select("_name", "_start", "_bucket", "row", "_plan_name", "quotas").distinct().collect() == [(2, 3, 4, 5, 6, 7)]
+    df = df.selectExpr("*", "3 AS _start", "4 AS _bucket", "5 AS _1", "6 AS _plan_name", "7 AS quotas")
+    assert mixing.mix_sources(df, (5, 2, 1)).select("_name", "_start", "_bucket", "_1", "_plan_name", "quotas").distinct().collect() == [(2, 3, 4, 5, 6, 7)]
     got = mixing.mix_sources(df, (5, 2, 1)).collect()
     assert len(got) == len(rows)
     sizes, taken = {}, {}

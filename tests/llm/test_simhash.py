@@ -84,10 +84,10 @@ def test_one_row_of_each_class_stays(spark):
         (9, "q r s t u v"), (9, "some quite different words here"), (None, "a text without any id at all"),
     ]
     df = spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id long, text string, component_id int, _least int")
-    df = df.selectExpr("*", "1 AS _hash", "2 AS hash", "3 AS check", "4 AS row", "5 AS _order")
+    df = df.selectExpr("*", "1 AS _hash", "2 AS hash", "3 AS check", "4 AS _0", "5 AS _order")
     kept = simhash.drop_near_duplicates(df)
     assert kept.columns == df.columns
-    assert kept.select("_hash", "hash", "check", "row", "_order").distinct().collect() == [(1, 2, 3, 4, 5)]
+    assert kept.select("_hash", "hash", "check", "_0", "_order").distinct().collect() == [(1, 2, 3, 4, 5)]
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
         [(1, "A b c d e"), (2, ""), (9, "q r s t u v"), (9, "some quite different words here"), (0, "a text without any id at all")]
     )
