@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="logweave", description="Run one logweave job.")
     parser.add_argument("job", help="module.function below logweave.jobs, e.g. text.word_count")
-    parser.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("tables_dir", help="folder holding the input tables as <name>.parquet; for jobs on a message bus, its servers")
     parser.add_argument("params", nargs="*", help="key=value job parameters")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when --out is not given")

@@ -301,3 +301,17 @@ def test_landed_offsets_are_told_from_new_ones(spark):
     new = set(asked) - set(first)
     assert {tuple(r) for r in not_landed(spark, spark.createDataFrame(asked, schema), path, 1).collect()} == new
     assert {tuple(r) for r in not_landed(spark, spark.createDataFrame(asked, schema), path, 2).collect()} == new - {("a", 0, 8)}
+
+
+def test_the_bus_job_goes_on_where_it_stopped(spark, monkeypatch):
+    # A folder stands in for the message bus.
+    folder, out = tempfile.mkdtemp(prefix="bus-"), tempfile.mkdtemp(prefix="live-")
+    monkeypatch.setattr(live, "stream_bus", lambda session, servers, topics: session.readStream.schema(BUS_RECORD_SCHEMA).parquet(folder))
+    base = 1772366400000
+    _append(spark, _bus_rows(0, [(base, 1, 10, "view"), (base + 7000, 2, 10, "view"), (base, "null", "null", "register")]), BUS_RECORD_SCHEMA, folder)
+    for _ in range(8):
+        found = live.news_bus_totals(spark, "broker:9092", ["site-hits"], out, seconds=8).collect()
+        if len(found) == 3:
+            break
+    assert sorted((r.metric, r.item, r.value, r.today, r.total) for r in found if r.item) == [("page_pv", "10", 1, 1, 1), ("page_pv", "10", 1, 2, 2)]
+    assert [(r.value, r.total) for r in found if not r.item] == [(1, 1)]
