@@ -40,4 +40,20 @@ def test_labels_are_sampled_within_the_bound(spark):
     docs = spark.range(5000).withColumnRenamed("id", "doc_id")
     labels = docs.where("doc_id % 2 = 0").withColumn("quality", F.lit(1))
     assert qm.with_labels(docs, labels, "doc_id").count() == 2500
-    assert 400 < qm.with_labels(docs, labels, "doc_id", most_rows=500).count() < 600
+    assert qm.with_labels(docs, labels, "doc_id", most_rows=500).count() == 2500
+
+
+def test_every_pair_of_a_good_and_a_bad_row_counts(spark):
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(900, len(qm.features())))
+    good = rows[:, 0] - rows[:, 1] + draw.logistic(size=900) > 1
+    weights, passing = qm.fit(rows, good)
+    scale = rows.std(axis=0)
+    gaps = ((rows[good][:, None] - rows[~good][None, :]) / scale).reshape(-1, rows.shape[1])
+    slope = gaps.T @ (1 / (1 + np.exp(gaps @ (weights * scale)))) / len(gaps) - 0.001 * weights * scale
+    assert abs(slope).max() < 1e-4
+    assert abs(passing - np.quantile(rows @ weights, 1 - good.mean(), method="midpoint")) < 1e-9
+    columns = [f"_{name}" for name in qm.features()]
+    table = [(*map(float, row), int(label)) for row, label in zip(rows, good)]
+    model = qm.train(spark.createDataFrame(table, [*columns, "label"]).repartition(5), "label")
+    assert np.allclose([*model.weights.values(), model.passing], [*weights, passing], atol=1e-6)
