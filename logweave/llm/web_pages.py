@@ -188,13 +188,13 @@ def _number(text: str) -> int:
 def tree_entries(html: str | None) -> dict[str, int | list[dict[str, int | bool]]]:
     """What a page adds to its host's tree: for each node its distinct texts, and the styles beside it.
 
-    Only nodes that the tree can decide on are listed, not furniture or marked
-    articles.  ``content`` is the same for pages whose text without furniture is.
+    The whole page is listed, furniture and marked articles too: what one page
+    marks, another may show without a mark.  ``content`` is the same for pages
+    whose text without furniture is.
     """
     page = PageBlocks(html or "")
-    plain = [(node, parent, text) for node, parent, standing, text in page.blocks if standing == PLAIN]
-    texts = {(node, True, _number(text)) for node, _, text in plain}
-    styles = {(node, False, _number(str(page.children.get(parent, 0)))) for node, parent, _ in plain}
+    texts = {(node, True, _number(text)) for node, _, _, text in page.blocks}
+    styles = {(node, False, _number(str(page.children.get(parent, 0)))) for node, parent, _, _ in page.blocks}
     entries = [{"node": node, "is_text": is_text, "value": value} for node, is_text, value in sorted(texts | styles)]
     return {"content": _number("\n".join(text for _, _, standing, text in page.blocks if standing != REMOVED)), "entries": entries}
 

@@ -85,6 +85,12 @@ def test_templates_of_a_host_are_removed(spark):
     assert web_pages.extract_text(df.limit(0)).count() == 0
 
 
+def test_furniture_tells_its_template_to_pages_that_do_not_mark_it(spark):
+    rows = [(i, "http://a.example.com/", f"<div{' id=footer' if i else ''}>Call us</div><p>Story {i} is new</p>") for i in range(40)]
+    df = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in web_pages.extract_text(df).collect()} == {i: f"Story {i} is new" for i in range(40)}
+
+
 def test_copies_of_an_article_are_no_template(spark):
     rows = [(i, "http://a.example.com/", f"<div><p>Copied story</p></div><p>{i if i % 3 else 'same'}</p>") for i in range(60)]
     df = spark.createDataFrame(rows, "page_id int, url string, html string")
