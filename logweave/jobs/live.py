@@ -120,7 +120,7 @@ def approx_live_page_uv(
 def news_live_report(
     spark: SparkSession, tables_dir: str, window: str = "5 seconds", out_dir: str | None = None
 ) -> DataFrame:
-    """One bus read feeding five live metrics, each with its own checkpoint, in long form."""
+    """One bus read feeding five live metrics, each resumed where it stopped, in long form."""
     return live_news.live_report(spark, _bus(spark, tables_dir), out_dir or fresh_dir(spark, "news-live"), window)
 
 

@@ -3,9 +3,9 @@
 ``land_news_feed`` is the only reader of the bus.  It drops redelivered
 records (same topic, partition and offset), validates every message, and
 writes valid hits and quarantined raw messages to one folder per micro-batch,
-partitioned by ``status``.  A message lands however late it comes.  Each live
-metric then streams the landed valid hits with its own checkpoint and
-writes per-micro-batch partials (see ``partials``), so every hit counts in
+partitioned by ``status``.  A message lands however late it comes.  Live
+metrics then stream the landed valid hits, those of one report in one query,
+and write per-micro-batch partials (see ``partials``), so every hit counts in
 its event-time window however late it arrives.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,7 +32,7 @@ from pyspark.sql.types import (
 from logweave.functions.values import utc_day
 from logweave.sources.news_feed import NEWS_HIT_COLUMNS, classify_messages, once_only
 from logweave.streaming.offsets import mark_landed, not_landed
-from logweave.streaming.partials import partials_writer, read_partials, run_partials, totals
+from logweave.streaming.partials import partial_writer, partials_writer, read_partials, run_partials, totals
 from logweave.streaming.runner import run_all_available_now, run_available_now, start_continuous
 from logweave.streaming.windows import (
     closed_window_bounces,
@@ -60,6 +61,9 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 METRIC_NAMES = ("page_pv", "page_uv", "registrations", "bounces", "section_pv")
 
+#: What the metrics read of a hit.
+METRIC_COLUMNS = ["ts", "userid", "pageid", "section", "action"]
+
 
 def landing_rows(records: DataFrame) -> DataFrame:
     """Typed hits for valid messages, raw bytes for quarantined ones, and a ``status`` column."""
@@ -84,12 +88,14 @@ def ingest_writer(records: DataFrame, out: str) -> DataStreamWriter:
 
     def land(batch: DataFrame, batch_id: int) -> None:
         folder, session = f"{out}/batch_id={batch_id}", batch.sparkSession
-        if not is_complete(session, folder):
-            batch.persist()
-            new = not_landed(session, once_only(batch), offsets, batch_id)
-            landing_rows(new).write.mode("overwrite").partitionBy("status").parquet(folder)
-            batch.unpersist()
-        mark_landed(session.read.schema(LANDED_SCHEMA).parquet(folder).select(*MESSAGE_KEY), offsets, batch_id)
+        if is_complete(session, folder):
+            mark_landed(session.read.schema(LANDED_SCHEMA).parquet(folder).select(*MESSAGE_KEY), offsets, batch_id)
+            return
+        batch.persist()
+        new = not_landed(session, once_only(batch), offsets, batch_id)
+        landing_rows(new).write.mode("overwrite").partitionBy("status").parquet(folder)
+        mark_landed(batch.select(*MESSAGE_KEY), offsets, batch_id)
+        batch.unpersist()
 
     return records.writeStream.foreachBatch(land)
 
@@ -297,15 +303,26 @@ def run_closed_metric(
 def run_metrics(
     spark: SparkSession, landing: str, metrics: list[str], out: str, size: str = "5 seconds"
 ) -> dict[str, DataFrame]:
-    """Run several metrics over the landed hits at once, each query with its own checkpoint."""
+    """Run several metrics over the landed hits in one query, so a micro-batch is read once for all of them.
+
+    Their partials and checkpoint are in a folder of these metrics, apart from
+    those of metrics that run alone or in another report.
+    """
+    together = f"{out}/{'-'.join(metrics)}"
     plans = {m: METRICS[m](size) for m in metrics}
-    writers = [
-        (partials_writer(landed_hits(spark, landing), part, f"{out}/{m}/partials", fewer), f"{out}/{m}/checkpoint")
-        for m, (part, _, fewer) in plans.items()
-    ]
-    run_all_available_now(writers)
+    writes = [partial_writer(f"{together}/{m}/partials", part, fewer) for m, (part, _, fewer) in plans.items()]
+
+    def write_all(batch: DataFrame, batch_id: int) -> None:
+        # A backfill is one large micro-batch: on disk it takes no memory from the aggregations.
+        batch.persist(StorageLevel.DISK_ONLY)
+        for write in writes:
+            write(batch, batch_id)
+        batch.unpersist()
+
+    hits = landed_hits(spark, landing).select(*METRIC_COLUMNS)
+    run_all_available_now([(hits.writeStream.foreachBatch(write_all), f"{together}/checkpoint")])
     return {
-        m: merge(read_partials(spark, f"{out}/{m}/partials", _no_partials(spark, part)))
+        m: merge(read_partials(spark, f"{together}/{m}/partials", _no_partials(spark, part)))
         for m, (part, merge, _) in plans.items()
     }
 

@@ -68,6 +68,26 @@ def test_live_news_metrics_resume_after_restart(spark):
     assert landed.count() == 8
 
 
+def test_a_report_reads_landed_hits_once_and_keeps_apart_from_single_metrics(spark, monkeypatch):
+    from logweave.streaming import news
+
+    reads, landed = [], news.landed_hits
+    monkeypatch.setattr(news, "landed_hits", lambda *args, **kw: reads.append(args) or landed(*args, **kw))
+    base = 1772366400000
+    tables, out = tempfile.mkdtemp(prefix="bus-"), tempfile.mkdtemp(prefix="live-")
+    folder = os.path.join(tables, "news_feed.parquet")
+    views = [(base, "null", 10, "view"), (base, 1, "null", "view"), (base, 1, 10, "view")]
+    for arrived in range(3):
+        _append(spark, _bus_rows(2 * arrived, views), BUS_RECORD_SCHEMA, folder)  # offsets 2 and 4 come twice
+        reads.clear()
+        report = live.news_live_report(spark, tables, out_dir=out)
+        assert len(reads) == 1
+        got = {(r.metric, r.item): r.value for r in report.collect()}
+        alone = live.live_page_pv(spark, tables, out_dir=out).collect() if arrived != 1 else []
+    assert got == {("page_pv", "10"): 4, ("page_uv", "10"): 2, ("bounces", None): 1, ("section_pv", "tech"): 7}
+    assert [(r.pageid, r.pv) for r in alone] == [(10, 4)]
+
+
 def test_running_word_count_resumes_from_its_state(spark):
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     tables = tempfile.mkdtemp(prefix="docs-")
