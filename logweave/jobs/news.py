news_hits_late_report: parse each bus message once

Symptom: The report took 2783 JVM seconds per input GB, nearly all of them in the stage that checks the messages.
Evidence: The filter on valid messages was pushed below the parsing, so its condition split the message text 43 times a row. Redeliveries were dropped by sorting whole texts.
Fix: Messages are checked before redeliveries are dropped. The filter then stays above that step, and only the checked times are shuffled, in a hash aggregate without a sort.
Effect: at 1 GB of input CPU 835 -> 285 s, shuffle 0.46 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 55 -> 10 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 4709 -> 779 s, shuffle 2.78 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 137 -> 17 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 946 -> 269 s, shuffle 0.46 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 65 -> 9 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -237,7 +237,9 @@ def news_text_log_load(
 
 def news_hits_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late hits arrive on the bus, per bus partition and day, and which offsets to reread for a day."""
-    return plan.arrival_delays(classify_messages(once_only(read_table(spark, tables_dir, "news_feed"))).where("valid"))
+    # Checked before redeliveries are dropped: there the filter can't be pushed into the parsing, which would repeat it for
+    # every field, and only the checked times are shuffled, not the texts.
+    return plan.arrival_delays(once_only(classify_messages(read_table(spark, tables_dir, "news_feed"))).where("valid"))
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.

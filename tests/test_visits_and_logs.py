@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from logweave.jobs import live, news
+from logweave.plans import news as news_plans
 from logweave.plans import search, visits
+from logweave.sources.news_feed import BUS_RECORD_SCHEMA
 from logweave.streaming.ads import charge_clicks_stream
 
 HITS = "date date, ts bigint, userid bigint, pageid bigint, section string, action string"
@@ -101,3 +103,17 @@ def test_a_click_is_charged_once_however_late_it_is_logged_again(spark):
         clicks = spark.readStream.schema(schema).parquet(f"{folder}/clicks")
         got = charge_clicks_stream(spark, clicks, blacklist, f"{folder}/out").collect()
     assert [tuple(r) for r in got] == [(1, 2)]
+
+
+def test_late_hits_are_parsed_once_and_counted_once(spark, monkeypatch):
+    checked, report = [], news_plans.arrival_delays
+    monkeypatch.setattr(news_plans, "arrival_delays", lambda messages: report(checked.append(messages) or messages))
+    # Bus messages made up for the test: one comes twice, one has no offset, the last three are no hits.
+    at = dt.datetime.fromtimestamp(MIDNIGHT / 1000 + 90, dt.timezone.utc)
+    texts = [f"2026-03-01 {MIDNIGHT - 1} null 4 sport view".encode(), f"2026-03-02 {MIDNIGHT} 5 null NULL view".encode()]
+    values = [(texts[0], 0), (texts[0], 0), (texts[0], 7), (texts[1], 1), (texts[1], None), (b"2026-03-01 1 2", 2), (None, 3), (b"\xff", 4)]
+    tables = tempfile.mkdtemp(prefix="late-")
+    spark.createDataFrame([(None, v, "hits", 0, o, at, 0) for v, o in values], BUS_RECORD_SCHEMA).write.parquet(f"{tables}/news_feed.parquet")
+    got = sorted(tuple(r)[2:] for r in news.news_hits_late_report(spark, tables).collect())
+    assert got == [(DAY, 2, 2, 2, 0, 0, 90_001, 90_001, 0, 7), (DAY + dt.timedelta(1), 2, 0, 2, 0, 0, 90_000, 90_000, 1, 1)]
+    assert checked[0]._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
