visit_sessions: shuffle page views once instead of twice

Symptom: The query shuffled 123 MB over 0.02 GB of input.
Evidence: Three shuffles. The first only counted views repeated at the same time on the same page, and passed on 2,480,153 of 2,482,416 rows. The last sent the times of the first and last view twice.
Fix: Views go straight to the tasks of their user and day, where repeated ones are counted with the rest. Of the entry and exit pages only the ids are sent on.
Effect: at 1 GB of input CPU 403 -> 348 s, shuffle 1.30 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1595 -> 1216 s, shuffle 7.94 -> 4.40 GB, spill 0.00 -> 0.61 GB, read 1.34 -> 1.34 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 422 -> 356 s, shuffle 1.20 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -30,24 +30,24 @@ def visit_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     as it has days.
     """
     gap = gap_minutes * 60_000
-    views = hits.where(is_view() & F.col("userid").isNotNull()).groupBy("userid", "ts", "pageid").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    views = hits.where(is_view() & F.col("userid").isNotNull()).select("userid", "ts", "pageid")
     views = views.withColumn("_day", F.expr(f"ts div {DAY_MILLIS}"))
     in_day = Window.partitionBy("userid", "_day").orderBy("ts")
     marked = views.withColumn("_new", _starts_visit(F.col("ts"), F.lag("ts").over(in_day), gap))
     no_page = F.col("pageid").isNull()
+    # Of the rows at one time, the smallest known page counts; ~ turns the order around for the last one.
+    entry = F.min(F.struct("ts", no_page, "pageid"))["pageid"]
+    exit_ = F.bitwise_not(F.max(F.struct("ts", ~no_page, F.bitwise_not("pageid").alias("page")))["page"])
     stretches = (
         marked.withColumn("_stretch", F.sum("_new").over(in_day))
         .groupBy("userid", "_day", "_stretch")
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
-            F.sum("_n").alias("views"),
+            F.count(F.lit(1)).alias("views"),
             F.collect_set("pageid").alias("_pages"),
-            # Of the rows at one time, the smallest known page counts; ~ turns the order around for the last one.
-            F.min(F.struct("ts", no_page, "pageid")).alias("_entry"),
-            F.max(F.struct("ts", ~no_page, F.bitwise_not("pageid").alias("page"))).alias("_exit"),
+            entry.alias("entry_page"),
+            exit_.alias("exit_page"),
         )
     )
     of_user = Window.partitionBy("userid").orderBy("start_ts")
@@ -57,8 +57,8 @@ def visit_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.max("end_ts").alias("end_ts"),
         F.sum("views").alias("views"),
         F.size(F.array_distinct(F.flatten(F.collect_list("_pages")))).cast("bigint").alias("pages"),
-        F.min("_entry")["pageid"].alias("entry_page"),
-        F.bitwise_not(F.max("_exit")["page"]).alias("exit_page"),
+        F.min(F.struct("start_ts", "entry_page"))["entry_page"].alias("entry_page"),
+        F.max(F.struct("end_ts", "exit_page"))["exit_page"].alias("exit_page"),
     )
     return visits
 

@@ -32,6 +32,20 @@ def test_a_visit_goes_on_over_midnight_and_ends_after_the_gap(spark):
     }
 
 
+def test_visits_need_two_shuffles_and_count_repeated_views(spark):
+    rows = [(MIDNIGHT - MINUTE, 1, 7), (MIDNIGHT - MINUTE, 1, None), (MIDNIGHT, 1, 7), (MIDNIGHT, 1, 3), (MIDNIGHT + 31 * MINUTE, 1, None)]
+    rows += [(-1, 2, None), (0, 2, 5), (0, None, 5)]
+    views = [(DAY, t, u, p, "news", "view") for t, u, p in rows] * 2 + [(DAY, None, 3, 5, "news", "view"), (DAY, 0, 3, 5, "news", "VIEW")]
+    found = visits.visit_sessions(spark.createDataFrame(views, HITS))
+    assert sorted(tuple(r) for r in found.where("userid < 3").collect()) == [
+        (1, 1, MIDNIGHT - MINUTE, MIDNIGHT, 8, 2, 7, 3),
+        (1, 2, MIDNIGHT + 31 * MINUTE, MIDNIGHT + 31 * MINUTE, 2, 0, None, None),
+        (2, 1, -1, 0, 4, 1, None, 5),
+    ]
+    assert [tuple(r) for r in found.where("userid = 3").collect()] == [(3, 1, None, None, 1, 1, 5, 5)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_search_terms_ignore_case_form_and_white_space_only():
     assert search.search_term(" STRASSE　  Nord ") == search.search_term("straße nord")
     assert search.search_term("Café") == search.search_term("CAFÉ") != search.search_term("cafe")
